@@ -47,9 +47,38 @@ def label_of(seconds: Column) -> Column:
 
 def date_from_source(source: Column) -> Column:
     """The calendar date named by the third ``/``-separated part of a source path."""
-    return F.try_to_date(F.element_at(F.split(source, "/"), 3), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.element_at(F.split(source, "/"), 3), "yyyy-MM-dd")
 
 
 def time_of_day_ms(ts: Column) -> Column:
     """``HH:mm:ss.SSS`` of a timestamp without time zone, milliseconds truncated."""
     return F.date_format(ts, "HH:mm:ss.SSS")
+
+
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+
+def micros_of(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 of a timestamp without time zone (no zone shift)."""
+    return F.timestamp_diff("MICROSECOND", _epoch(), ts)
+
+
+def ts_of_micros(micros: Column) -> Column:
+    """The timestamp without time zone ``micros`` microseconds after 1970-01-01."""
+    return F.timestamp_add("MICROSECOND", micros, _epoch())
+
+
+def truncate_ts(ts: Column, seconds: int) -> Column:
+    """``ts`` rounded down to a multiple of ``seconds`` (60 for minutes, 3600 for hours).
+
+    Works on timestamps without time zone and never shifts them, unlike ``date_trunc``,
+    which returns a zoned timestamp.
+    """
+    step = seconds * 1_000_000
+    return ts_of_micros(F.floor(micros_of(ts) / F.lit(step)) * F.lit(step))
+
+
+def start_of_day(day: Column) -> Column:
+    """Midnight of a date, as a timestamp without time zone."""
+    return day.cast("timestamp_ntz")
