@@ -71,13 +71,16 @@ def line_facts(
     error_level: str | Column = DEFAULT_ERROR_LEVEL,
     pattern: str = PATTERN,
     by: Sequence[str] = (),
+    copies_of: Sequence[str] = (),
 ) -> DataFrame:
     """Small per-line values the reports need, one row per line (copies removed).
 
     ``lines`` has a ``line`` column; when it also has ``source``, ``line_no`` and
     ``received_at`` it is a collected table and only the earliest copy of each line counts.
     ``levels`` and ``error_level`` may be columns, so that one pass serves rows with
-    different parameters (``by`` then holds the column that tells them apart).
+    different parameters (``by`` then holds the column that tells them apart). When one line
+    is present once per value of some columns on purpose, ``copies_of`` names them and
+    copies are removed within each value.
     Columns: the line key, ``by``, hits (space tokens equal to a level or the error level)
     and, as requested, sec, ws_hits, last_len, pat_len, bad_line.
     """
@@ -103,7 +106,7 @@ def line_facts(
     carried = [c for c in by if c not in keys]
     facts = lines.select(*keys, *carried, *[c.alias(name) for name, c in cols.items()])
     if is_collected(lines):
-        facts = first_delivery(facts, [*carried, *cols])
+        facts = first_delivery(facts, [*carried, *cols], extra_key=copies_of)
     return facts
 
 
@@ -133,11 +136,13 @@ def report_cells(
     error_level: str | Column = DEFAULT_ERROR_LEVEL,
     pattern: str = PATTERN,
     by: Sequence[str] = (),
+    copies_of: Sequence[str] = (),
 ) -> DataFrame:
     """The grouped cells of the requested report kinds (see the module docstring).
 
     Columns: ``by``, kind, bucket, level, source, line_no, line, n, len. Parameters given as
-    columns are evaluated per input row; literal parameters are checked first.
+    columns are evaluated per input row and kept as ``_interval``, ``_levels`` and
+    ``_error_level``; literal parameters are checked first.
     """
     kinds = set(kinds)
     unknown = kinds - set(KINDS)
@@ -153,7 +158,7 @@ def report_cells(
     lv = F.col("_levels") if "_levels" in params else levels
     el = F.col("_error_level") if "_error_level" in params else error_level
     iv = F.col("_interval") if "_interval" in params else F.lit(interval)
-    facts = line_facts(source, kinds, lv, el, pattern, by=[*by, *params])
+    facts = line_facts(source, kinds, lv, el, pattern, by=[*by, *params], copies_of=copies_of)
     level_names = _as_names(F.col("_levels") if "_levels" in params else levels)
     error_name = _as_value(F.col("_error_level") if "_error_level" in params else error_level)
     hits = F.col("hits")
@@ -183,8 +188,9 @@ def report_cells(
         num = F.col("line_no") if "line_no" in facts.columns else None
         made = F.array(_cell("quarantine", n=one, source=src, line_no=num, line=F.col("bad_line")))
         parts.append(F.filter(made, lambda c: c["line"].isNotNull()))
-    cells = facts.select(*by, F.explode(F.concat(*parts)).alias("c")).select(*by, "c.*")
-    return cells.groupBy(*by, "kind", "bucket", "level", "source", "line_no", "line").agg(
+    keys = [*by, *params]
+    cells = facts.select(*keys, F.explode(F.concat(*parts)).alias("c")).select(*keys, "c.*")
+    return cells.groupBy(*keys, "kind", "bucket", "level", "source", "line_no", "line").agg(
         F.sum("n").alias("n"), F.max("len").alias("len")
     )
 

@@ -40,15 +40,18 @@ def is_collected(df: DataFrame) -> bool:
     return all(c in df.columns for c in (*LINE_KEY, "received_at"))
 
 
-def first_delivery(df: DataFrame, payload: Sequence[str]) -> DataFrame:
+def first_delivery(df: DataFrame, payload: Sequence[str], extra_key: Sequence[str] = ()) -> DataFrame:
     """One row per (source, line_no), with ``payload`` taken from the earliest received copy.
 
     Ties in ``received_at`` are broken by the payload values, so the result is deterministic.
+    ``extra_key`` adds columns to the key, for frames that hold one line several times on
+    purpose (once per report run, say).
     """
-    payload = [c for c in payload if c not in (*LINE_KEY, "received_at")]
+    key = [*LINE_KEY, *extra_key]
+    payload = [c for c in payload if c not in (*key, "received_at")]
     first = F.min(F.struct(F.col("received_at"), *[F.col(c) for c in payload])).alias("_first")
-    return df.groupBy(*LINE_KEY).agg(first).select(
-        *LINE_KEY, F.col("_first.received_at").alias("received_at"), *[F.col(f"_first.{c}").alias(c) for c in payload]
+    return df.groupBy(*key).agg(first).select(
+        *key, F.col("_first.received_at").alias("received_at"), *[F.col(f"_first.{c}").alias(c) for c in payload]
     )
 
 
