@@ -1,8 +1,8 @@
-"""Repeatable random draws: a hash of (seed, row id, purpose) instead of a random state.
+"""Repeatable random draws: a hash of (seed, row id, purpose, index) instead of a random state.
 
 ``rand(seed)`` depends on how rows are split into partitions, so the same settings would give
-different tables on different clusters. A draw here is the first 8 hex digits of
-``md5(seed:id:purpose)`` read as an unsigned 32-bit integer, so it depends only on its inputs.
+different tables on different clusters. A draw here is Spark's 64-bit xxHash of its inputs,
+so equal inputs give equal draws on any cluster and in any partitioning.
 """
 
 from __future__ import annotations
@@ -10,20 +10,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TWO_POW_32 = 4294967296.0
+TWO_POW_53 = float(1 << 53)
 
 
-def draw_int(seed: Column, row_id: Column, purpose: str) -> Column:
-    """An integer uniform on [0, 2^32) for this seed, row and purpose."""
-    key = F.concat_ws(":", seed.cast("string"), row_id.cast("string"), F.lit(purpose))
-    return F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("bigint")
+def _lit(v) -> Column:
+    return v if isinstance(v, Column) else F.lit(v)
 
 
-def draw_unit(seed: Column, row_id: Column, purpose: str) -> Column:
+def draw_bits(seed: Column, row_id: Column, purpose: str, *index) -> Column:
+    """A non-negative 53-bit integer draw."""
+    h = F.xxhash64(seed.cast("bigint"), row_id.cast("bigint"), F.lit(purpose), *[_lit(i).cast("bigint") for i in index])
+    return F.pmod(h, F.lit(1 << 53))
+
+
+def draw_unit(seed: Column, row_id: Column, purpose: str, *index) -> Column:
     """A double uniform on [0, 1)."""
-    return draw_int(seed, row_id, purpose) / F.lit(TWO_POW_32)
+    return draw_bits(seed, row_id, purpose, *index) / F.lit(TWO_POW_53)
 
 
-def draw_below(seed: Column, row_id: Column, purpose: str, bound: Column) -> Column:
+def draw_below(seed: Column, row_id: Column, purpose: str, bound: Column, *index) -> Column:
     """An integer uniform on [0, bound) for a positive bound."""
-    return F.floor(draw_unit(seed, row_id, purpose) * bound).cast("bigint")
+    return F.pmod(draw_bits(seed, row_id, purpose, *index), bound.cast("bigint"))

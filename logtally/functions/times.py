@@ -47,7 +47,7 @@ def label_of(seconds: Column) -> Column:
 
 def date_from_source(source: Column) -> Column:
     """The calendar date named by the third ``/``-separated part of a source path."""
-    return F.try_to_date(F.element_at(F.split(source, "/"), 3), "yyyy-MM-dd")
+    return F.try_to_date(F.try_element_at(F.split(source, "/"), F.lit(3)), "yyyy-MM-dd")
 
 
 def time_of_day_ms(ts: Column) -> Column:

@@ -92,7 +92,7 @@ def resume_reports_from_saved_counts(spark: SparkSession, tables_dir: str) -> Da
     rejected.write.mode("overwrite").parquet(f"{root}/quarantine")
     runs = read_table(spark, tables_dir, "report_runs").where(F.col("interval_s") >= 1).select(
         "run_id", "out_dir", "interval_s")
-    folder = F.element_at(F.split(F.col("file"), "/"), -2)
+    folder = F.try_element_at(F.split(F.col("file"), "/"), F.lit(-2))
     report = F.when(folder == "bucket_counts", "level_distribution").when(folder == "error_counts", "error_ranking")
     rows = counts.join(F.broadcast(runs), "run_id").select(
         "run_id", "out_dir", report.alias("report"), "bucket", "level", "n",
