@@ -13,6 +13,7 @@ from logtally.operators import record_stats as S
 from logtally.operators import reports as R
 from logtally.operators import sequences as Q
 from logtally.operators.records import parse_record_line, parse_records
+from logtally.operators.templates import mine_templates
 from logtally.sources.lines import delivered_lines, first_delivery
 from logtally.sources.tables import read_table
 
@@ -186,3 +187,8 @@ def task_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select("level", task1.alias("task1"), task2.alias("task2"), task3.alias("task3"),
                          (task3 - task1).alias("extra"), F.coalesce(F.col("has_max"), F.lit(False)).alias("has_max"))
 
+
+
+def log_template_mining(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed record messages clustered into masked templates, with record counts."""
+    return mine_templates(_records(spark, tables_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.operators import approx as A
+from logtally.operators import forecast as F_
 from logtally.operators import record_stats as S
 from logtally.operators import sequences as Q
 from logtally.operators.records import render_line, render_log_lines as render
@@ -110,3 +111,9 @@ def approx_distinct_lines_per_host(spark: SparkSession, tables_dir: str) -> Data
     texts = A.approx_distinct(lines, "host", "line").withColumnRenamed("n", "n_texts")
     return keys.join(texts, "host", "full_outer").select(
         "host", F.coalesce("n_lines", F.lit(0)).alias("n_lines"), F.coalesce("n_texts", F.lit(0)).alias("n_texts"))
+
+
+def error_forecast_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each host's hourly ERROR counts learnt as a daily profile; forecasts for the next day."""
+    counts = F_.hourly_counts(_records(spark, tables_dir), "ERROR")
+    return F_.forecast_next_day(F_.fit_profile(counts))

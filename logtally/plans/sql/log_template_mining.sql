@@ -1,0 +1,14 @@
+WITH {delivered_lines}, {parsed_records},
+masked AS (
+    SELECT host, level, message,
+           array_to_string(list_transform(string_split(message, ' '), lambda t:
+               CASE WHEN t = '' THEN t
+                    WHEN regexp_matches(t, '^[A-Za-z]+[.,:;!?]?$') THEN t
+                    WHEN regexp_matches(t, '^[-+]?[0-9]+([.][0-9]+)?[a-z%]*$') THEN '<NUM>'
+                    WHEN regexp_matches(t, '^(0x)?[0-9a-fA-F]{8,}$') THEN '<HEX>'
+                    WHEN regexp_matches(t, '([a-c][e-g][0-3]|[A-Z][5-9][f-w]){5,15}') THEN '<PAT>'
+                    ELSE '<*>' END), ' ') AS template
+    FROM records)
+SELECT template, CAST(count(*) AS BIGINT) AS n_records, CAST(count(DISTINCT host) AS BIGINT) AS n_hosts,
+       array_to_string(list_sort(list_distinct(list(level))), ',') AS levels, min(message) AS example
+FROM masked GROUP BY 1
