@@ -51,34 +51,71 @@ def date_from_source(source: Column) -> Column:
 
 
 def time_of_day_ms(ts: Column) -> Column:
-    """``HH:mm:ss.SSS`` of a timestamp without time zone, milliseconds truncated."""
-    return F.date_format(ts, "HH:mm:ss.SSS")
+    """``HH:mm:ss.SSS`` of a timestamp without time zone, milliseconds truncated.
+
+    Built from the calendar fields: ``date_format`` would pass the value through the session
+    time zone and print wall-clock times that do not exist there as shifted ones.
+    """
+    millis = F.floor(F.extract(F.lit("SECOND"), ts) * 1000).cast("bigint")
+
+    def two(c: Column) -> Column:
+        return F.lpad(c.cast("string"), 2, "0")
+
+    return F.concat(two(F.hour(ts)), F.lit(":"), two(F.minute(ts)), F.lit(":"), two(F.floor(millis / 1000)),
+                    F.lit("."), F.lpad(F.pmod(millis, F.lit(1000)).cast("string"), 3, "0"))
 
 
-def _epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+# Timestamps here are without time zone. Spark's timestamp_diff, timestamp_add, date_trunc
+# and interval sequences route such values through the session time zone, which shifts or
+# rejects wall-clock times around daylight-saving changes; the helpers below work on the
+# calendar fields only, so their results never depend on the session time zone.
+
+_DAY_US = 86_400_000_000
 
 
 def micros_of(ts: Column) -> Column:
-    """Microseconds since 1970-01-01 of a timestamp without time zone (no zone shift)."""
-    return F.timestamp_diff("MICROSECOND", _epoch(), ts)
+    """Microseconds since 1970-01-01 00:00 of a timestamp without time zone."""
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint")
+    clock = (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("bigint") * 1_000_000
+    seconds = (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
+    return days * F.lit(_DAY_US) + clock + seconds
 
 
 def ts_of_micros(micros: Column) -> Column:
-    """The timestamp without time zone ``micros`` microseconds after 1970-01-01."""
-    return F.timestamp_add("MICROSECOND", micros, _epoch())
+    """The timestamp without time zone ``micros`` microseconds after 1970-01-01 00:00."""
+    us = micros.cast("bigint")
+    day = F.floor(us / F.lit(_DAY_US))
+    rest = us - day * F.lit(_DAY_US)
+    date = F.date_add(F.lit("1970-01-01").cast("date"), day.cast("int"))
+    secs = (F.pmod(rest, F.lit(60_000_000)).cast("decimal(20,0)") / 1_000_000).cast("decimal(16,6)")
+    return F.make_timestamp_ntz(F.year(date), F.month(date), F.dayofmonth(date),
+                                F.floor(rest / F.lit(3_600_000_000)).cast("int"),
+                                F.pmod(F.floor(rest / F.lit(60_000_000)), F.lit(60)).cast("int"), secs)
 
 
-def truncate_ts(ts: Column, seconds: int) -> Column:
-    """``ts`` rounded down to a multiple of ``seconds`` (60 for minutes, 3600 for hours).
+def micros_between(a: Column, b: Column) -> Column:
+    """Microseconds from ``a`` to ``b`` (negative when ``b`` is earlier)."""
+    return micros_of(b) - micros_of(a)
 
-    Works on timestamps without time zone and never shifts them, unlike ``date_trunc``,
-    which returns a zoned timestamp.
-    """
+
+def plus_micros(ts: Column, micros: Column | int) -> Column:
+    """``ts`` moved by ``micros`` microseconds on the wall clock."""
+    step = micros if isinstance(micros, Column) else F.lit(micros)
+    return ts_of_micros(micros_of(ts) + step)
+
+
+def truncate_ts(ts: Column, seconds: int) -> Column:
+    """``ts`` rounded down to a multiple of ``seconds`` (60 for minutes, 3600 for hours)."""
     step = seconds * 1_000_000
     return ts_of_micros(F.floor(micros_of(ts) / F.lit(step)) * F.lit(step))
 
 
+def ts_range(lo: Column, hi: Column, seconds: int) -> Column:
+    """Array of timestamps from ``lo`` to ``hi`` in steps of ``seconds``."""
+    step = seconds * 1_000_000
+    return F.transform(F.sequence(micros_of(lo), micros_of(hi), F.lit(step).cast("bigint")), ts_of_micros)
+
+
 def start_of_day(day: Column) -> Column:
     """Midnight of a date, as a timestamp without time zone."""
     return day.cast("timestamp_ntz")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.times import date_from_source, start_of_day
+from logtally.functions.times import date_from_source, micros_between, start_of_day
 from logtally.sources.lines import LINE_KEY
 
 
@@ -66,9 +66,9 @@ def late_arrivals(log_lines: DataFrame, grace_hours: int = 1) -> DataFrame:
     """
     first = log_lines.groupBy(*LINE_KEY).agg(F.first("host").alias("host"), F.min("received_at").alias("received_at"))
     day = date_from_source(F.col("source"))
-    day_end = F.timestamp_add("HOUR", F.lit(24), start_of_day(day))
-    late = F.col("received_at") > F.timestamp_add("HOUR", F.lit(24 + grace_hours), start_of_day(day))
-    delay = F.floor(F.timestamp_diff("MICROSECOND", day_end, F.col("received_at")) / F.lit(1_000_000)).cast("bigint")
+    after_end = micros_between(start_of_day(day), F.col("received_at")) - F.lit(24 * 3_600_000_000)
+    late = after_end > F.lit(grace_hours * 3_600_000_000)
+    delay = F.floor(after_end / F.lit(1_000_000)).cast("bigint")
     return (first.select("host", day.alias("log_date"), late.alias("late"), delay.alias("delay"))
             .groupBy("host", "log_date").agg(
                 F.count(F.lit(1)).alias("n_lines"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.times import truncate_ts
+from logtally.functions.times import plus_micros, truncate_ts, ts_range
 
 
 def hourly_counts(records: DataFrame, level: str = "ERROR") -> DataFrame:
@@ -20,7 +20,7 @@ def hourly_counts(records: DataFrame, level: str = "ERROR") -> DataFrame:
     per_hour = records.groupBy("host", truncate_ts(F.col("ts"), 3600).alias("hour")).agg(
         F.sum((F.col("level") == level).cast("bigint")).alias("e"))
     span = per_hour.groupBy("host").agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
-    hours = span.select("host", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    hours = span.select("host", F.explode(ts_range(F.col("lo"), F.col("hi"), 3600)).alias("hour"))
     return hours.join(per_hour, ["host", "hour"], "left").select(
         "host", "hour", F.coalesce("e", F.lit(0)).cast("bigint").alias("e"))
 
@@ -39,5 +39,5 @@ def fit_profile(counts: DataFrame, decay: float = 0.7) -> DataFrame:
 def forecast_next_day(profile: DataFrame) -> DataFrame:
     """host, hour (each hour of the day after the host's last day), forecast."""
     start = F.date_add("last_day", 1).cast("timestamp_ntz")
-    return profile.select("host", F.timestamp_add("HOUR", F.col("hour_of_day"), start).alias("hour"),
+    return profile.select("host", plus_micros(start, F.col("hour_of_day").cast("bigint") * 3_600_000_000).alias("hour"),
                           F.col("rate").alias("forecast"))

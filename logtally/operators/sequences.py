@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.functions.times import micros_of, truncate_ts
+from logtally.functions.times import micros_between, micros_of, truncate_ts, ts_range
 
 MINUTE_US = 60_000_000
 
 
 def _seconds_between(a: Column, b: Column) -> Column:
     """Whole seconds from ``a`` to ``b``, rounded down."""
-    return F.floor(F.timestamp_diff("MICROSECOND", a, b) / F.lit(1_000_000)).cast("bigint")
+    return F.floor(micros_between(a, b) / F.lit(1_000_000)).cast("bigint")
 
 
 def _minute_blocks(events: DataFrame, group: str, extra: dict[str, Column] | None = None) -> DataFrame:
@@ -42,7 +42,7 @@ def stalls(records: DataFrame, threshold_s: int = 60, group: str = "host") -> Da
     blocks = _minute_blocks(records, group)
     w = Window.partitionBy(group).orderBy("minute")
     with_prev = blocks.select(group, "first_ts", F.lag("last_ts").over(w).alias("prev_ts"))
-    gap_us = F.timestamp_diff("MICROSECOND", F.col("prev_ts"), F.col("first_ts"))
+    gap_us = micros_between(F.col("prev_ts"), F.col("first_ts"))
     return with_prev.where(gap_us > F.lit(threshold_s * 1_000_000)).select(
         group, F.col("prev_ts").alias("gap_start"), F.col("first_ts").alias("gap_end"),
         _seconds_between(F.col("prev_ts"), F.col("first_ts")).alias("gap_s"))
@@ -62,7 +62,7 @@ def bursts(events: DataFrame, quiet_s: int = 60, group: str = "host") -> DataFra
     w = Window.partitionBy(group).orderBy("minute")
     prev = F.lag("last_ts").over(w)
     starts = blocks.withColumn(
-        "_new", prev.isNull() | (F.timestamp_diff("MICROSECOND", prev, F.col("first_ts")) > F.lit(quiet_s * 1_000_000)))
+        "_new", prev.isNull() | (micros_between(prev, F.col("first_ts")) > F.lit(quiet_s * 1_000_000)))
     running = Window.partitionBy(group).orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)
     mapped = starts.withColumn("start_ts", F.max(F.when(F.col("_new"), F.col("first_ts"))).over(running))
     summary = mapped.groupBy(group, "start_ts").agg(F.max("last_ts").alias("end_ts"), F.sum("n").alias("n_events"))
@@ -89,7 +89,7 @@ def out_of_order(records: DataFrame, block_ids: int = 1 << 20, group: str = "hos
     joined = local.join(carry, [group, "_block"], "left")
     prior = F.greatest(F.col("_local"), F.col("_carry"))
     late = joined.where(F.col("ts") < prior)
-    lag_ms = F.floor(F.timestamp_diff("MICROSECOND", F.col("ts"), prior) / F.lit(1000)).cast("bigint")
+    lag_ms = F.floor(micros_between(F.col("ts"), prior) / F.lit(1000)).cast("bigint")
     return late.select("record_id", group, "ts", lag_ms.alias("lag_ms"))
 
 
@@ -118,7 +118,7 @@ def hour_anomalies(records: DataFrame, level: str = "ERROR", baseline_hours: int
     per_hour = records.groupBy(group, truncate_ts(F.col("ts"), 3600).alias("hour")).agg(
         F.sum((F.col("level") == level).cast("bigint")).alias("e"))
     span = per_hour.groupBy(group).agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
-    hours = span.select(group, F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    hours = span.select(group, F.explode(ts_range(F.col("lo"), F.col("hi"), 3600)).alias("hour"))
     filled = hours.join(per_hour, [group, "hour"], "left").withColumn("e", F.coalesce("e", F.lit(0)).cast("bigint"))
     w = Window.partitionBy(group).orderBy("hour").rowsBetween(-baseline_hours, -1)
     stats = filled.select(group, "hour", "e", F.count("e").over(w).alias("k"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from logtally.functions.draws import draw_below, draw_unit
 from logtally.functions.patterns import PATTERN
+from logtally.functions.times import plus_micros
 
 # The level names the simulator looks up in its ranges, and the defaults of absent settings.
 RANGE_NAMES = ("error", "warn", "debug", "info")
@@ -154,6 +155,6 @@ def generate(valid: DataFrame, partitions: int = 64) -> DataFrame:
     injected = (F.col("frequency") > 1) | (draw_unit(seed, rid, "inject") < F.col("frequency"))
     left, right = random_text(seed, rid, "left", half), random_text(seed, rid, "right", half)
     middle = F.when(injected, pattern_text(seed, rid, parts["alts"], parts["rep_lo"], parts["rep_hi"])).otherwise(F.lit(""))
-    ts = F.timestamp_add("MILLISECOND", rid * F.col("period_ms"), F.lit(START).cast("timestamp_ntz"))
+    ts = plus_micros(F.lit(START).cast("timestamp_ntz"), rid * F.col("period_ms") * 1000)
     return ids.select("setting_id", "id", ts.alias("ts"), F.upper(F.coalesce(chosen, F.lit("info"))).alias("level"),
                       F.concat(left, middle, right).alias("message"), injected.alias("injected"))
