@@ -30,10 +30,17 @@ GENERABLE = "^\\((\\[.-.\\])+(\\|(\\[.-.\\])+)*\\)\\{[0-9]+,[0-9]+\\}\\z"
 
 
 def effective_ranges(ranges: Column) -> Column:
-    """The ranges with the four known names, each with its ends in ascending order."""
+    """The ranges with the four known names, each with its ends in ascending order.
+
+    A range with a null end keeps both ends null, so validation can reject it.
+    """
     named = F.filter(ranges, lambda r: r["name"].isin(list(RANGE_NAMES)))
-    return F.transform(named, lambda r: F.struct(
-        r["name"].alias("name"), F.least(r["lo"], r["hi"]).alias("lo"), F.greatest(r["lo"], r["hi"]).alias("hi")))
+    def ends(r: Column) -> Column:
+        both = r["lo"].isNotNull() & r["hi"].isNotNull()
+        return F.struct(r["name"].alias("name"), F.when(both, F.least(r["lo"], r["hi"])).alias("lo"),
+                        F.when(both, F.greatest(r["lo"], r["hi"])).alias("hi"))
+
+    return F.transform(named, ends)
 
 
 def _range_problem(ranges: Column) -> Column:
