@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.draws import draw_below, draw_unit
+from logtally.functions.draws import draw_below, draw_bits, draw_unit
 from logtally.functions.patterns import PATTERN
 from logtally.functions.times import plus_micros
 
@@ -121,23 +121,48 @@ def _pattern_parts(pattern: Column) -> dict[str, Column]:
     }
 
 
+# Characters drawn from one 64-bit hash: seven base-94 digits (94**7 < 2**47, so reducing a
+# 64-bit hash modulo 94**7 leaves a bias below 1e-5).
+CHARS_PER_DRAW = 7
+_RADIX = 94
+
+
 def random_text(seed: Column, row_id: Column, purpose: str, length: Column) -> Column:
-    """``length`` characters uniform over printable ASCII 33-126 (no spaces)."""
-    chars = F.transform(F.sequence(F.lit(1), length), lambda i: F.chr(F.lit(33) + draw_below(seed, row_id, purpose, F.lit(94), i)))
-    return F.when(length > 0, F.array_join(chars, "")).otherwise(F.lit(""))
+    """``length`` characters uniform over printable ASCII 33-126 (no spaces).
+
+    Each hash of (seed, id, purpose, block) yields a block of seven characters.
+    """
+    blocks = F.floor((length + F.lit(CHARS_PER_DRAW - 1)) / F.lit(CHARS_PER_DRAW)).cast("int")
+    draws = F.transform(F.sequence(F.lit(1), F.greatest(blocks, F.lit(1))), lambda b: F.pmod(
+        F.xxhash64(seed.cast("bigint"), row_id.cast("bigint"), F.lit(purpose), b.cast("bigint")),
+        F.lit(_RADIX ** CHARS_PER_DRAW)))
+
+    def block(v: Column) -> Column:
+        return F.concat(*[F.chr(F.lit(33) + F.pmod(F.floor(v / F.lit(_RADIX ** k)), F.lit(_RADIX)))
+                          for k in range(CHARS_PER_DRAW)])
+
+    text = F.array_join(F.transform(draws, block), "")
+    return F.when(length > 0, F.substring(text, 1, 1 << 20).substr(F.lit(1), length)).otherwise(F.lit(""))
 
 
 def pattern_text(seed: Column, row_id: Column, alts: Column, rep_lo: Column, rep_hi: Column) -> Column:
     """One pattern instance: a uniform repeat count, then per group a uniform alternative and
-    uniform characters from its ranges."""
+    uniform characters from its ranges, all from one hash per group (mixed-radix digits)."""
     reps = rep_lo + draw_below(seed, row_id, "repeats", rep_hi - rep_lo + 1)
+    draws = F.transform(F.sequence(F.lit(1), reps), lambda g: draw_bits(seed, row_id, "group", g))
+
+    def group(v: Column) -> Column:
+        alt = F.element_at(alts, (F.pmod(v, F.size(alts).cast("bigint")) + 1).cast("int"))
+        start = F.struct(F.floor(v / F.size(alts)).cast("bigint").alias("rest"), F.lit("").alias("text"))
 
-    def group(g: Column) -> Column:
-        alt = F.element_at(alts, (draw_below(seed, row_id, "alternative", F.size(alts), g) + 1).cast("int"))
-        chars = F.transform(alt, lambda r, j: F.chr(r["lo"] + draw_below(seed, row_id, "pattern", r["hi"] - r["lo"] + 1, g, j)))
-        return F.array_join(chars, "")
+        def step(acc: Column, r: Column) -> Column:
+            width = (r["hi"] - r["lo"] + 1).cast("bigint")
+            return F.struct(F.floor(acc["rest"] / width).cast("bigint").alias("rest"),
+                            F.concat(acc["text"], F.chr(r["lo"] + F.pmod(acc["rest"], width))).alias("text"))
 
-    return F.array_join(F.transform(F.sequence(F.lit(1), reps), group), "")
+        return F.aggregate(alt, start, step, lambda acc: acc["text"])
+
+    return F.array_join(F.transform(draws, group), "")
 
 
 def generate(valid: DataFrame, partitions: int = 64) -> DataFrame:
@@ -146,22 +171,25 @@ def generate(valid: DataFrame, partitions: int = 64) -> DataFrame:
     ``valid`` has the columns of ``validate_settings`` for settings to generate (valid, with
     a seed and a generable pattern).
     """
-    blocks = valid.select("*", F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / F.lit(BLOCK)).cast("bigint")))
-                          .alias("_block")).where(F.col("n") > 0)
+    parts = _pattern_parts(F.col("pattern"))
+    ordered = F.array_sort(F.col("ranges"), lambda a, b: F.when(a["lo"] < b["lo"], -1).when(a["lo"] > b["lo"], 1)
+                           .when(a["hi"] < b["hi"], -1).when(a["hi"] > b["hi"], 1).otherwise(0))
+    per_setting = valid.where(F.col("n") > 0).select(
+        "setting_id", "seed", "n", "min_len", "len_span", "frequency", "period_ms", ordered.alias("ordered"),
+        parts["alts"].alias("alts"), parts["rep_lo"].alias("rep_lo"), parts["rep_hi"].alias("rep_hi"))
+    blocks = per_setting.select("*", F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / F.lit(BLOCK)).cast("bigint")))
+                                .alias("_block"))
     spread = blocks.repartition(partitions, "setting_id", "_block")
     ids = spread.select("*", F.explode(F.sequence(F.col("_block") * BLOCK,
                                                   F.least((F.col("_block") + 1) * BLOCK, F.col("n")) - 1)).alias("id"))
-    parts = _pattern_parts(F.col("pattern"))
     seed, rid = F.col("seed"), F.col("id")
-    ordered = F.array_sort(F.col("ranges"), lambda a, b: F.when(a["lo"] < b["lo"], -1).when(a["lo"] > b["lo"], 1)
-                           .when(a["hi"] < b["hi"], -1).when(a["hi"] > b["hi"], 1).otherwise(0))
     u = draw_unit(seed, rid, "level")
-    chosen = F.try_element_at(F.filter(ordered, lambda r: (r["lo"] <= u) & (u <= r["hi"])), F.lit(1))["name"]
+    chosen = F.try_element_at(F.filter("ordered", lambda r: (r["lo"] <= u) & (u <= r["hi"])), F.lit(1))["name"]
     length = F.col("min_len") + draw_below(seed, rid, "length", F.col("len_span"))
     half = F.floor(length / 2).cast("int") + 1
     injected = (F.col("frequency") > 1) | (draw_unit(seed, rid, "inject") < F.col("frequency"))
     left, right = random_text(seed, rid, "left", half), random_text(seed, rid, "right", half)
-    middle = F.when(injected, pattern_text(seed, rid, parts["alts"], parts["rep_lo"], parts["rep_hi"])).otherwise(F.lit(""))
+    middle = F.when(injected, pattern_text(seed, rid, F.col("alts"), F.col("rep_lo"), F.col("rep_hi"))).otherwise(F.lit(""))
     ts = plus_micros(F.lit(START).cast("timestamp_ntz"), rid * F.col("period_ms") * 1000)
     return ids.select("setting_id", "id", ts.alias("ts"), F.upper(F.coalesce(chosen, F.lit("info"))).alias("level"),
                       F.concat(left, middle, right).alias("message"), injected.alias("injected"))

@@ -196,8 +196,9 @@ def test_no_injection_and_full_injection(spark):
     for plain, injected in zip(same[1], same[2]):
         assert not rows.empty and pat.search(injected)
         half = len(plain) // 2
-        m = pat.search(injected[half:])
-        assert injected[:half] + injected[half + m.end():] == plain
+        middle = injected[half:len(injected) - half]
+        assert injected[:half] == plain[:half] and injected[len(injected) - half:] == plain[half:]
+        assert re.fullmatch(G.PATTERN, middle)
 
 
 def test_gap_in_ranges_gives_info(spark):
