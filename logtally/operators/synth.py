@@ -10,6 +10,8 @@ Every random choice is a hash of (seed, id, purpose, index) (see ``functions.dra
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -193,3 +195,61 @@ def generate(valid: DataFrame, partitions: int = 64) -> DataFrame:
     ts = plus_micros(F.lit(START).cast("timestamp_ntz"), rid * F.col("period_ms") * 1000)
     return ids.select("setting_id", "id", ts.alias("ts"), F.upper(F.coalesce(chosen, F.lit("info"))).alias("level"),
                       F.concat(left, middle, right).alias("message"), injected.alias("injected"))
+
+
+# -- the simulator's rules as column operators on any table with a row id -------------------------
+
+def with_random_message(df: DataFrame, id_col: str, seed: int, min_len: int = 10, len_span: int = 50) -> DataFrame:
+    """Adds ``message``: two halves of ``L div 2 + 1`` random printable characters each,
+    with ``L = min_len + uniform[0, len_span)``."""
+    if len_span < 1:
+        raise ValueError("len_span must be at least 1")
+    sd, rid = F.lit(seed), F.col(id_col)
+    length = F.lit(min_len) + draw_below(sd, rid, "length", F.lit(len_span))
+    half = F.floor(length / 2).cast("int") + 1
+    return df.withColumn("message", F.concat(random_text(sd, rid, "left", half), random_text(sd, rid, "right", half)))
+
+
+def with_injected_pattern(df: DataFrame, id_col: str, seed: int, frequency: float = 0.05,
+                          pattern: str = PATTERN) -> DataFrame:
+    """Inserts one pattern instance at the middle of a ``frequency`` share of messages and adds
+    ``injected``. The pattern must be alternatives of bracketed ranges under one repeat."""
+    if not re.fullmatch(r"\((\[.-.\])+(\|(\[.-.\])+)*\)\{[0-9]+,[0-9]+\}", pattern):
+        raise ValueError(f"pattern {pattern!r} is not alternatives of character ranges under one repeat")
+    parts = _pattern_parts(F.lit(pattern))
+    sd, rid = F.lit(seed), F.col(id_col)
+    injected = F.lit(frequency > 1) | (draw_unit(sd, rid, "inject") < F.lit(frequency))
+    mid = F.floor(F.length("message") / 2).cast("int")
+    instance = pattern_text(sd, rid, parts["alts"], parts["rep_lo"], parts["rep_hi"])
+    changed = F.concat(F.substring("message", 1, 1 << 20).substr(F.lit(1), mid), instance,
+                       F.expr("substring(message, cast(floor(length(message) / 2) as int) + 1)"))
+    return df.withColumn("injected", injected).withColumn("message", F.when(injected, changed).otherwise(F.col("message")))
+
+
+def with_weighted_level(df: DataFrame, id_col: str, seed: int, ranges: dict[str, tuple[float, float]]) -> DataFrame:
+    """Adds ``level``: the first range (by lower, then upper end) containing a uniform draw,
+    upper-cased; INFO when the draw falls in no range."""
+    ordered = sorted(((min(lo, hi), max(lo, hi)), name) for name, (lo, hi) in ranges.items())
+    u = draw_unit(F.lit(seed), F.col(id_col), "level")
+    level = F.lit("INFO")
+    for (lo, hi), name in reversed(ordered):
+        level = F.when((u >= lo) & (u <= hi), F.lit(name.upper())).otherwise(level)
+    return df.withColumn("level", level)
+
+
+def generate_logs(spark, n: int, seed: int, period_ms: int = 10, min_len: int = 10, len_span: int = 50,
+                  frequency: float = 0.07, ranges: dict[str, tuple[float, float]] | None = None,
+                  pattern: str = PATTERN) -> DataFrame:
+    """``n`` synthetic records (id, ts, level, message, injected) from one parameter set,
+    validated like a row of the settings table."""
+    ranges = ranges or {"error": (0.0, 0.01), "warn": (0.01, 0.2), "debug": (0.2, 0.3), "info": (0.3, 1.0)}
+    row = [(0, min_len, len_span, None, None, frequency, seed, n, period_ms, None, pattern,
+            [(k, float(lo), float(hi)) for k, (lo, hi) in ranges.items()])]
+    schema = ("setting_id bigint, min_len int, len_span int, min_symbol int, max_symbol int, frequency double, "
+              "seed bigint, max_count bigint, period_ms bigint, duration_minutes int, pattern string, "
+              "ranges array<struct<name:string,lo:double,hi:double>>")
+    settings = validate_settings(spark.createDataFrame(row, schema))
+    bad = settings.where(~F.col("valid")).select("reason").first()
+    if bad is not None:
+        raise ValueError(f"invalid generator settings: {bad['reason']}")
+    return generate(settings).drop("setting_id")
