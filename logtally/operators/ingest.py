@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logtally.functions.text import strip_one_cr
 from logtally.operators.deliveries import is_marker
 from logtally.sources.lines import first_delivery
+from logtally.sources.tables import broadcast_if_small
 
 # Manifest rows joined by broadcast; a larger manifest is joined by shuffle.
 BROADCAST_FILES = 5_000_000
@@ -23,7 +24,7 @@ def accepted_files(log_files: DataFrame) -> DataFrame:
 
 def manifest_side(files: DataFrame) -> DataFrame:
     """The manifest for a join: broadcast when its row count is within BROADCAST_FILES."""
-    return F.broadcast(files) if files.count() <= BROADCAST_FILES else files
+    return broadcast_if_small(files, BROADCAST_FILES)
 
 
 def clean_lines(lines: DataFrame, accepted: DataFrame) -> DataFrame:

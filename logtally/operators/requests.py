@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally import DEFAULT_ERROR_LEVEL, DEFAULT_LEVELS
+from logtally.sources.tables import broadcast_if_small
 
-# Runs joined to lines by broadcast; more runs than this are joined in groups of this size.
+# Runs joined to lines by broadcast; beyond this the key join shuffles and pattern joins
+# run in groups of this size.
 BROADCAST_RUNS = 10_000
 
 
@@ -52,13 +54,56 @@ def effective_runs(runs: DataFrame) -> DataFrame:
         F.coalesce(F.col("error_level"), F.lit(DEFAULT_ERROR_LEVEL)).alias("error_level"))
 
 
+def glob_shape(glob: str) -> tuple[int, tuple[bool, ...], bool] | None:
+    """(depth, which segments are ``*``, names a folder) of a glob whose every path segment is
+    either fixed text or exactly ``*``; None for globs with wildcards inside a segment."""
+    folder = glob.endswith("/")
+    segments = glob.split("/")[:-1] if folder else glob.split("/")
+    if any("*" in seg and seg != "*" for seg in segments):
+        return None
+    return len(segments), tuple(seg == "*" for seg in segments), folder
+
+
+def _shape_key(source: Column, shape: tuple[int, tuple[bool, ...], bool]) -> Column:
+    depth, mask, folder = shape
+    parts = F.split(source, "/")
+    segs = [F.lit("*") if star else F.try_element_at(parts, F.lit(i + 1)) for i, star in enumerate(mask)]
+    key = F.concat(F.concat_ws("/", *segs), F.lit("/" if folder else ""))
+    fits = F.size(parts) > depth if folder else F.size(parts) == depth
+    return F.when(fits, key)
+
+
 def lines_of_runs(lines: DataFrame, runs: DataFrame, n_runs: int) -> DataFrame:
     """Every (line, run) pair whose source matches the run's glob, with the run's columns.
 
-    The runs table is small and broadcast; the byte-prefix test runs before the pattern, so
-    most pairs are rejected by one comparison. More than BROADCAST_RUNS runs are joined in
-    groups so that no broadcast exceeds that size.
+    Globs made of fixed and ``*`` segments are matched by an equi-join: each line gets one
+    key per distinct glob shape in use (the source with the shape's ``*`` segments replaced
+    by ``*``), joined to the runs' globs. Globs with wildcards inside a segment are matched by
+    pattern against a broadcast of those runs only, grouped BROADCAST_RUNS at a time.
     """
+    globs = [r[0] for r in runs.select("input_glob").distinct().collect()] if n_runs <= BROADCAST_RUNS * 10 else None
+    if globs is None:
+        return _lines_of_runs_by_pattern(lines, runs, n_runs)
+    shapes = sorted({sh for g in globs if (sh := glob_shape(g)) is not None})
+    odd_globs = [g for g in globs if glob_shape(g) is None]
+    out = None
+    if shapes:
+        keys = F.filter(F.array(*[_shape_key(F.col("source"), sh) for sh in shapes]), lambda k: k.isNotNull())
+        keyed_lines = lines.select("*", F.explode(F.array_distinct(keys)).alias("_glob"))
+        plain_runs = runs.where(~F.col("input_glob").isin(odd_globs)) if odd_globs else runs
+        side = broadcast_if_small(plain_runs.withColumnRenamed("input_glob", "_glob"), BROADCAST_RUNS)
+        out = keyed_lines.join(side, "_glob").withColumnRenamed("_glob", "input_glob")
+    if odd_globs:
+        odd_runs = runs.where(F.col("input_glob").isin(odd_globs))
+        more = _lines_of_runs_by_pattern(lines, odd_runs, len(odd_globs))
+        out = more if out is None else out.unionByName(more)
+    if out is None:
+        return lines.join(runs, F.lit(False))
+    return out
+
+
+def _lines_of_runs_by_pattern(lines: DataFrame, runs: DataFrame, n_runs: int) -> DataFrame:
+    """Glob matching by pattern: a broadcast of the runs, byte-prefix test first."""
     keyed = runs.select("*", glob_prefix(F.col("input_glob")).alias("_prefix"), glob_regex(F.col("input_glob")).alias("_regex"))
     cond = F.col("source").startswith(F.col("_prefix")) & F.expr("source RLIKE _regex")
     if n_runs <= BROADCAST_RUNS:

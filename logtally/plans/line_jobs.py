@@ -180,6 +180,7 @@ def task_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(F.when(F.col("kind") == "total", F.col("n"))).alias("t3"),
         F.max(F.col("kind") == "last_token").alias("has_max"))
     levels = spark.createDataFrame([(lv,) for lv in DEFAULT_LEVELS], "level string")
+    # sums has one row per level name (at most the four levels), so the broadcast is bounded.
     joined = levels.join(F.broadcast(sums), "level", "left")
     task1 = F.coalesce(F.col("t1"), F.lit(0)).cast("bigint")
     task3 = F.coalesce(F.col("t3"), F.lit(0)).cast("bigint")

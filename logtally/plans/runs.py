@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from logtally.functions.times import label_of
 from logtally.operators.reports import report_cells
-from logtally.operators.requests import effective_runs, lines_of_runs, validate_requests
+from logtally.operators.requests import BROADCAST_RUNS, effective_runs, lines_of_runs, validate_requests
 from logtally.plans.report_files import KIND_OF_OUTPUT, OUTPUTS, output_lines
 from logtally.session import work_path
 from logtally.sources.counts import read_bucket_counts as parse_saved, with_parsed_counts
-from logtally.sources.tables import read_table
+from logtally.sources.tables import broadcast_if_small, read_table
 
 
 def write_partitioned_reports(lines: DataFrame, root: str) -> None:
@@ -94,7 +94,7 @@ def resume_reports_from_saved_counts(spark: SparkSession, tables_dir: str) -> Da
         "run_id", "out_dir", "interval_s")
     folder = F.try_element_at(F.split(F.col("file"), "/"), F.lit(-2))
     report = F.when(folder == "bucket_counts", "level_distribution").when(folder == "error_counts", "error_ranking")
-    rows = counts.join(F.broadcast(runs), "run_id").select(
+    rows = counts.join(broadcast_if_small(runs, BROADCAST_RUNS), "run_id").select(
         "run_id", "out_dir", report.alias("report"), "bucket", "level", "n",
         label_of(F.col("bucket") * F.col("interval_s")).alias("label")).where(F.col("report").isNotNull())
     text_key = F.concat(F.col("label"), F.lit("  "), F.col("level"))

@@ -244,3 +244,15 @@ def test_scan_reads_only_needed_columns(spark, small):
     scans = [l for l in plan.splitlines() if "FileScan parquet" in l]
     assert scans and all("received_at" in l and "host" in l for l in scans)
     assert all(":string,line_no" in l or "line_no" in l for l in scans)
+
+
+def test_glob_key_join_equals_pattern_join(spark, small):
+    from logtally.operators.requests import _lines_of_runs_by_pattern, lines_of_runs
+
+    globs = ["logs/*/2026-03-07/", "logs/node-0001/*/", "logs/node-000*/2026-03-04/", "logs/*/*/app.00003.log.gz",
+             "logs/nowhere/"]
+    runs_df = spark.createDataFrame([(i, g) for i, g in enumerate(globs)], "run_id bigint, input_glob string")
+    lines = read_table(spark, small, "log_lines").select("source", "line_no")
+    by_key = rows_of_spark(lines_of_runs(lines, runs_df, len(globs)).select("run_id", "source", "line_no"))
+    by_pattern = rows_of_spark(_lines_of_runs_by_pattern(lines, runs_df, len(globs)).select("run_id", "source", "line_no"))
+    assert by_key == by_pattern and len({r[0] for r in by_key}) >= 3

@@ -37,7 +37,7 @@ def test_building_blocks_compose_to_task1(spark, data_root):
 
 
 def test_last_token_length_counts_utf16_units(spark):
-    df = spark.createDataFrame([("x \U0001F600é  ",), ("a b",)], "line string")
+    df = spark.createDataFrame([("x \U0001F600e\u0301  ",), ("a b",)], "line string")
     assert [r.token_len for r in H.with_last_token_length(df).collect()] == [4, 1]
 
 
