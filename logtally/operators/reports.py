@@ -72,6 +72,7 @@ def line_facts(
     pattern: str = PATTERN,
     by: Sequence[str] = (),
     copies_of: Sequence[str] = (),
+    dedupe: bool | None = None,
 ) -> DataFrame:
     """Small per-line values the reports need, one row per line (copies removed).
 
@@ -80,7 +81,8 @@ def line_facts(
     ``levels`` and ``error_level`` may be columns, so that one pass serves rows with
     different parameters (``by`` then holds the column that tells them apart). When one line
     is present once per value of some columns on purpose, ``copies_of`` names them and
-    copies are removed within each value.
+    copies are removed within each value. ``dedupe=False`` skips the copy removal for an
+    input that already has one row per line (the ingested clean line table), saving a shuffle.
     Columns: the line key, ``by``, hits (space tokens equal to a level or the error level)
     and, as requested, sec, ws_hits, last_len, pat_len, bad_line.
     """
@@ -105,7 +107,7 @@ def line_facts(
     keys = [c for c in ("source", "line_no", "received_at") if c in lines.columns]
     carried = [c for c in by if c not in keys]
     facts = lines.select(*keys, *carried, *[c.alias(name) for name, c in cols.items()])
-    if is_collected(lines):
+    if is_collected(lines) if dedupe is None else dedupe:
         facts = first_delivery(facts, [*carried, *cols], extra_key=copies_of)
     return facts
 
@@ -137,12 +139,13 @@ def report_cells(
     pattern: str = PATTERN,
     by: Sequence[str] = (),
     copies_of: Sequence[str] = (),
+    dedupe: bool | None = None,
 ) -> DataFrame:
     """The grouped cells of the requested report kinds (see the module docstring).
 
     Columns: ``by``, kind, bucket, level, source, line_no, line, n, len. Parameters given as
     columns are evaluated per input row and kept as ``_interval``, ``_levels`` and
-    ``_error_level``; literal parameters are checked first.
+    ``_error_level``; literal parameters are checked first. ``dedupe`` as in ``line_facts``.
     """
     kinds = set(kinds)
     unknown = kinds - set(KINDS)
@@ -158,7 +161,7 @@ def report_cells(
     lv = F.col("_levels") if "_levels" in params else levels
     el = F.col("_error_level") if "_error_level" in params else error_level
     iv = F.col("_interval") if "_interval" in params else F.lit(interval)
-    facts = line_facts(source, kinds, lv, el, pattern, by=[*by, *params], copies_of=copies_of)
+    facts = line_facts(source, kinds, lv, el, pattern, by=[*by, *params], copies_of=copies_of, dedupe=dedupe)
     level_names = _as_names(F.col("_levels") if "_levels" in params else levels)
     error_name = _as_value(F.col("_error_level") if "_error_level" in params else error_level)
     hits = F.col("hits")

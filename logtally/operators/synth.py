@@ -26,6 +26,7 @@ DEFAULTS = {"min_len": 10, "len_span": 50, "frequency": 0.05, "max_count": 0, "p
 MIN_LEN_FLOOR = 10
 START = "2026-03-02 00:00:00"
 BLOCK = 100_000
+MAX_PARTITIONS = 20_000
 
 # A pattern the generator can draw from: alternatives of bracketed ranges under one repeat.
 GENERABLE = "^\\((\\[.-.\\])+(\\|(\\[.-.\\])+)*\\)\\{[0-9]+,[0-9]+\\}\\z"
@@ -167,11 +168,12 @@ def pattern_text(seed: Column, row_id: Column, alts: Column, rep_lo: Column, rep
     return F.array_join(F.transform(draws, group), "")
 
 
-def generate(valid: DataFrame, partitions: int = 64) -> DataFrame:
+def generate(valid: DataFrame, partitions: int | None = None) -> DataFrame:
     """Rows of every given setting: setting_id, id, ts, level, message, injected.
 
     ``valid`` has the columns of ``validate_settings`` for settings to generate (valid, with
-    a seed and a generable pattern).
+    a seed and a generable pattern). By default every block of ids gets its own partition,
+    up to MAX_PARTITIONS.
     """
     parts = _pattern_parts(F.col("pattern"))
     ordered = F.array_sort(F.col("ranges"), lambda a, b: F.when(a["lo"] < b["lo"], -1).when(a["lo"] > b["lo"], 1)
@@ -181,6 +183,9 @@ def generate(valid: DataFrame, partitions: int = 64) -> DataFrame:
         parts["alts"].alias("alts"), parts["rep_lo"].alias("rep_lo"), parts["rep_hi"].alias("rep_hi"))
     blocks = per_setting.select("*", F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / F.lit(BLOCK)).cast("bigint")))
                                 .alias("_block"))
+    if partitions is None:
+        n_blocks = blocks.count()
+        partitions = max(1, min(n_blocks, MAX_PARTITIONS))
     spread = blocks.repartition(partitions, "setting_id", "_block")
     ids = spread.select("*", F.explode(F.sequence(F.col("_block") * BLOCK,
                                                   F.least((F.col("_block") + 1) * BLOCK, F.col("n")) - 1)).alias("id"))

@@ -48,3 +48,17 @@ def test_saved_count_lines(spark):
     counts, rejected = read_bucket_counts(df)
     assert sorted((r.bucket, r.level, r.n) for r in counts.collect()) == [(5, "WARN", -2), (10901, "ERROR", 3), (10901, "ERROR", 3)]
     assert rejected.count() == 4
+
+
+def test_reports_over_the_clean_table_skip_copy_removal(spark, data_root):
+    from logtally.operators import ingest as I
+
+    folder = str(data_root / "odd")
+    lines = read_table(spark, folder, "log_lines")
+    accepted = I.accepted_files(read_table(spark, folder, "log_files"))
+    clean = I.clean_lines(lines, accepted)
+    raw = lines.join(accepted.select("source"), "source", "left_semi").select("source", "line_no", "line", "received_at")
+    kinds = {"bucket", "total", "last_token", "quarantine"}
+    fast = R.report_cells(clean, kinds, dedupe=False)
+    assert "SortAggregate" not in fast._jdf.queryExecution().executedPlan().toString()
+    assert rows_of_spark(fast) == rows_of_spark(R.report_cells(raw, kinds))
