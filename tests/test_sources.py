@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from conftest import rows_of_spark
 from logtally.operators import hits as H
+from logtally.operators import ingest as I
 from logtally.operators import reports as R
 from logtally.sources.counts import read_bucket_counts
 from logtally.sources.lines import delivered_lines, read_log_text
@@ -50,13 +51,12 @@ def test_saved_count_lines(spark):
     assert rejected.count() == 4
 
 
-def test_reports_over_the_clean_table_skip_copy_removal(spark, data_root):
-    from logtally.operators import ingest as I
-
+def test_reports_over_the_clean_table_skip_copy_removal(spark, data_root, tmp_path):
     folder = str(data_root / "odd")
     lines = read_table(spark, folder, "log_lines")
     accepted = I.accepted_files(read_table(spark, folder, "log_files"))
-    clean = I.clean_lines(lines, accepted)
+    I.write_line_table(I.clean_lines(lines, accepted), str(tmp_path / "clean"))
+    clean = spark.read.parquet(str(tmp_path / "clean"))
     raw = lines.join(accepted.select("source"), "source", "left_semi").select("source", "line_no", "line", "received_at")
     kinds = {"bucket", "total", "last_token", "quarantine"}
     fast = R.report_cells(clean, kinds, dedupe=False)
