@@ -108,3 +108,28 @@ def resume_reports_from_saved_counts(spark: SparkSession, tables_dir: str) -> Da
     ranked = ranked.checkpoint(eager=True)
     write_partitioned_reports(ranked.select("out_dir", "report", "position", line.alias("line")), f"{root}/reports")
     return ranked.select("run_id", "report", "position", "label", "level", "n")
+
+
+def report_run_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each requested run would do: valid or why not, and for valid runs the sources and
+    lines its glob selects, the level hits it counts and the lines it quarantines.
+
+    One pass over the lines for all runs, as in ``run_requested_reports``. Returns run_id,
+    valid, reason, n_sources, n_lines, n_hits, n_quarantined (counts 0 for rejected runs).
+    """
+    runs_table = read_table(spark, tables_dir, "report_runs")
+    checked = validate_requests(runs_table).select("run_id", "valid", "reason")
+    runs = effective_runs(runs_table)
+    lines = read_table(spark, tables_dir, "log_lines").select("source", "line_no", "line", "received_at")
+    selected = lines_of_runs(lines, runs, runs.count()).drop("input_glob")
+    cells = report_cells(selected, {"bucket", "quarantine"}, F.col("interval_s"), F.col("levels"), F.col("error_level"),
+                         by=["run_id"], copies_of=["run_id"])
+    counted = cells.groupBy("run_id").agg(
+        F.sum(F.when(F.col("kind") == "bucket", F.col("n"))).alias("n_hits"),
+        F.count(F.when(F.col("kind") == "quarantine", 1)).alias("n_quarantined"))
+    chosen = selected.select("run_id", "source", "line_no").distinct().groupBy("run_id").agg(
+        F.countDistinct("source").alias("n_sources"), F.count(F.lit(1)).alias("n_lines"))
+    out = checked.join(chosen, "run_id", "left").join(counted, "run_id", "left")
+    zero = F.lit(0).cast("bigint")
+    return out.select("run_id", "valid", "reason",
+                      *[F.coalesce(F.col(c).cast("bigint"), zero).alias(c) for c in ("n_sources", "n_lines", "n_hits", "n_quarantined")])

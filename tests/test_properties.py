@@ -256,3 +256,22 @@ def test_glob_key_join_equals_pattern_join(spark, small):
     by_key = rows_of_spark(lines_of_runs(lines, runs_df, len(globs)).select("run_id", "source", "line_no"))
     by_pattern = rows_of_spark(_lines_of_runs_by_pattern(lines, runs_df, len(globs)).select("run_id", "source", "line_no"))
     assert by_key == by_pattern and len({r[0] for r in by_key}) >= 3
+
+
+def test_run_outcomes_agree_with_the_reports(spark, small, tmp_path):
+    outcomes = {r.run_id: r for r in runs.report_run_outcomes(spark, small).collect()}
+    checked = {r.run_id: r for r in runs.validate_report_requests(spark, small).collect()}
+    assert set(outcomes) == set(checked)
+    report = runs.run_requested_reports(spark, small)
+    for run_id, r in outcomes.items():
+        assert r.valid == checked[run_id].valid
+        if not r.valid:
+            assert (r.n_sources, r.n_lines, r.n_hits) == (0, 0, 0)
+            continue
+        counts = report.where((F.col("run_id") == run_id) & (F.col("report") == "bucket_counts")).collect()
+        assert r.n_hits == sum(int(c.line.rsplit(",", 1)[1]) for c in counts)
+        table = read_table(spark, small, "report_runs").where(F.col("run_id") == run_id).collect()[0]
+        pattern = _glob_to_python(table.input_glob)
+        keys = {(x.source, x.line_no) for x in read_table(spark, small, "log_lines").select("source", "line_no").collect()
+                if pattern.match(x.source)}
+        assert r.n_lines == len(keys) and r.n_sources == len({k[0] for k in keys})
