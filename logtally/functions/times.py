@@ -14,7 +14,7 @@ STRICT_TIME = "^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9][.][0-9]{3}"
 
 # The timestamp pattern the simulator's settings ship with, faults included: its hour part
 # accepts only 00-03, 10-13 and 20-23, and its dot matches any character.
-SHIPPED_TIME = "^[0-2][0-3]:[0-5][0-9]:[0-5][0-9].[0-9][0-9][0-9]"
+SHIPPED_TIME = "(?s)^[0-2][0-3]:[0-5][0-9]:[0-5][0-9].[0-9][0-9][0-9]"
 
 
 def second_of_day(line: Column) -> Column:
