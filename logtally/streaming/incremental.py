@@ -2,7 +2,8 @@
 
 Layout under ``root`` (all Parquet, partitioned by ``batch``):
 
-- ``seen/``: the (source, line_no) keys each batch counted first;
+- ``seen/``: the (source, line_no) keys each batch counted first, also partitioned by the
+  date in the source path, so a batch reads back only the days its lines belong to;
 - ``deltas/``: each batch's contribution to the job's output;
 - ``batches/``: one row per finished batch.
 
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from logtally.functions.times import date_from_source
 from logtally.sources.lines import LINE_KEY, first_delivery
 
 
@@ -46,11 +48,22 @@ class LineLedger:
         return done is not None and done.where(F.col("batch") == batch_id).limit(1).count() > 0
 
     def new_lines(self, batch: DataFrame, batch_id: int, payload: Sequence[str]) -> DataFrame:
-        """The batch's lines not counted by another batch, earliest copy of each."""
+        """The batch's lines not counted by another batch, earliest copy of each.
+
+        Only the ``seen`` partitions of the dates present in the batch are read (a batch of
+        arrivals spans a few days, late lines included), so the cost follows the batch, not
+        the whole history.
+        """
         first = first_delivery(batch, payload)
         seen = self.table("seen")
         if seen is not None:
-            first = first.join(seen.where(F.col("batch") != batch_id).select(*LINE_KEY), list(LINE_KEY), "left_anti")
+            days = [r[0] for r in first.select(date_from_source(F.col("source")).alias("d")).distinct().collect()]
+            known = [d for d in days if d is not None]
+            in_days = F.col("log_date").isin(known) if known else F.lit(False)
+            if len(known) < len(days):
+                in_days = in_days | F.col("log_date").isNull()
+            previous = seen.where(in_days & (F.col("batch") != batch_id)).select(*LINE_KEY)
+            first = first.join(previous, list(LINE_KEY), "left_anti")
         return first
 
     def deltas(self) -> DataFrame | None:
@@ -74,7 +87,10 @@ class LineLedger:
 
     def record(self, new: DataFrame, batch_id: int) -> None:
         """Marks the batch's new lines as seen and the batch as finished."""
-        _write_batch(new.select(*LINE_KEY), f"{self.root}/seen", batch_id)
+        keys = new.select(*LINE_KEY, date_from_source(F.col("source")).alias("log_date"),
+                          F.lit(batch_id).cast("bigint").alias("batch"))
+        (keys.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("log_date", "batch").parquet(f"{self.root}/seen"))
         _write_batch(self.spark.range(1).select(F.current_timestamp().alias("finished_at")),
                      f"{self.root}/batches", batch_id)
 
