@@ -275,3 +275,26 @@ def test_run_outcomes_agree_with_the_reports(spark, small, tmp_path):
         keys = {(x.source, x.line_no) for x in read_table(spark, small, "log_lines").select("source", "line_no").collect()
                 if pattern.match(x.source)}
         assert r.n_lines == len(keys) and r.n_sources == len({k[0] for k in keys})
+
+
+def test_forecast_recovers_a_daily_pattern_on_a_held_out_day(spark):
+    from datetime import datetime, timedelta
+
+    from logtally.operators import forecast as FC
+
+    # Made-up records for the test: every day host "a" logs 6 errors at 03:xx and one INFO
+    # record at every other hour; the last day is held out and must be forecast.
+    rows, start = [], datetime(2026, 3, 1)
+    for day in range(7):
+        for hour in range(24):
+            ts = start + timedelta(days=day, hours=hour, minutes=5)
+            rows += [("a", ts, "ERROR")] * (6 if hour == 3 else 0) + [("a", ts, "INFO")]
+    records = spark.createDataFrame(rows, "host string, ts timestamp_ntz, level string")
+    train = records.where(F.col("ts") < datetime(2026, 3, 7))
+    forecast = {r.hour: r.forecast for r in FC.forecast_next_day(FC.fit_profile(FC.hourly_counts(train))).collect()}
+    actual = {r.hour: r.e for r in FC.hourly_counts(records).where(F.col("hour") >= datetime(2026, 3, 7)).collect()}
+    assert set(forecast) == set(actual)
+    mae = sum(abs(forecast[h] - actual[h]) for h in actual) / len(actual)
+    mean_rate = sum(actual.values()) / len(actual)
+    baseline = sum(abs(mean_rate - actual[h]) for h in actual) / len(actual)
+    assert mae < 1e-9 < baseline
