@@ -1,7 +1,7 @@
 """The log simulator's data rules as table operators.
 
 Settings are validated and given their defaults as column expressions; the generator then
-expands each valid setting into ``n`` rows without a driver loop: a small table of
+expands each valid setting into ``n`` rows without a loop on the Spark driver: a small table of
 (setting, block of 100,000 ids) rows is spread over the cluster and each block is expanded
 into its ids, so the work grows with ``n`` and runs in parallel.
 
@@ -95,7 +95,9 @@ def level_mix(valid: DataFrame) -> DataFrame:
     """
     ordered = F.array_sort(F.col("ranges"), lambda a, b: F.when(a["lo"] < b["lo"], -1).when(a["lo"] > b["lo"], 1)
                            .when(a["hi"] < b["hi"], -1).when(a["hi"] > b["hi"], 1).otherwise(0))
-    clip = lambda x: F.least(F.greatest(x, F.lit(0.0)), F.lit(1.0))
+    def clip(x: Column) -> Column:
+        return F.least(F.greatest(x, F.lit(0.0)), F.lit(1.0))
+
     ends = F.concat(F.array(F.lit(0.0), F.lit(1.0)), F.transform("ranges", lambda r: clip(r["lo"])),
                     F.transform("ranges", lambda r: clip(r["hi"])))
     points = F.array_sort(F.array_distinct(ends))

@@ -290,9 +290,10 @@ def test_forecast_recovers_a_daily_pattern_on_a_held_out_day(spark):
             ts = start + timedelta(days=day, hours=hour, minutes=5)
             rows += [("a", ts, "ERROR")] * (6 if hour == 3 else 0) + [("a", ts, "INFO")]
     records = spark.createDataFrame(rows, "host string, ts timestamp_ntz, level string")
-    train = records.where(F.col("ts") < datetime(2026, 3, 7))
+    cut = F.lit("2026-03-07 00:00:00").cast("timestamp_ntz")
+    train = records.where(F.col("ts") < cut)
     forecast = {r.hour: r.forecast for r in FC.forecast_next_day(FC.fit_profile(FC.hourly_counts(train))).collect()}
-    actual = {r.hour: r.e for r in FC.hourly_counts(records).where(F.col("hour") >= datetime(2026, 3, 7)).collect()}
+    actual = {r.hour: r.e for r in FC.hourly_counts(records).where(F.col("hour") >= cut).collect()}
     assert set(forecast) == set(actual)
     mae = sum(abs(forecast[h] - actual[h]) for h in actual) / len(actual)
     mean_rate = sum(actual.values()) / len(actual)
