@@ -158,14 +158,12 @@ def pattern_text(seed: Column, row_id: Column, alts: Column, rep_lo: Column, rep
 
     def group(v: Column) -> Column:
         alt = F.element_at(alts, (F.pmod(v, F.size(alts).cast("bigint")) + 1).cast("int"))
-        start = F.struct(F.floor(v / F.size(alts)).cast("bigint").alias("rest"), F.lit("").alias("text"))
-
-        def step(acc: Column, r: Column) -> Column:
-            width = (r["hi"] - r["lo"] + 1).cast("bigint")
-            return F.struct(F.floor(acc["rest"] / width).cast("bigint").alias("rest"),
-                            F.concat(acc["text"], F.chr(r["lo"] + F.pmod(acc["rest"], width))).alias("text"))
-
-        return F.aggregate(alt, start, step, lambda acc: acc["text"])
+        rest = F.floor(v / F.size(alts)).cast("bigint")
+        # Mixed-radix digits of the rest, one per range: digit j is (rest div w1...w(j-1)) mod wj.
+        return F.array_join(F.transform(alt, lambda r, j: F.chr(r["lo"] + F.pmod(
+            F.floor(rest / F.aggregate(F.slice(alt, 1, j), F.lit(1).cast("bigint"),
+                                       lambda acc, q: acc * (q["hi"] - q["lo"] + 1))).cast("bigint"),
+            (r["hi"] - r["lo"] + 1).cast("bigint")))), "")
 
     return F.array_join(F.transform(draws, group), "")
 
@@ -180,8 +178,13 @@ def generate(valid: DataFrame, partitions: int | None = None) -> DataFrame:
     parts = _pattern_parts(F.col("pattern"))
     ordered = F.array_sort(F.col("ranges"), lambda a, b: F.when(a["lo"] < b["lo"], -1).when(a["lo"] > b["lo"], 1)
                            .when(a["hi"] < b["hi"], -1).when(a["hi"] > b["hi"], 1).otherwise(0))
+    # The four sorted ranges become plain columns, so each generated row carries scalars.
+    bounds = []
+    for k in range(1, len(RANGE_NAMES) + 1):
+        r = F.try_element_at(ordered, F.lit(k))
+        bounds += [r["lo"].alias(f"_lo{k}"), r["hi"].alias(f"_hi{k}"), r["name"].alias(f"_name{k}")]
     per_setting = valid.where(F.col("n") > 0).select(
-        "setting_id", "seed", "n", "min_len", "len_span", "frequency", "period_ms", ordered.alias("ordered"),
+        "setting_id", "seed", "n", "min_len", "len_span", "frequency", "period_ms", *bounds,
         parts["alts"].alias("alts"), parts["rep_lo"].alias("rep_lo"), parts["rep_hi"].alias("rep_hi"))
     blocks = per_setting.select("*", F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / F.lit(BLOCK)).cast("bigint")))
                                 .alias("_block"))
@@ -193,7 +196,11 @@ def generate(valid: DataFrame, partitions: int | None = None) -> DataFrame:
                                                   F.least((F.col("_block") + 1) * BLOCK, F.col("n")) - 1)).alias("id"))
     seed, rid = F.col("seed"), F.col("id")
     u = draw_unit(seed, rid, "level")
-    chosen = F.try_element_at(F.filter("ordered", lambda r: (r["lo"] <= u) & (u <= r["hi"])), F.lit(1))["name"]
+    # A valid setting has exactly one range per level name, so the first containing range is
+    # found with a plain CASE over the four sorted ranges.
+    chosen = F.lit(None).cast("string")
+    for k in range(len(RANGE_NAMES), 0, -1):
+        chosen = F.when((F.col(f"_lo{k}") <= u) & (u <= F.col(f"_hi{k}")), F.col(f"_name{k}")).otherwise(chosen)
     length = F.col("min_len") + draw_below(seed, rid, "length", F.col("len_span"))
     half = F.floor(length / 2).cast("int") + 1
     injected = (F.col("frequency") > 1) | (draw_unit(seed, rid, "inject") < F.col("frequency"))
