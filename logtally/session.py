@@ -35,9 +35,16 @@ def work_root(spark: SparkSession) -> str:
 
     If the session has none and runs in local mode, a fresh temporary folder is made and set
     as the checkpoint folder. A cluster session without one is an error, because a folder on
-    one machine's disk is not visible to the executors of another.
+    one machine's disk is not visible to the executors of another. Sessions without a
+    SparkContext handle (Spark Connect) must name ``spark.checkpoint.dir``.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running logtally jobs")
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
