@@ -62,3 +62,24 @@ def test_reports_over_the_clean_table_skip_copy_removal(spark, data_root, tmp_pa
     fast = R.report_cells(clean, kinds, dedupe=False)
     assert "SortAggregate" not in fast._jdf.queryExecution().executedPlan().toString()
     assert rows_of_spark(fast) == rows_of_spark(R.report_cells(raw, kinds))
+
+
+def test_daily_log_files_read_back_as_their_lines(spark, data_root, tmp_path):
+    import re
+
+    from logtally.operators.records import render_line
+    from logtally.plans.record_jobs import write_daily_logs
+
+    records = read_table(spark, str(data_root / "odd"), "log_records")
+    daily = records.select("record_id", F.to_date("ts").alias("log_date"), render_line(
+        F.col("ts"), F.col("thread"), F.col("level"), F.col("logger"), F.col("message"), "A").alias("text"))
+    path = str(tmp_path / "daily")
+    write_daily_logs(daily, path)
+    back = spark.read.text(path).groupBy("log_date", "value").count()
+    got = sorted((str(r.log_date), r.value, r["count"]) for r in back.collect())
+    want = {}
+    for r in daily.collect():
+        for piece in re.split(r"\r\n|\r|\n", r.text):
+            key = (str(r.log_date), piece)
+            want[key] = want.get(key, 0) + 1
+    assert got == sorted((d, v, n) for (d, v), n in want.items())
