@@ -193,9 +193,16 @@ def report_cells(
         parts.append(F.filter(made, lambda c: c["line"].isNotNull()))
     keys = [*by, *params]
     cells = facts.select(*keys, F.explode(F.concat(*parts)).alias("c")).select(*keys, "c.*")
-    return cells.groupBy(*keys, "kind", "bucket", "level", "source", "line_no", "line").agg(
-        F.sum("n").alias("n"), F.max("len").alias("len")
-    )
+    if "quarantine" in kinds:
+        grouped = cells.groupBy(*keys, "kind", "bucket", "level", "source", "line_no", "line")
+    else:
+        # Without quarantined lines the line fields are always null: keep them out of the key.
+        grouped = cells.groupBy(*keys, "kind", "bucket", "level")
+    out = grouped.agg(F.sum("n").alias("n"), F.max("len").alias("len"))
+    if "quarantine" not in kinds:
+        out = out.select(*keys, "kind", "bucket", "level", F.lit(None).cast("string").alias("source"),
+                         F.lit(None).cast("bigint").alias("line_no"), F.lit(None).cast("string").alias("line"), "n", "len")
+    return out
 
 
 # -- reading reports out of the cells -------------------------------------------------------
