@@ -7,6 +7,10 @@ Layout under ``root`` (all Parquet, partitioned by ``batch``):
 - ``deltas/``: each batch's contribution to the job's output;
 - ``batches/``: one row per finished batch.
 
+Jobs with a summed output keep ``table/`` as well: the whole output after each batch, made
+from the previous batch's snapshot plus this batch's delta, so a batch costs the size of the
+output and of its own lines, not of the history.
+
 A batch counts a line when the line is new: not in ``seen`` from another batch. Within the
 batch the earliest received copy wins. All writes replace the batch's own partition, so a
 batch that is processed again, or replayed after a crash, changes nothing.
@@ -70,21 +74,41 @@ class LineLedger:
         return self.table("deltas")
 
     def process(self, batch: DataFrame, batch_id: int, payload: Sequence[str],
-                delta_of: Callable[[DataFrame], DataFrame]) -> bool:
+                delta_of: Callable[[DataFrame], DataFrame],
+                publish: Callable[[int], None] | None = None) -> bool:
         """Runs one batch: counts its new lines with ``delta_of`` and records them.
 
-        Returns False when the batch was already processed (nothing is done then).
+        ``publish(batch_id)`` runs after the delta is written and before the batch is marked
+        finished, so a crash in between replays it. Returns False when the batch was already
+        processed (nothing is done then).
         """
         if self.is_done(batch_id):
             return False
         new = self.new_lines(batch, batch_id, payload).persist()
         try:
             _write_batch(delta_of(new), f"{self.root}/deltas", batch_id)
+            if publish is not None:
+                publish(batch_id)
             self.record(new, batch_id)
         finally:
             new.unpersist()
         return True
 
+    def previous_batch(self, batch_id: int) -> int | None:
+        """The latest finished batch before ``batch_id``."""
+        done = self.table("batches")
+        if done is None:
+            return None
+        row = done.where(F.col("batch") < batch_id).agg(F.max("batch").alias("b")).first()
+        return None if row is None or row["b"] is None else int(row["b"])
+
+    def latest_batch(self) -> int | None:
+        done = self.table("batches")
+        if done is None:
+            return None
+        row = done.agg(F.max("batch").alias("b")).first()
+        return None if row is None or row["b"] is None else int(row["b"])
+
     def record(self, new: DataFrame, batch_id: int) -> None:
         """Marks the batch's new lines as seen and the batch as finished."""
         keys = new.select(*LINE_KEY, date_from_source(F.col("source")).alias("log_date"),
@@ -96,7 +120,7 @@ class LineLedger:
 
 
 def summed(deltas: DataFrame | None, keys: Sequence[str], empty: DataFrame) -> DataFrame:
-    """The output table: deltas summed over batches (``empty`` before the first batch)."""
+    """Rows summed by key (``empty`` when there is nothing yet)."""
     if deltas is None:
         return empty
     return deltas.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("n"))

@@ -36,18 +36,31 @@ class _LineJob:
         raise NotImplementedError
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.ledger.process(batch, batch_id, self.payload, self.delta):
-            self.publish(batch_id)
+        self.ledger.process(batch, batch_id, self.payload, self.delta, self.publish)
+
+    def snapshot(self, batch_id: int | None) -> DataFrame:
+        """The summed output after ``batch_id`` (empty before the first batch)."""
+        if batch_id is None:
+            return self.empty()
+        try:
+            table = self.spark.read.parquet(f"{self.root}/table")
+        except AnalysisException:
+            return self.empty()
+        return table.where(F.col("batch") == batch_id).select(*self.keys, "n")
 
     def publish(self, batch_id: int) -> None:
-        """Rewrites the output table from all deltas (it is small: one row per key)."""
-        self.result().write.mode("overwrite").parquet(f"{self.root}/table")
+        """Writes the output after this batch: the previous snapshot plus this batch's delta."""
+        previous = self.snapshot(self.ledger.previous_batch(batch_id))
+        delta = self.ledger.deltas().where(F.col("batch") == batch_id).select(*self.keys, "n")
+        current = summed(previous.unionByName(delta), self.keys, self.empty())
+        (current.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{self.root}/table"))
 
     def empty(self) -> DataFrame:
         raise NotImplementedError
 
     def totals(self) -> DataFrame:
-        return summed(self.ledger.deltas(), self.keys, self.empty())
+        return self.snapshot(self.ledger.latest_batch())
 
     def result(self) -> DataFrame:
         return self.totals()
@@ -112,14 +125,15 @@ class ErrorAlerts(_LineJob):
         return self.spark.createDataFrame([], "host string, log_date date, bucket bigint, n bigint")
 
     def publish(self, batch_id: int) -> None:
-        deltas = self.ledger.deltas()
-        before = summed(deltas.where(F.col("batch") < batch_id), self.keys, self.empty())
-        after = summed(deltas.where(F.col("batch") <= batch_id), self.keys, self.empty())
-        crossed = (after.join(before.withColumnRenamed("n", "n_before"), list(self.keys), "left")
+        """Writes the snapshot, then the alerts of the keys this batch took over the threshold."""
+        before = self.snapshot(self.ledger.previous_batch(batch_id)).withColumnRenamed("n", "n_before")
+        super().publish(batch_id)
+        after = self.snapshot(batch_id)
+        touched = self.ledger.deltas().where(F.col("batch") == batch_id).select(*self.keys)
+        crossed = (after.join(touched, list(self.keys), "left_semi").join(before, list(self.keys), "left")
                    .where((F.col("n") >= self.threshold) & (F.coalesce("n_before", F.lit(0)) < self.threshold)))
         (crossed.select(*self.keys, "n", F.lit(batch_id).cast("bigint").alias("batch")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{self.root}/alerts"))
-        super().publish(batch_id)
 
     def result(self) -> DataFrame:
         t = self.totals().where(F.col("n") >= self.threshold)
