@@ -117,10 +117,20 @@ def level_mix(valid: DataFrame) -> DataFrame:
 def _pattern_parts(pattern: Column) -> dict[str, Column]:
     body = F.regexp_extract(pattern, "^\\((.*)\\)\\{", 1)
     alts = F.split(body, "\\|")
+    ranges = F.transform(alts, lambda a: F.transform(F.regexp_extract_all(a, F.lit("\\[(.-.)\\]"), 1),
+                                                      lambda r: F.struct(F.ascii(F.substring(r, 1, 1)).alias("lo"),
+                                                                         F.ascii(F.substring(r, 3, 1)).alias("hi"))))
+
+    def with_divisors(alt: Column) -> Column:
+        # Character j of a group is digit j of the group's draw in the mixed radix of the range
+        # widths: (draw div product of earlier widths) mod width.
+        return F.transform(alt, lambda r, j: F.struct(
+            r["lo"].alias("lo"), (r["hi"] - r["lo"] + 1).cast("bigint").alias("width"),
+            F.aggregate(F.slice(alt, 1, j), F.lit(1).cast("bigint"),
+                        lambda acc, q: acc * (q["hi"] - q["lo"] + 1)).alias("div")))
+
     return {
-        "alts": F.transform(alts, lambda a: F.transform(F.regexp_extract_all(a, F.lit("\\[(.-.)\\]"), 1),
-                                                         lambda r: F.struct(F.ascii(F.substring(r, 1, 1)).alias("lo"),
-                                                                            F.ascii(F.substring(r, 3, 1)).alias("hi")))),
+        "alts": F.transform(ranges, with_divisors),
         "rep_lo": F.regexp_extract(pattern, "\\{([0-9]+),([0-9]+)\\}\\z", 1).cast("int"),
         "rep_hi": F.regexp_extract(pattern, "\\{([0-9]+),([0-9]+)\\}\\z", 2).cast("int"),
     }
@@ -152,18 +162,18 @@ def random_text(seed: Column, row_id: Column, purpose: str, length: Column) -> C
 
 def pattern_text(seed: Column, row_id: Column, alts: Column, rep_lo: Column, rep_hi: Column) -> Column:
     """One pattern instance: a uniform repeat count, then per group a uniform alternative and
-    uniform characters from its ranges, all from one hash per group (mixed-radix digits)."""
+    uniform characters from its ranges, all from one hash per group (mixed-radix digits).
+
+    ``alts`` holds, per alternative, its ranges as (lo, width, div) structs (see
+    ``_pattern_parts``)."""
     reps = rep_lo + draw_below(seed, row_id, "repeats", rep_hi - rep_lo + 1)
     draws = F.transform(F.sequence(F.lit(1), reps), lambda g: draw_bits(seed, row_id, "group", g))
 
     def group(v: Column) -> Column:
         alt = F.element_at(alts, (F.pmod(v, F.size(alts).cast("bigint")) + 1).cast("int"))
         rest = F.floor(v / F.size(alts)).cast("bigint")
-        # Mixed-radix digits of the rest, one per range: digit j is (rest div w1...w(j-1)) mod wj.
-        return F.array_join(F.transform(alt, lambda r, j: F.chr(r["lo"] + F.pmod(
-            F.floor(rest / F.aggregate(F.slice(alt, 1, j), F.lit(1).cast("bigint"),
-                                       lambda acc, q: acc * (q["hi"] - q["lo"] + 1))).cast("bigint"),
-            (r["hi"] - r["lo"] + 1).cast("bigint")))), "")
+        return F.array_join(F.transform(alt, lambda r: F.chr(
+            r["lo"] + F.pmod(F.floor(rest / r["div"]).cast("bigint"), r["width"]))), "")
 
     return F.array_join(F.transform(draws, group), "")
 
@@ -182,7 +192,7 @@ def generate(valid: DataFrame, partitions: int | None = None) -> DataFrame:
     bounds = []
     for k in range(1, len(RANGE_NAMES) + 1):
         r = F.try_element_at(ordered, F.lit(k))
-        bounds += [r["lo"].alias(f"_lo{k}"), r["hi"].alias(f"_hi{k}"), r["name"].alias(f"_name{k}")]
+        bounds += [r["lo"].alias(f"_lo{k}"), r["hi"].alias(f"_hi{k}"), F.upper(r["name"]).alias(f"_name{k}")]
     per_setting = valid.where(F.col("n") > 0).select(
         "setting_id", "seed", "n", "min_len", "len_span", "frequency", "period_ms", *bounds,
         parts["alts"].alias("alts"), parts["rep_lo"].alias("rep_lo"), parts["rep_hi"].alias("rep_hi"))
@@ -207,7 +217,7 @@ def generate(valid: DataFrame, partitions: int | None = None) -> DataFrame:
     left, right = random_text(seed, rid, "left", half), random_text(seed, rid, "right", half)
     middle = F.when(injected, pattern_text(seed, rid, F.col("alts"), F.col("rep_lo"), F.col("rep_hi"))).otherwise(F.lit(""))
     ts = plus_micros(F.lit(START).cast("timestamp_ntz"), rid * F.col("period_ms") * 1000)
-    return ids.select("setting_id", "id", ts.alias("ts"), F.upper(F.coalesce(chosen, F.lit("info"))).alias("level"),
+    return ids.select("setting_id", "id", ts.alias("ts"), F.coalesce(chosen, F.lit("INFO")).alias("level"),
                       F.concat(left, middle, right).alias("message"), injected.alias("injected"))
 
 
