@@ -1,6 +1,6 @@
 """The four interval and level reports over log lines.
 
-Counting rules (they follow the original MapReduce jobs, not a parsed log level):
+Counting rules (they count tokens, not a parsed log level):
 
 - A hit is a token byte-equal to a level name. Tasks 1, 2 and 4 split at single spaces;
   Task 3 splits at runs of space, tab, LF, CR and form feed. Every equal token counts, so a
@@ -282,13 +282,13 @@ def level_totals(lines: DataFrame, levels: Sequence[str] = DEFAULT_LEVELS) -> Da
 
 
 def max_last_token_length(lines: DataFrame, levels: Sequence[str] = DEFAULT_LEVELS) -> DataFrame:
-    """Task 4 as the original job computes it: longest last token (UTF-16 units) per level."""
+    """Task 4, last-token form: longest last space token (UTF-16 units) per level."""
     return max_len_of(report_cells(lines, {"last_token"}, levels=levels))
 
 
 def max_pattern_length(lines: DataFrame, levels: Sequence[str] = DEFAULT_LEVELS,
                        pattern: str = PATTERN) -> DataFrame:
-    """Task 4 as documented: longest pattern instance per level; levels without one are absent."""
+    """Task 4, pattern form: longest pattern instance per level; levels without one are absent."""
     return max_len_of(report_cells(lines, {"pattern"}, levels=levels, pattern=pattern), "pattern")
 
 
