@@ -83,3 +83,15 @@ def test_daily_log_files_read_back_as_their_lines(spark, data_root, tmp_path):
             key = (str(r.log_date), piece)
             want[key] = want.get(key, 0) + 1
     assert got == sorted((d, v, n) for (d, v), n in want.items())
+
+
+def test_command_line_reports_over_text_files(spark, tmp_path):
+    from logtally.__main__ import main
+
+    # Made-up log lines for the test.
+    logs = tmp_path / "logs"
+    logs.mkdir()
+    (logs / "app.log").write_text("09:05:03.000 [main] ERROR - a\n09:05:04.000 [main] INFO  - b ERROR\n")
+    main(["reports", "--input", str(logs), "--out", str(tmp_path / "out"), "--interval", "3"])
+    part = next(p for p in (tmp_path / "out" / "level_distribution").iterdir() if p.name.startswith("part-"))
+    assert part.read_text() == "9:5:3  ERROR,2\n9:5:3  INFO,1\n"
