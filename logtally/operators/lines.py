@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally import DEFAULT_LEVELS
@@ -39,18 +39,21 @@ CONTINUATION = "^(\\t|Caused by: )"
 TABBED = "^[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}\\t"
 
 
+def shape_of(record: Column, line: Column) -> Column:
+    """The first of SHAPES that fits a line, given its parsed record (null when none)."""
+    return (F.when(line.isNull(), "null")
+            .when(record.isNotNull() & record["logger"].isNotNull(), "record_b")
+            .when(record.isNotNull(), "record_a")
+            .when(line.rlike(CONTINUATION), "continuation")
+            .when(line.rlike("^ *\\z"), "blank")
+            .when(line.rlike(TABBED), "tabbed")
+            .otherwise("other"))
+
+
 def with_line_shape(lines: DataFrame) -> DataFrame:
     """Adds ``shape``: the first of SHAPES that fits the line."""
     line = F.col("line")
-    rec = parse_record_line(line, date_from_source(F.col("source")))
-    shape = (F.when(line.isNull(), "null")
-             .when(rec.isNotNull() & rec["logger"].isNotNull(), "record_b")
-             .when(rec.isNotNull(), "record_a")
-             .when(line.rlike(CONTINUATION), "continuation")
-             .when(line.rlike("^ *\\z"), "blank")
-             .when(line.rlike(TABBED), "tabbed")
-             .otherwise("other"))
-    return lines.withColumn("shape", shape)
+    return lines.withColumn("shape", shape_of(parse_record_line(line, date_from_source(F.col("source"))), line))
 
 
 def line_shape_profile(lines: DataFrame) -> DataFrame:
@@ -81,16 +84,22 @@ def top_tokens(lines: DataFrame, k: int = 1000) -> DataFrame:
     return top.select(F.row_number().over(order).cast("bigint").alias("rank"), "token", "n")
 
 
+def mention_counts(message: Column, levels: Sequence[str] = DEFAULT_LEVELS) -> Column:
+    """Array of (mentioned, k): each level name among a message's space tokens and its count."""
+    names = list(dict.fromkeys(levels))
+    hits = F.filter(space_tokens(message), lambda t: t.isin(names))
+    return F.transform(F.array_distinct(hits), lambda m: F.struct(
+        m.alias("mentioned"), F.size(F.filter(hits, lambda t: t == m)).alias("k")))
+
+
 def level_mentions(records: DataFrame, levels: Sequence[str] = DEFAULT_LEVELS) -> DataFrame:
     """level, mentioned, n, n_records: level names appearing as space tokens in messages.
 
     Each record contributes one row per distinct mentioned name with its token count, so no
-    shuffle is needed before the final grouped count.
+    shuffle is needed before the final grouped count. ``records`` has either ``message`` or
+    a precomputed ``mentions`` column (see ``mention_counts``).
     """
-    names = list(dict.fromkeys(levels))
-    hits = F.filter(space_tokens(F.col("message")), lambda t: t.isin(names))
-    per_name = F.transform(F.array_distinct(hits), lambda m: F.struct(
-        m.alias("mentioned"), F.size(F.filter(hits, lambda t: t == m)).alias("k")))
-    rows = records.select("level", F.explode(per_name).alias("m")).select("level", "m.mentioned", "m.k")
+    counts = F.col("mentions") if "mentions" in records.columns else mention_counts(F.col("message"), levels)
+    rows = records.select("level", F.explode(counts).alias("m")).select("level", "m.mentioned", "m.k")
     return rows.groupBy("level", "mentioned").agg(
         F.sum("k").cast("bigint").alias("n"), F.count(F.lit(1)).alias("n_records"))

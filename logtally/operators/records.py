@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logtally.functions.text import strip_one_cr
 from logtally.functions.times import date_from_source, time_of_day_ms
+from logtally.sources.lines import first_delivery
 
 # Time, thread and level of a record line; group 5 is the rest after the level's spaces.
 RECORD_HEAD = "(?s)^(([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9][.][0-9]{3}) \\[([^\\]]*)\\] ([^ ]*) +(.*)\\z"
@@ -80,3 +82,23 @@ def render_log_lines(records: DataFrame, layout: str = "B") -> DataFrame:
     """record_id and the rendered line of every record."""
     line = render_line(F.col("ts"), F.col("thread"), F.col("level"), F.col("logger"), F.col("message"), layout)
     return records.select("record_id", line.alias("line"))
+
+
+def record_values(log_lines: DataFrame, values, records_only: bool = True) -> DataFrame:
+    """Small per-line values of a collected table, one row per line (earliest copy).
+
+    ``values(record, line)`` maps the parsed record struct (null for lines that are not
+    records) and the line (one trailing CR removed) to a dict of named columns. They are
+    computed on every delivered copy before copies are removed, so the copy-removal shuffle
+    carries these values instead of the text. With ``records_only`` the result keeps record
+    lines only. Columns: source, line_no, received_at, host and the named values.
+    """
+    line = strip_one_cr(F.col("line"))
+    rec = F.when(line.isNotNull(), parse_record_line(line, date_from_source(F.col("source"))))
+    named = values(rec, line)
+    df = log_lines.select("source", "line_no", "received_at", "host", rec.isNotNull().alias("_is_record"),
+                          *[c.alias(k) for k, c in named.items()])
+    first = first_delivery(df, ["host", "_is_record", *named])
+    if records_only:
+        first = first.where(F.col("_is_record"))
+    return first.drop("_is_record")

@@ -12,7 +12,8 @@ from logtally.operators import lines as L
 from logtally.operators import record_stats as S
 from logtally.operators import reports as R
 from logtally.operators import sequences as Q
-from logtally.operators.records import parse_record_line, parse_records
+from logtally.functions.patterns import PATTERN, longest_instance
+from logtally.operators.records import parse_record_line, parse_records, record_values
 from logtally.operators.templates import mine_templates
 from logtally.sources.lines import delivered_lines, first_delivery
 from logtally.sources.tables import read_table
@@ -64,8 +65,13 @@ def parse_log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def line_shape_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many lines of each host are records of each layout, continuations, blanks, ..."""
-    return L.line_shape_profile(_delivered(spark, tables_dir))
+    """How many lines of each host are records of each layout, continuations, blanks, ...
+
+    The shape is found on every copy before copies are removed, so only it is shuffled.
+    """
+    shapes = record_values(_log_lines(spark, tables_dir), lambda rec, line: {"shape": L.shape_of(rec, line)},
+                           records_only=False)
+    return shapes.groupBy("host", "shape").agg(F.count(F.lit(1)).alias("n"))
 
 
 def stack_trace_grouping(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,7 +90,13 @@ def pattern_instances(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pattern_share_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per parsed record level: records, records with a pattern instance, share, longest."""
-    return S.pattern_share(_records(spark, tables_dir), keys=("level",), with_max=True)
+    facts = record_values(_log_lines(spark, tables_dir), lambda rec, line: {
+        "level": rec["level"], "has": rec["message"].rlike(PATTERN), "max_len": longest_instance(rec["message"])})
+    out = facts.groupBy("level").agg(F.count(F.lit(1)).alias("n_records"),
+                                     F.sum(F.col("has").cast("bigint")).alias("n_with_pattern"),
+                                     F.max("max_len").alias("max_len"))
+    return out.select("level", "n_records", "n_with_pattern",
+                      (F.col("n_with_pattern") / F.col("n_records")).alias("share"), "max_len")
 
 
 def token_frequency_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,7 +106,9 @@ def token_frequency_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def level_mentions_in_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often level names appear as tokens inside messages, per record level."""
-    return L.level_mentions(_records(spark, tables_dir))
+    facts = record_values(_log_lines(spark, tables_dir), lambda rec, line: {
+        "level": rec["level"], "mentions": L.mention_counts(rec["message"])})
+    return L.level_mentions(facts)
 
 
 def level_distribution_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,20 +148,25 @@ def multi_interval_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).agg(F.sum("n").cast("bigint").alias("n"))
 
 
+def _record_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """source, line_no, host, ts, level of every record line, copies removed on those values."""
+    return record_values(_log_lines(spark, tables_dir), lambda rec, line: {"ts": rec["ts"], "level": rec["level"]})
+
+
 def host_day_level_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed-record counts by host, day and level with every subtotal and the total."""
-    return S.host_day_level_cube(_records(spark, tables_dir))
+    return S.host_day_level_cube(_record_times(spark, tables_dir))
 
 
 def error_burst_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each host's ERROR records grouped into bursts separated by more than a minute."""
-    errors = _records(spark, tables_dir).where(F.col("level") == "ERROR")
+    errors = _record_times(spark, tables_dir).where(F.col("level") == "ERROR")
     return Q.bursts(errors, 60).withColumnRenamed("n_events", "n_errors")
 
 
 def hourly_error_share_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per host and hour, the share of ERROR records and its trailing 24-hour share."""
-    return Q.hourly_share(_records(spark, tables_dir), "ERROR", 24)
+    return Q.hourly_share(_record_times(spark, tables_dir), "ERROR", 24)
 
 
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
