@@ -15,16 +15,22 @@ from logtally.operators.records import parse_record_line
 from logtally.functions.times import date_from_source
 
 
+def level_hit_array(line: Column, levels: Sequence[str] = DEFAULT_LEVELS) -> Column:
+    """Array of (token_index, level) for the space tokens of a line equal to a level name."""
+    names = list(dict.fromkeys(levels))
+    indexed = F.transform(space_tokens(line), lambda t, i: F.struct(i.cast("bigint").alias("token_index"), t.alias("level")))
+    return F.filter(indexed, lambda x: x["level"].isin(names))
+
+
 def level_hit_rows(lines: DataFrame, levels: Sequence[str] = DEFAULT_LEVELS) -> DataFrame:
     """One row per space token equal to a level name: source, line_no, token_index, level.
 
-    ``token_index`` is the 0-based position in the split at single spaces.
+    ``token_index`` is the 0-based position in the split at single spaces. ``lines`` has
+    either ``line`` (one row per line) or a precomputed ``hits`` column (see
+    ``level_hit_array``).
     """
-    names = list(dict.fromkeys(levels))
-    indexed = F.transform(space_tokens(F.col("line")), lambda t, i: F.struct(i.cast("bigint").alias("token_index"), t.alias("level")))
-    hits = F.filter(indexed, lambda x: x["level"].isin(names))
-    return (lines.where(F.col("line").isNotNull())
-            .select("source", "line_no", F.explode(hits).alias("h"))
+    hits = F.col("hits") if "hits" in lines.columns else level_hit_array(F.col("line"), levels)
+    return (lines.select("source", "line_no", F.explode(hits).alias("h"))
             .select("source", "line_no", "h.token_index", "h.level"))
 
 
@@ -61,10 +67,20 @@ def line_shape_profile(lines: DataFrame) -> DataFrame:
     return with_line_shape(lines).groupBy("host", "shape").agg(F.count(F.lit(1)).alias("n"))
 
 
+def pattern_instance_array(line: Column, pattern: str = PATTERN) -> Column:
+    """Array of (start, instance) of a line's pattern matches; empty when there is none."""
+    return F.when(line.rlike(pattern), instance_starts(line, pattern)).otherwise(
+        F.array().cast("array<struct<start:bigint,instance:string>>"))
+
+
 def pattern_instance_rows(lines: DataFrame, pattern: str = PATTERN) -> DataFrame:
-    """One row per pattern match: source, line_no, start (1-based, code points), instance."""
-    found = lines.where(F.col("line").isNotNull() & F.col("line").rlike(pattern))
-    return (found.select("source", "line_no", F.explode(instance_starts(F.col("line"), pattern)).alias("m"))
+    """One row per pattern match: source, line_no, start (1-based, code points), instance.
+
+    ``lines`` has either ``line`` or a precomputed ``found`` column (see
+    ``pattern_instance_array``).
+    """
+    found = F.col("found") if "found" in lines.columns else pattern_instance_array(F.col("line"), pattern)
+    return (lines.select("source", "line_no", F.explode(found).alias("m"))
             .select("source", "line_no", "m.start", "m.instance"))
 
 

@@ -37,8 +37,13 @@ def _dated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def level_hit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per space token equal to a level name, with its 0-based position."""
-    return L.level_hit_rows(_delivered(spark, tables_dir))
+    """One row per space token equal to a level name, with its 0-based position.
+
+    The hits are found on every copy, so copy removal carries them instead of the text.
+    """
+    hits = record_values(_log_lines(spark, tables_dir), lambda rec, line: {"hits": L.level_hit_array(line)},
+                         records_only=False)
+    return L.level_hit_rows(hits)
 
 
 def filter_timestamped_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,8 +89,13 @@ def stack_trace_grouping(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pattern_instances(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every injected pattern instance with its 1-based start in code points."""
-    return L.pattern_instance_rows(_delivered(spark, tables_dir))
+    """Every injected pattern instance with its 1-based start in code points.
+
+    Instances are found on every copy, so copy removal carries them instead of the text.
+    """
+    found = record_values(_log_lines(spark, tables_dir), lambda rec, line: {"found": L.pattern_instance_array(line)},
+                          records_only=False)
+    return L.pattern_instance_rows(found)
 
 
 def pattern_share_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
