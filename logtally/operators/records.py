@@ -94,10 +94,12 @@ def record_values(log_lines: DataFrame, values, records_only: bool = True) -> Da
     lines only. Columns: source, line_no, received_at, host and the named values.
     """
     line = strip_one_cr(F.col("line"))
-    rec = F.when(line.isNotNull(), parse_record_line(line, date_from_source(F.col("source"))))
-    named = values(rec, line)
-    df = log_lines.select("source", "line_no", "received_at", "host", rec.isNotNull().alias("_is_record"),
-                          *[c.alias(k) for k, c in named.items()])
+    parsed = log_lines.select("source", "line_no", "received_at", "host", line.alias("_line"),
+                              parse_record_line(line, date_from_source(F.col("source"))).alias("_rec"))
+    # The record is parsed once into its own column; the values below only read its fields.
+    named = values(F.col("_rec"), F.col("_line"))
+    df = parsed.select("source", "line_no", "received_at", "host", F.col("_rec").isNotNull().alias("_is_record"),
+                       *[c.alias(k) for k, c in named.items()])
     first = first_delivery(df, ["host", "_is_record", *named])
     if records_only:
         first = first.where(F.col("_is_record"))

@@ -16,6 +16,7 @@ from logtally.functions.patterns import PATTERN, longest_instance
 from logtally.operators.records import parse_record_line, parse_records, record_values
 from logtally.operators.templates import mine_templates
 from logtally.sources.lines import delivered_lines, first_delivery
+from logtally.session import work_root
 from logtally.sources.tables import read_table
 
 
@@ -80,12 +81,20 @@ def line_shape_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stack_trace_grouping(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per record line followed by continuation lines, with the joined trace."""
-    lines = _delivered(spark, tables_dir).where(F.col("line").isNotNull())
-    shaped = L.with_line_shape(lines)
-    rec = F.col("shape").isin("record_a", "record_b")
-    level = F.when(rec, parse_record_line(F.col("line"), date_from_source(F.col("source")))["level"])
-    return Q.attach_continuations(shaped, rec, F.col("line").rlike(L.CONTINUATION), level)
+    """One row per record line followed by continuation lines, with the joined trace.
+
+    Copy removal carries flags, the record's level and the text of continuation lines only.
+    """
+    def values(rec, line):
+        cont = F.coalesce(line.rlike(L.CONTINUATION), F.lit(False))
+        return {"present": line.isNotNull(), "is_record": rec.isNotNull(), "is_cont": cont,
+                "level": rec["level"], "line": F.when(cont, line)}
+
+    facts = record_values(_log_lines(spark, tables_dir), values, records_only=False).where(F.col("present"))
+    # The block scan and its per-block carry both read the facts: compute them once.
+    work_root(spark)
+    facts = facts.checkpoint(eager=True)
+    return Q.attach_continuations(facts, F.col("is_record"), F.col("is_cont"), F.col("level"))
 
 
 def pattern_instances(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,6 +180,9 @@ def host_day_level_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
 def error_burst_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each host's ERROR records grouped into bursts separated by more than a minute."""
     errors = _record_times(spark, tables_dir).where(F.col("level") == "ERROR")
+    # Bursts read the error records twice (minute table and sources): compute them once.
+    work_root(spark)
+    errors = errors.checkpoint(eager=True)
     return Q.bursts(errors, 60).withColumnRenamed("n_events", "n_errors")
 
 
