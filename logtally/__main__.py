@@ -20,6 +20,7 @@ JOB_MODULES = ("line_reports", "line_jobs", "record_jobs", "runs", "synth_jobs",
 
 
 def find_job(name: str):
+    """The job function of that name in ``logtally.plans``."""
     for module in JOB_MODULES:
         mod = importlib.import_module(f"logtally.plans.{module}")
         fn = getattr(mod, name, None)
@@ -29,6 +30,7 @@ def find_job(name: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parses the arguments and runs the command."""
     parser = argparse.ArgumentParser(prog="logtally")
     sub = parser.add_subparsers(dest="command", required=True)
     rep = sub.add_parser("reports", help="the six report outputs over text log files")

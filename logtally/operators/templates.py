@@ -20,6 +20,7 @@ HEX = "^(0x)?[0-9a-fA-F]{8,}\\z"
 
 
 def mask_token(t: Column) -> Column:
+    """A token kept as a word, or the placeholder for its kind."""
     return (F.when(t == "", t)
             .when(t.rlike(WORD), t)
             .when(t.rlike(NUMBER), F.lit("<NUM>"))

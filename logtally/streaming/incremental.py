@@ -48,6 +48,7 @@ class LineLedger:
             return None
 
     def is_done(self, batch_id: int) -> bool:
+        """Whether the batch was already processed."""
         done = self.table("batches")
         return done is not None and done.where(F.col("batch") == batch_id).limit(1).count() > 0
 
@@ -71,6 +72,7 @@ class LineLedger:
         return first
 
     def deltas(self) -> DataFrame | None:
+        """All batches' contributions (None before the first batch)."""
         return self.table("deltas")
 
     def process(self, batch: DataFrame, batch_id: int, payload: Sequence[str],
@@ -103,6 +105,7 @@ class LineLedger:
         return None if row is None or row["b"] is None else int(row["b"])
 
     def latest_batch(self) -> int | None:
+        """The latest finished batch."""
         done = self.table("batches")
         if done is None:
             return None

@@ -33,9 +33,11 @@ class _LineJob:
         self.ledger = LineLedger(spark, f"{self.root}/ledger")
 
     def delta(self, new: DataFrame) -> DataFrame:
+        """The contribution of a batch's new lines: the keys and n."""
         raise NotImplementedError
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Counts one batch of collected lines (a no-op when it was already processed)."""
         self.ledger.process(batch, batch_id, self.payload, self.delta, self.publish)
 
     def snapshot(self, batch_id: int | None) -> DataFrame:
@@ -57,12 +59,15 @@ class _LineJob:
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{self.root}/table"))
 
     def empty(self) -> DataFrame:
+        """The output with no rows."""
         raise NotImplementedError
 
     def totals(self) -> DataFrame:
+        """The summed output after the latest batch."""
         return self.snapshot(self.ledger.latest_batch())
 
     def result(self) -> DataFrame:
+        """The current output table."""
         return self.totals()
 
 
@@ -155,6 +160,7 @@ class LineTableIngest(_LineJob):
         return new_ok.withColumn("n", F.lit(1))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Appends the batch's new accepted lines and quarantines the others, once each."""
         if self.ledger.is_done(batch_id):
             return
         new = self.ledger.new_lines(batch, batch_id, self.payload).persist()
@@ -170,6 +176,7 @@ class LineTableIngest(_LineJob):
             new.unpersist()
 
     def result(self) -> DataFrame:
+        """The clean line table written so far."""
         try:
             table = self.spark.read.parquet(f"{self.root}/lines")
         except AnalysisException:
