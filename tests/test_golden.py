@@ -123,3 +123,11 @@ def test_copies_count_once_as_the_earliest(spark):
     got = sorted((r.level, r.n) for r in R.bucket_level_counts(df).collect())
     assert got == [("INFO", 1), ("WARN", 1)]
     assert [r.max_len for r in R.max_last_token_length(df).where("level = 'INFO'").collect()] == [1]
+
+
+def test_overlap_check_treats_file_scheme_as_local_path():
+    from logtally.sources.sinks import paths_overlap
+
+    assert paths_overlap("/data/logs", "file:/data/logs/out")
+    assert paths_overlap("file:///data/logs/*/", "/data/logs/h1/out")
+    assert not paths_overlap("/data/logs", "file:/tmp/reports")
