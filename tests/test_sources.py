@@ -43,6 +43,7 @@ def test_last_token_length_counts_utf16_units(spark):
 
 
 def test_saved_count_lines(spark):
+    # Made-up saved count lines for the test, with deliberately broken ones.
     rows = [(1, "f", "10901 ERROR,3"), (1, "f", "10901 ERROR,3\r"), (1, "f", "5 WARN,-2"),
             (1, "f", "99999999999999999999 INFO,1"), (1, "f", "7 IN FO,1"), (1, "f", ""), (1, "f", "8 INFO,1\n")]
     df = spark.createDataFrame(rows, "run_id bigint, file string, line string")
