@@ -1,6 +1,6 @@
 """Command line: run the reports over text logs, or a job over a folder of tables.
 
-    spark-submit -m logtally reports --input 's3://logs/*/2026-03-07/' --out s3://reports/run-7 --interval 3
+    spark-submit --py-files logtally.zip logtally/__main__.py reports --input 's3://logs/*/2026-03-07/' --out s3://reports/run-7
     python -m logtally job level_distribution_report /data/logtables --out /data/results/level_distribution
 
 ``reports`` writes the six outputs (and the quarantine) of one run over text log files.
