@@ -7,10 +7,11 @@ replaces only that run's folders (dynamic partition overwrite).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.functions.times import label_of
+from logtally.operators.numbering import number_rows
 from logtally.operators.reports import report_cells
 from logtally.operators.requests import BROADCAST_RUNS, effective_runs, lines_of_runs, validate_requests
 from logtally.plans.report_files import KIND_OF_OUTPUT, OUTPUTS, output_lines
@@ -99,10 +100,9 @@ def resume_reports_from_saved_counts(spark: SparkSession, tables_dir: str) -> Da
         label_of(F.col("bucket") * F.col("interval_s")).alias("label")).where(F.col("report").isNotNull())
     text_key = F.concat(F.col("label"), F.lit("  "), F.col("level"))
     is_dist = F.col("report") == "level_distribution"
-    order = Window.partitionBy("run_id", "report").orderBy(
-        F.when(is_dist, text_key), F.when(is_dist, F.col("n")),
-        F.when(~is_dist, -F.col("n")), F.when(~is_dist, F.col("bucket")), "level", "label")
-    ranked = rows.withColumn("position", F.row_number().over(order).cast("bigint"))
+    order = [F.when(is_dist, text_key), F.when(is_dist, F.col("n")),
+             F.when(~is_dist, -F.col("n")), F.when(~is_dist, F.col("bucket")), F.col("level"), F.col("label")]
+    ranked = number_rows(rows, ["run_id", "report"], order)
     line = F.when(is_dist, F.concat(text_key, F.lit(","), F.col("n").cast("string"))).otherwise(
         F.concat(F.col("n").cast("string"), F.lit(","), F.col("label"), F.lit("  "), F.col("level")))
     ranked = ranked.checkpoint(eager=True)

@@ -299,3 +299,17 @@ def test_forecast_recovers_a_daily_pattern_on_a_held_out_day(spark):
     mean_rate = sum(actual.values()) / len(actual)
     baseline = sum(abs(mean_rate - actual[h]) for h in actual) / len(actual)
     assert mae < 1e-9 < baseline
+
+
+def test_distributed_numbering_equals_row_number(spark):
+    from pyspark.sql import Window
+
+    from logtally.operators.numbering import number_rows
+
+    rows = [(g, (i * 7919) % 101, i) for g in ("a", "b", "c") for i in range(300 if g == "a" else 40)]
+    df = spark.createDataFrame(rows, "g string, k bigint, i bigint")
+    order = [F.col("k"), F.col("i")]
+    got = rows_of_spark(number_rows(df, ["g"], order, slices=7))
+    want = rows_of_spark(df.withColumn("position", F.row_number().over(
+        Window.partitionBy("g").orderBy("k", "i")).cast("bigint")))
+    assert got == want
