@@ -1,0 +1,37 @@
+"""Connected components of links between numbered items."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from logtally.llm.stages import stored
+
+
+def components(links: DataFrame) -> DataFrame:
+    """``item`` and ``component`` (the smallest item it is linked with over any number of links).
+
+    ``links`` has the columns ``a`` and ``b``; items without links are left out. In every round
+    each item joins the neighbour that comes first in a random order, twice over, and links between
+    joined items fall away, so the rounds grow with the logarithm of the longest path. Items with
+    very many links cost no task more than others: their links are only ever reduced to a minimum
+    or joined to a single row.
+    """
+    edges = stored(links.where("a <> b").selectExpr("least(a, b) a", "greatest(a, b) b").distinct(), "links")
+    roots = stored(edges.selectExpr("a item").union(edges.selectExpr("b item")).distinct().selectExpr("item", "item root"), "items")
+    turn = 0
+    while not edges.isEmpty():
+        rank = lambda c: F.struct(F.xxhash64(F.lit(turn), c).alias("rank"), c.alias("item"))
+        both = edges.select("a", "b").union(edges.select(F.col("b"), F.col("a")))
+        best = both.groupBy("a").agg(F.min(rank(F.col("b"))).alias("first"))
+        joined = stored(best.select(F.col("a").alias("of"), F.least(F.col("first"), rank(F.col("a"))).getField("item").alias("to")), "joined")
+        onward = joined.select(F.col("of").alias("to"), F.col("to").alias("next"))
+        joined = stored(joined.join(onward, "to").select("of", F.col("next").alias("to")), "joined")
+        for end in ("a", "b"):
+            edges = edges.join(joined.select(F.col("of").alias(end), F.col("to").alias(f"{end}2")), end)
+        edges = stored(edges.where("a2 <> b2").selectExpr("least(a2, b2) a", "greatest(a2, b2) b").distinct(), "links")
+        moved = roots.join(joined, F.col("root") == F.col("of"), "left")
+        roots = stored(moved.select("item", F.coalesce("to", "root").alias("root")), "items")
+        turn += 1
+    least = stored(roots.groupBy("root").agg(F.min("item").alias("component")), "components")
+    return roots.join(least, "root").select("item", "component")

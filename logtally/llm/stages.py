@@ -1,0 +1,17 @@
+"""Intermediate tables that outlive the executors which made them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from logtally.session import work_path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Writes a table to the session's shared work folder and reads it back.
+
+    Later steps then read files that every executor sees, so a lost executor costs no earlier work.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
