@@ -10,12 +10,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtally.llm.licences import PHRASES, with_licences
 from logtally.llm.mixing import mixed
 from logtally.llm.near_copies import grouped
 from logtally.llm.packing import packed
 from logtally.llm.quality import learned, with_scores
 from logtally.llm.repeated_text import without_repeats
 from logtally.llm.token_counts import total_tokens, with_prefix_counts
+from logtally.llm.url_templates import judged
 from logtally.llm.vector_links import linked_vectors
 from logtally.operators.numbering import number_rows
 from logtally.sources.tables import read_table
@@ -24,6 +26,8 @@ from logtally.sources.tables import read_table
 TOKEN_LIMIT = 4096
 #: Lowest score of a document worth keeping.
 GOOD = 0.3
+#: Sites and sections that were judged by hand.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
 def tokenizer_file(name: str) -> str:
@@ -78,3 +82,19 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """How many words of each document repeat an earlier passage, and a checksum of the text left."""
     kept = without_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence statements of every document: where plain licence phrases stand, and all licences recognised."""
+    found = with_licences(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    found = found.withColumn("plain", F.filter("places", lambda p: p["template"] < len(PHRASES)))
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(F.col(places)["label"])), ",")
+    start = F.col("plain")["start"]
+    return found.select(
+        "doc_id", "n_words", F.size("plain").cast("long").alias("n_base"), F.array_min(start).alias("first_word"), F.array_max(start).alias("last_word"),
+        labels("plain").alias("base_labels"), labels("places").alias("labels"), F.coalesce(F.array_max(F.col("places")["score"]), F.lit(0.0)).alias("score"))
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to allow or block the url of every page, by rule or by what is known of urls like it."""
+    return judged(read_table(spark, tables_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
