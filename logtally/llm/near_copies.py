@@ -172,8 +172,9 @@ def grouped(docs: DataFrame, least: float = SIMILARITY, bands: int = BANDS, rows
                 yield pa.RecordBatch.from_arrays([part.column("a").filter(near), part.column("b").filter(near)], ["a", "b"])
 
     met = pairs.selectExpr("a id").union(pairs.selectExpr("b id")).distinct()
-    texts = stored(keyed.join(met, "id"), "candidate-texts")
-    sides = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("left")), "a").join(texts.select(F.col("id").alias("b"), F.col("text").alias("right")), "b")
+    # texts are large and candidates grow with them, so both are sorted rather than sent everywhere
+    texts = stored(keyed.join(met.hint("merge"), "id"), "candidate-texts")
+    sides = pairs.hint("merge").join(texts.select(F.col("id").alias("a"), F.col("text").alias("left")), "a").join(texts.select(F.col("id").alias("b"), F.col("text").alias("right")).hint("merge"), "b")
     near = stored(sides.select("a", "b", "left", "right").mapInArrow(verify, "a long, b long"), "near-copies")
     groups = components(near.union(copies))
     rows = docs.select(F.struct("*").alias("row"), own.alias("id")).join(groups, F.col("id") == F.col("item"), "left")
