@@ -36,13 +36,10 @@ def bucket_of(seconds: Column, interval: int) -> Column:
 
 def label_of(seconds: Column) -> Column:
     """Unpadded ``H:M:S`` of a second count; hours may exceed 23 (09:05:03 gives ``9:5:3``)."""
-    s = seconds.cast("bigint")
-    return F.concat_ws(
-        ":",
-        F.floor(s / 3600).cast("string"),
-        F.pmod(F.floor(s / 60), F.lit(60)).cast("string"),
-        F.pmod(s, F.lit(60)).cast("string"),
-    )
+    s = seconds.cast("decimal(31,0)")  # exact for any 64-bit bucket at any width
+    rest = F.pmod(s, F.lit(3600)).cast("int")
+    hours = ((s - rest) / F.lit(3600)).cast("decimal(31,0)")
+    return F.concat_ws(":", hours.cast("string"), F.floor(rest / 60).cast("string"), F.pmod(rest, F.lit(60)).cast("string"))
 
 
 def date_from_source(source: Column) -> Column:

@@ -10,14 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-# Candidates per partition above which the exact recount joins by shuffle, not broadcast.
-BROADCAST_CANDIDATES = 2_000_000
 
-
-def approx_distinct(df: DataFrame, key: str, col: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct(df: DataFrame, key: str, col: str, rsd: float = 0.005) -> DataFrame:
     """key and an estimate of the distinct non-null values of ``col`` (HyperLogLog++).
 
-    With rsd = 0.01 the relative error is about 1%, so a 3% bound holds at three sigmas.
+    With rsd = 0.005 a 3% bound holds at six standard errors.
     """
     return df.groupBy(key).agg(F.approx_count_distinct(col, rsd).alias("n"))
 
@@ -64,7 +61,5 @@ def heavy_hitters(df: DataFrame, column: str, share: float = 0.001) -> DataFrame
     counters = math.ceil(2 / share)
     schema = StructType([StructField(column, StringType(), True)])
     candidates = df.select(column).mapInPandas(_frequent_items(column, counters), schema).distinct()
-    n_candidates = candidates.count()
-    side = F.broadcast(candidates) if n_candidates <= BROADCAST_CANDIDATES else candidates
-    exact = df.select(column).join(side, column, "left_semi").groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    exact = df.select(column).join(candidates, column, "left_semi").groupBy(column).agg(F.count(F.lit(1)).alias("n"))
     return exact.where(F.col("n") > F.lit(share * total))

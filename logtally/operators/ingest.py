@@ -8,23 +8,16 @@ from pyspark.sql import functions as F
 from logtally.functions.text import strip_one_cr
 from logtally.operators.deliveries import is_marker
 from logtally.sources.lines import first_delivery
-from logtally.sources.tables import broadcast_if_small
 
-# Manifest rows joined by broadcast; a larger manifest is joined by shuffle.
-BROADCAST_FILES = 5_000_000
 CLEAN_COLUMNS = ("source", "line_no", "host", "log_date", "layout", "line", "received_at")
 
 
 def accepted_files(log_files: DataFrame) -> DataFrame:
     """Sources whose file arrived and is not a marker: source, host, log_date, layout."""
     ok = log_files.where(F.col("arrived_at").isNotNull() & ~is_marker(F.col("source")))
-    return ok.groupBy("source").agg(F.first("host").alias("host"), F.first("log_date").alias("log_date"),
-                                    F.first("layout").alias("layout"))
-
-
-def manifest_side(files: DataFrame) -> DataFrame:
-    """The manifest for a join: broadcast when its row count is within BROADCAST_FILES."""
-    return broadcast_if_small(files, BROADCAST_FILES)
+    # one whole row of the manifest, the same one on every run
+    row = F.min(F.struct("host", "log_date", "layout")).alias("row")
+    return ok.groupBy("source").agg(row).select("source", "row.*")
 
 
 def clean_lines(lines: DataFrame, accepted: DataFrame) -> DataFrame:

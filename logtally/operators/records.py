@@ -14,30 +14,32 @@ from logtally.functions.text import strip_one_cr
 from logtally.functions.times import date_from_source, time_of_day_ms
 from logtally.sources.lines import first_delivery
 
-# Time, thread and level of a record line; group 5 is the rest after the level's spaces.
+# Time, thread and level of a record line, and the rest after the level's spaces.
 RECORD_HEAD = "(?s)^(([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9][.][0-9]{3}) \\[([^\\]]*)\\] ([^ ]*) +(.*)\\z"
-# The rest of a layout B line: a logger up to the next space, one space, ``- ``, message.
-LOGGER_REST = "(?s)^([^ ]*) - (.*)\\z"
 
-
-def _group(text: Column, pattern: str, i: int) -> Column:
-    return F.regexp_extract(text, pattern, i)
+def _after(text: Column, part: Column, gap: int) -> Column:
+    """What follows ``part``, which begins the text, and ``gap`` more characters."""
+    return text.substr(F.length(part) + gap + 1, F.length(text))
 
 
 def parse_record_line(line: Column, log_date: Column) -> Column:
     """Struct (ts, thread, level, logger, message) of a record line, or null.
 
-    ``ts`` is ``log_date`` plus the time of day; the logger is null in layout A.
+    ``ts`` is ``log_date`` plus the time of day; the logger is null in layout A. One pattern
+    checks the whole head of the line; the fields are then cut out by position.
     """
     head_ok = line.rlike(RECORD_HEAD)
-    time_text = _group(line, RECORD_HEAD, 1)
-    rest = _group(line, RECORD_HEAD, 5)
+    time_text = F.substring(line, 1, 12)
+    bracket = line.substr(F.lit(15), F.length(line))
+    thread = F.substring_index(bracket, "]", 1)
+    tail = _after(bracket, thread, 2)
+    level = F.substring_index(tail, " ", 1)
+    rest = F.ltrim(_after(tail, level, 0))
+    named = F.substring_index(rest, " ", 1)
     plain = rest.startswith("- ")
-    with_logger = rest.rlike(LOGGER_REST)
-    logger = F.when(~plain, _group(rest, LOGGER_REST, 1))
-    message = F.when(plain, F.substring(rest, 3, 1 << 30)).otherwise(
-        _group(rest, LOGGER_REST, 2)
-    )
+    with_logger = _after(rest, named, 0).startswith(" - ")
+    logger = F.when(~plain, named)
+    message = F.when(plain, rest.substr(F.lit(3), F.length(rest))).otherwise(_after(rest, named, 3))
     secs = (F.substring(time_text, 7, 2).cast("int") + F.substring(time_text, 10, 3).cast("decimal(10,3)") / 1000)
     ts = F.make_timestamp_ntz(
         F.year(log_date), F.month(log_date), F.dayofmonth(log_date),
@@ -45,7 +47,7 @@ def parse_record_line(line: Column, log_date: Column) -> Column:
         secs.cast("decimal(16,6)"),
     )
     record = F.struct(
-        ts.alias("ts"), _group(line, RECORD_HEAD, 3).alias("thread"), _group(line, RECORD_HEAD, 4).alias("level"),
+        ts.alias("ts"), thread.alias("thread"), level.alias("level"),
         logger.alias("logger"), message.alias("message"),
     )
     return F.when(line.isNotNull() & head_ok & (plain | with_logger), record)

@@ -6,11 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally import DEFAULT_ERROR_LEVEL, DEFAULT_LEVELS
-from logtally.sources.tables import broadcast_if_small
-
-# Runs joined to lines by broadcast; beyond this the key join shuffles and pattern joins
-# run in groups of this size.
-BROADCAST_RUNS = 10_000
 
 
 def glob_prefix(glob: Column) -> Column:
@@ -54,64 +49,47 @@ def effective_runs(runs: DataFrame) -> DataFrame:
         F.coalesce(F.col("error_level"), F.lit(DEFAULT_ERROR_LEVEL)).alias("error_level"))
 
 
-def glob_shape(glob: str) -> tuple[int, tuple[bool, ...], bool] | None:
-    """(depth, which segments are ``*``, names a folder) of a glob whose every path segment is
-    either fixed text or exactly ``*``; None for globs with wildcards inside a segment."""
-    folder = glob.endswith("/")
-    segments = glob.split("/")[:-1] if folder else glob.split("/")
-    if any("*" in seg and seg != "*" for seg in segments):
-        return None
-    return len(segments), tuple(seg == "*" for seg in segments), folder
+def glob_shape(glob: Column) -> Column:
+    """A glob's path with ``*`` for each ``*`` segment and ``=`` for each fixed one; a closing
+    ``/`` is kept. Null for globs with a wildcard inside a segment."""
+    mixed = F.exists(F.split(glob, "/"), lambda seg: seg.contains("*") & (seg != "*"))
+    shape = F.regexp_replace(glob, "[^/*]+", "=")
+    return F.when(~mixed, shape)
 
 
-def _shape_key(source: Column, shape: tuple[int, tuple[bool, ...], bool]) -> Column:
-    depth, mask, folder = shape
-    parts = F.split(source, "/")
-    segs = [F.lit("*") if star else F.try_element_at(parts, F.lit(i + 1)) for i, star in enumerate(mask)]
+def _shape_key(source: Column, shape: str) -> Column:
+    """The glob of a shape that would match a source, or null."""
+    folder, parts = shape.endswith("/"), F.split(source, "/")
+    mask = shape.rstrip("/").split("/")
+    segs = [F.lit("*") if m == "*" else F.try_element_at(parts, F.lit(i + 1)) for i, m in enumerate(mask)]
     key = F.concat(F.concat_ws("/", *segs), F.lit("/" if folder else ""))
-    fits = F.size(parts) > depth if folder else F.size(parts) == depth
-    return F.when(fits, key)
+    return F.when(F.size(parts) > len(mask) if folder else F.size(parts) == len(mask), key)
+
 
+def sources_of_runs(sources: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every (source, run) pair whose source matches the run's glob, with the run's columns.
 
-def lines_of_runs(lines: DataFrame, runs: DataFrame, n_runs: int) -> DataFrame:
+    Globs made of fixed and ``*`` segments are matched by key: each source gets one key per
+    distinct glob shape in use, the source with ``*`` in the shape's places. The shapes are all
+    that reaches the driver. Globs with wildcards inside a segment are tried against every source
+    that shares their fixed first folder.
+    """
+    shaped = runs.withColumn("_shape", glob_shape(F.col("input_glob")))
+    shapes = [r[0] for r in shaped.where("_shape is not null").select("_shape").distinct().collect()]
+    keys = F.filter(F.array(*[_shape_key(F.col("source"), s) for s in sorted(shapes)]).cast("array<string>"), lambda k: k.isNotNull())
+    keyed = sources.select("source", F.explode(F.array_distinct(keys)).alias("input_glob"))
+    plain = keyed.join(shaped.where("_shape is not null").drop("_shape"), "input_glob")
+    odd = shaped.where("_shape is null").drop("_shape").withColumn("_regex", glob_regex(F.col("input_glob")))
+    first = F.substring_index("input_glob", "/", 1)
+    folders = sources.select("source", F.explode(F.array(F.substring_index("source", "/", 1), F.lit("*"))).alias("_folder"))
+    odd = odd.withColumn("_folder", F.when(first.contains("*"), "*").otherwise(first))
+    tried = folders.join(odd, "_folder").where("source rlike _regex").drop("_folder", "_regex")
+    return plain.unionByName(tried)
+
+
+def lines_of_runs(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """Every (line, run) pair whose source matches the run's glob, with the run's columns.
 
-    Globs made of fixed and ``*`` segments are matched by an equi-join: each line gets one
-    key per distinct glob shape in use (the source with the shape's ``*`` segments replaced
-    by ``*``), joined to the runs' globs. Globs with wildcards inside a segment are matched by
-    pattern against a broadcast of those runs only, grouped BROADCAST_RUNS at a time.
+    Globs meet the distinct sources only; lines then find their runs by source.
     """
-    globs = [r[0] for r in runs.select("input_glob").distinct().collect()] if n_runs <= BROADCAST_RUNS * 10 else None
-    if globs is None:
-        return _lines_of_runs_by_pattern(lines, runs, n_runs)
-    shapes = sorted({sh for g in globs if (sh := glob_shape(g)) is not None})
-    odd_globs = [g for g in globs if glob_shape(g) is None]
-    out = None
-    if shapes:
-        keys = F.filter(F.array(*[_shape_key(F.col("source"), sh) for sh in shapes]), lambda k: k.isNotNull())
-        keyed_lines = lines.select("*", F.explode(F.array_distinct(keys)).alias("_glob"))
-        plain_runs = runs.where(~F.col("input_glob").isin(odd_globs)) if odd_globs else runs
-        side = broadcast_if_small(plain_runs.withColumnRenamed("input_glob", "_glob"), BROADCAST_RUNS)
-        out = keyed_lines.join(side, "_glob").withColumnRenamed("_glob", "input_glob")
-    if odd_globs:
-        odd_runs = runs.where(F.col("input_glob").isin(odd_globs))
-        more = _lines_of_runs_by_pattern(lines, odd_runs, len(odd_globs))
-        out = more if out is None else out.unionByName(more)
-    if out is None:
-        return lines.join(runs, F.lit(False))
-    return out
-
-
-def _lines_of_runs_by_pattern(lines: DataFrame, runs: DataFrame, n_runs: int) -> DataFrame:
-    """Glob matching by pattern: a broadcast of the runs, byte-prefix test first."""
-    keyed = runs.select("*", glob_prefix(F.col("input_glob")).alias("_prefix"), glob_regex(F.col("input_glob")).alias("_regex"))
-    cond = F.col("source").startswith(F.col("_prefix")) & F.expr("source RLIKE _regex")
-    if n_runs <= BROADCAST_RUNS:
-        return lines.join(F.broadcast(keyed), cond).drop("_prefix", "_regex")
-    groups = (n_runs + BROADCAST_RUNS - 1) // BROADCAST_RUNS
-    keyed = keyed.withColumn("_group", F.pmod(F.xxhash64("run_id"), F.lit(groups)))
-    parts = [lines.join(F.broadcast(keyed.where(F.col("_group") == g)), cond) for g in range(groups)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.drop("_prefix", "_regex", "_group")
+    return lines.join(sources_of_runs(lines.select("source").distinct(), runs), "source")

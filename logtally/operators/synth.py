@@ -157,7 +157,7 @@ def random_text(seed: Column, row_id: Column, purpose: str, length: Column) -> C
                           for k in range(CHARS_PER_DRAW)])
 
     text = F.array_join(F.transform(draws, block), "")
-    return F.when(length > 0, F.substring(text, 1, 1 << 20).substr(F.lit(1), length)).otherwise(F.lit(""))
+    return F.when(length > 0, text.substr(F.lit(1), length.cast("int"))).otherwise(F.lit(""))
 
 
 def pattern_text(seed: Column, row_id: Column, alts: Column, rep_lo: Column, rep_hi: Column) -> Column:
@@ -167,7 +167,7 @@ def pattern_text(seed: Column, row_id: Column, alts: Column, rep_lo: Column, rep
     ``alts`` holds, per alternative, its ranges as (lo, width, div) structs (see
     ``_pattern_parts``)."""
     reps = rep_lo + draw_below(seed, row_id, "repeats", rep_hi - rep_lo + 1)
-    draws = F.transform(F.sequence(F.lit(1), reps), lambda g: draw_bits(seed, row_id, "group", g))
+    draws = F.transform(F.sequence(F.lit(1), F.greatest(reps, F.lit(1))), lambda g: draw_bits(seed, row_id, "group", g))
 
     def group(v: Column) -> Column:
         alt = F.element_at(alts, (F.pmod(v, F.size(alts).cast("bigint")) + 1).cast("int"))
@@ -175,15 +175,15 @@ def pattern_text(seed: Column, row_id: Column, alts: Column, rep_lo: Column, rep
         return F.array_join(F.transform(alt, lambda r: F.chr(
             r["lo"] + F.pmod(F.floor(rest / r["div"]).cast("bigint"), r["width"]))), "")
 
-    return F.array_join(F.transform(draws, group), "")
+    return F.when(reps > 0, F.array_join(F.transform(draws, group), "")).otherwise("")
 
 
-def generate(valid: DataFrame, partitions: int | None = None) -> DataFrame:
+def generate(valid: DataFrame, partitions: int | None = None, start: str = START) -> DataFrame:
     """Rows of every given setting: setting_id, id, ts, level, message, injected.
 
     ``valid`` has the columns of ``validate_settings`` for settings to generate (valid, with
     a seed and a generable pattern). By default every block of ids gets its own partition,
-    up to MAX_PARTITIONS.
+    up to MAX_PARTITIONS. The first record of every setting is written at ``start``.
     """
     parts = _pattern_parts(F.col("pattern"))
     ordered = F.array_sort(F.col("ranges"), lambda a, b: F.when(a["lo"] < b["lo"], -1).when(a["lo"] > b["lo"], 1)
@@ -201,7 +201,7 @@ def generate(valid: DataFrame, partitions: int | None = None) -> DataFrame:
     if partitions is None:
         n_blocks = blocks.count()
         partitions = max(1, min(n_blocks, MAX_PARTITIONS))
-    spread = blocks.repartition(partitions, "setting_id", "_block")
+    spread = blocks.repartition(partitions)
     ids = spread.select("*", F.explode(F.sequence(F.col("_block") * BLOCK,
                                                   F.least((F.col("_block") + 1) * BLOCK, F.col("n")) - 1)).alias("id"))
     seed, rid = F.col("seed"), F.col("id")
@@ -216,7 +216,7 @@ def generate(valid: DataFrame, partitions: int | None = None) -> DataFrame:
     injected = (F.col("frequency") > 1) | (draw_unit(seed, rid, "inject") < F.col("frequency"))
     left, right = random_text(seed, rid, "left", half), random_text(seed, rid, "right", half)
     middle = F.when(injected, pattern_text(seed, rid, F.col("alts"), F.col("rep_lo"), F.col("rep_hi"))).otherwise(F.lit(""))
-    ts = plus_micros(F.lit(START).cast("timestamp_ntz"), rid * F.col("period_ms") * 1000)
+    ts = plus_micros(F.lit(start).cast("timestamp_ntz"), rid * F.col("period_ms") * 1000)
     return ids.select("setting_id", "id", ts.alias("ts"), F.coalesce(chosen, F.lit("INFO")).alias("level"),
                       F.concat(left, middle, right).alias("message"), injected.alias("injected"))
 
@@ -245,7 +245,7 @@ def with_injected_pattern(df: DataFrame, id_col: str, seed: int, frequency: floa
     injected = F.lit(frequency > 1) | (draw_unit(sd, rid, "inject") < F.lit(frequency))
     mid = F.floor(F.length("message") / 2).cast("int")
     instance = pattern_text(sd, rid, parts["alts"], parts["rep_lo"], parts["rep_hi"])
-    changed = F.concat(F.substring("message", 1, 1 << 20).substr(F.lit(1), mid), instance,
+    changed = F.concat(F.col("message").substr(F.lit(1), mid), instance,
                        F.expr("substring(message, cast(floor(length(message) / 2) as int) + 1)"))
     return df.withColumn("injected", injected).withColumn("message", F.when(injected, changed).otherwise(F.col("message")))
 
@@ -263,9 +263,14 @@ def with_weighted_level(df: DataFrame, id_col: str, seed: int, ranges: dict[str,
 
 def generate_logs(spark, n: int, seed: int, period_ms: int = 10, min_len: int = 10, len_span: int = 50,
                   frequency: float = 0.07, ranges: dict[str, tuple[float, float]] | None = None,
-                  pattern: str = PATTERN) -> DataFrame:
-    """``n`` synthetic records (id, ts, level, message, injected) from one parameter set,
-    validated like a row of the settings table."""
+                  pattern: str = PATTERN, thread: str = "main", logger: str | None = None,
+                  start: str = START) -> DataFrame:
+    """``n`` synthetic records (id, ts, thread, level, logger, message, injected) from one
+    parameter set, validated like a row of the settings table.
+
+    They can be rendered as log lines; without a ``logger`` those have layout A. The first
+    record is written at ``start``.
+    """
     ranges = ranges or {"error": (0.0, 0.01), "warn": (0.01, 0.2), "debug": (0.2, 0.3), "info": (0.3, 1.0)}
     row = [(0, min_len, len_span, None, None, frequency, seed, n, period_ms, None, pattern,
             [(k, float(lo), float(hi)) for k, (lo, hi) in ranges.items()])]
@@ -276,4 +281,6 @@ def generate_logs(spark, n: int, seed: int, period_ms: int = 10, min_len: int =
     bad = settings.where(~F.col("valid")).select("reason").first()
     if bad is not None:
         raise ValueError(f"invalid generator settings: {bad['reason']}")
-    return generate(settings).drop("setting_id")
+    records = generate(settings, start=start)
+    return records.select("id", "ts", F.lit(thread).alias("thread"), "level", F.lit(logger).cast("string").alias("logger"),
+                          "message", "injected")

@@ -17,7 +17,7 @@ def ingest_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     written line table.
     """
     lines = read_table(spark, tables_dir, "log_lines")
-    accepted = I.manifest_side(I.accepted_files(read_table(spark, tables_dir, "log_files")))
+    accepted = I.accepted_files(read_table(spark, tables_dir, "log_files"))
     root = work_path(spark, "ingest")
     I.write_line_table(I.clean_lines(lines, accepted), f"{root}/lines")
     I.quarantined_lines(lines, accepted).write.mode("overwrite").parquet(f"{root}/quarantine")

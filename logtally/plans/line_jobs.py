@@ -16,7 +16,7 @@ from logtally.functions.patterns import PATTERN, longest_instance
 from logtally.operators.records import parse_record_line, parse_records, record_values
 from logtally.operators.templates import mine_templates
 from logtally.sources.lines import delivered_lines, first_delivery
-from logtally.session import work_root
+from logtally.session import work_path, work_root
 from logtally.sources.tables import read_table
 
 
@@ -65,8 +65,12 @@ def first_copy_as_stored(log_lines: DataFrame) -> DataFrame:
 
 
 def parse_log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed records (source, line_no, ts, thread, level, logger, message) of both layouts."""
-    records, _ = parse_records(_delivered(spark, tables_dir))
+    """Typed records (source, line_no, ts, thread, level, logger, message) of both layouts.
+
+    Lines that are no records go to quarantine.
+    """
+    records, rejected = parse_records(_delivered(spark, tables_dir))
+    rejected.select("source", "line_no", "line").write.mode("overwrite").parquet(work_path(spark, "unparsed_lines"))
     return records.select("source", "line_no", "ts", "thread", "level", "logger", "message")
 
 

@@ -13,16 +13,19 @@ from pyspark.sql import functions as F
 from logtally.functions.times import label_of
 from logtally.operators.numbering import number_rows
 from logtally.operators.reports import report_cells
-from logtally.operators.requests import BROADCAST_RUNS, effective_runs, lines_of_runs, validate_requests
+from logtally.operators.requests import effective_runs, lines_of_runs, validate_requests
 from logtally.plans.report_files import KIND_OF_OUTPUT, OUTPUTS, output_lines
 from logtally.session import work_path
 from logtally.sources.counts import read_bucket_counts as parse_saved, with_parsed_counts
-from logtally.sources.tables import broadcast_if_small, read_table
+from logtally.sources.tables import read_table
 
 
 def write_partitioned_reports(lines: DataFrame, root: str) -> None:
-    """Writes out_dir, report, position, line as one text file per (out_dir, report)."""
-    (lines.repartition("out_dir", "report").sortWithinPartitions("out_dir", "report", "position")
+    """Writes out_dir, report, position, line as text files per (out_dir, report).
+
+    A long report is cut into several part files whose names sort like its lines.
+    """
+    (lines.repartitionByRange("out_dir", "report", "position").sortWithinPartitions("out_dir", "report", "position")
      .select("out_dir", "report", "line")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("out_dir", "report").text(root))
@@ -44,9 +47,8 @@ def run_requested_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     validate_requests(runs_table).where(~F.col("valid")).select("run_id", "reason").write.mode("overwrite").parquet(
         f"{root}/rejected")
     runs = effective_runs(runs_table)
-    n_runs = runs.count()
     lines = read_table(spark, tables_dir, "log_lines").select("source", "line_no", "line", "received_at")
-    selected = lines_of_runs(lines, runs, n_runs).drop("input_glob")
+    selected = lines_of_runs(lines, runs).drop("input_glob")
     kinds = {KIND_OF_OUTPUT[o] for o in OUTPUTS} | {"quarantine"}
     cells = report_cells(selected, kinds, F.col("interval_s"), F.col("levels"), F.col("error_level"),
                          by=["run_id", "out_dir"], copies_of=["run_id"]).checkpoint(eager=True)
@@ -95,13 +97,13 @@ def resume_reports_from_saved_counts(spark: SparkSession, tables_dir: str) -> Da
         "run_id", "out_dir", "interval_s")
     folder = F.try_element_at(F.split(F.col("file"), "/"), F.lit(-2))
     report = F.when(folder == "bucket_counts", "level_distribution").when(folder == "error_counts", "error_ranking")
-    rows = counts.join(broadcast_if_small(runs, BROADCAST_RUNS), "run_id").select(
+    rows = counts.join(runs, "run_id").select(
         "run_id", "out_dir", report.alias("report"), "bucket", "level", "n",
-        label_of(F.col("bucket") * F.col("interval_s")).alias("label")).where(F.col("report").isNotNull())
+        label_of(F.col("bucket").cast("decimal(20,0)") * F.col("interval_s")).alias("label")).where(F.col("report").isNotNull())
     text_key = F.concat(F.col("label"), F.lit("  "), F.col("level"))
     is_dist = F.col("report") == "level_distribution"
     order = [F.when(is_dist, text_key), F.when(is_dist, F.col("n")),
-             F.when(~is_dist, -F.col("n")), F.when(~is_dist, F.col("bucket")), F.col("level"), F.col("label")]
+             F.when(~is_dist, -F.col("n").cast("decimal(20,0)")), F.when(~is_dist, F.col("bucket")), F.col("level"), F.col("label")]
     ranked = number_rows(rows, ["run_id", "report"], order)
     line = F.when(is_dist, F.concat(text_key, F.lit(","), F.col("n").cast("string"))).otherwise(
         F.concat(F.col("n").cast("string"), F.lit(","), F.col("label"), F.lit("  "), F.col("level")))
@@ -121,7 +123,7 @@ def report_run_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     checked = validate_requests(runs_table).select("run_id", "valid", "reason")
     runs = effective_runs(runs_table)
     lines = read_table(spark, tables_dir, "log_lines").select("source", "line_no", "line", "received_at")
-    selected = lines_of_runs(lines, runs, runs.count()).drop("input_glob")
+    selected = lines_of_runs(lines, runs).drop("input_glob")
     cells = report_cells(selected, {"bucket", "quarantine"}, F.col("interval_s"), F.col("levels"), F.col("error_level"),
                          by=["run_id"], copies_of=["run_id"])
     counted = cells.groupBy("run_id").agg(

@@ -3,15 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Reads ``folder/name.parquet``; column pruning and filters reach the scan."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows (counted first);
-    otherwise unchanged, so the join falls back to a shuffle."""
-    return F.broadcast(df) if df.count() <= max_rows else df

@@ -44,7 +44,9 @@ class LineLedger:
         """One of the ledger's tables, or None before anything was written to it."""
         try:
             return self.spark.read.parquet(f"{self.root}/{name}")
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def is_done(self, batch_id: int) -> bool:

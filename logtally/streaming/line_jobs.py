@@ -46,7 +46,9 @@ class _LineJob:
             return self.empty()
         try:
             table = self.spark.read.parquet(f"{self.root}/table")
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.empty()
         return table.where(F.col("batch") == batch_id).select(*self.keys, "n")
 
@@ -151,7 +153,7 @@ class LineTableIngest(_LineJob):
 
     def __init__(self, spark: SparkSession, root: str, log_files: DataFrame):
         super().__init__(spark, root)
-        self.accepted = I.manifest_side(I.accepted_files(log_files))
+        self.accepted = I.accepted_files(log_files)
 
     def delta(self, new: DataFrame) -> DataFrame:
         new_ok = new.join(self.accepted, "source").select(
@@ -179,7 +181,9 @@ class LineTableIngest(_LineJob):
         """The clean line table written so far."""
         try:
             table = self.spark.read.parquet(f"{self.root}/lines")
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], ", ".join(
                 ["source string", "line_no bigint", "host string", "log_date date", "layout string",
                  "line string", "received_at timestamp_ntz"]))

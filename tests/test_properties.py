@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck, rows_of_spark
+from table_rows import duck, rows_of_spark
 from logtally.operators import approx as A
 from logtally.operators import reports as R
 from logtally.operators import sequences as Q
@@ -247,7 +247,7 @@ def test_scan_reads_only_needed_columns(spark, small):
 
 
 def test_glob_key_join_equals_pattern_join(spark, small):
-    from logtally.operators.requests import _lines_of_runs_by_pattern, lines_of_runs
+    from logtally.operators.requests import glob_regex, lines_of_runs
 
     globs = ["logs/*/2026-03-07/", "logs/node-0001/*/", "logs/node-000*/2026-03-04/", "logs/*/*/app.00003.log.gz",
              "logs/nowhere/"]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of_spark
+from table_rows import rows_of_spark
 from logtally.operators import hits as H
 from logtally.operators import ingest as I
 from logtally.operators import reports as R

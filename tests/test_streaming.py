@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of_spark
+from table_rows import rows_of_spark
 from logtally.operators import synth as G
 from logtally.streaming import line_jobs as LJ
 from logtally.streaming.incremental import _write_batch
@@ -93,4 +93,4 @@ def test_row_rules_of_the_generator(spark):
     levels = G.with_weighted_level(ids, "rid", 3, {"error": (0.0, 0.1), "warn": (0.5, 0.6)}).collect()
     assert {r.level for r in levels} == {"ERROR", "WARN", "INFO"}
     logs = G.generate_logs(spark, 50, seed=9)
-    assert logs.count() == 50 and set(logs.columns) == {"id", "ts", "level", "message", "injected"}
+    assert logs.count() == 50 and set(logs.columns) == {"id", "ts", "thread", "level", "logger", "message", "injected"}
