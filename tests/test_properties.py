@@ -253,8 +253,9 @@ def test_glob_key_join_equals_pattern_join(spark, small):
              "logs/nowhere/"]
     runs_df = spark.createDataFrame([(i, g) for i, g in enumerate(globs)], "run_id bigint, input_glob string")
     lines = read_table(spark, small, "log_lines").select("source", "line_no")
-    by_key = rows_of_spark(lines_of_runs(lines, runs_df, len(globs)).select("run_id", "source", "line_no"))
-    by_pattern = rows_of_spark(_lines_of_runs_by_pattern(lines, runs_df, len(globs)).select("run_id", "source", "line_no"))
+    by_key = rows_of_spark(lines_of_runs(lines, runs_df).select("run_id", "source", "line_no"))
+    by_pattern = rows_of_spark(lines.join(runs_df.withColumn("pattern", glob_regex(F.col("input_glob"))), F.expr("source rlike pattern"))
+                               .select("run_id", "source", "line_no"))
     assert by_key == by_pattern and len({r[0] for r in by_key}) >= 3
 
 
