@@ -1,7 +1,7 @@
 """Words of whole Arrow string columns as numpy arrays: where they stand and a 64-bit hash of each.
 
-A task receives texts in Arrow batches. ``slices`` cuts a batch into runs of documents of a few
-megabytes, and ``split`` finds the words of such a run in a handful of array operations, so no
+A task receives texts in Arrow batches. ``slices`` cuts a batch into runs of documents of about a
+megabyte, and ``split`` finds the words of such a run in a handful of array operations, so no
 Python code runs per word. A null text counts as an empty one.
 """
 
@@ -15,8 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
-WORDS_AT_ONCE = 1 << 18
+SLICE_BYTES = 1 << 20
+WORDS_AT_ONCE = 1 << 15
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -80,7 +80,7 @@ def _symbols(seed: int) -> np.ndarray:
     return mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x2545F4914F6CDD1D) + np.uint64(seed))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=16)
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     grown = []
     for base in (_BASE, _INVERSE):
