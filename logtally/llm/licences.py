@@ -1,9 +1,9 @@
 """Finds licence statements in documents with a positional index of rare words.
 
-Every template is a short licence text. Its rarest words, by document frequency in the corpus, are
-looked up in a document. Each place of such a word, less the word's position in the template, says
-where the template would begin; there the remaining words are compared by relative position, and
-the template counts if enough of them agree and every mandatory phrase stands whole.
+Every template is a short licence text. A part of it that no match can lack, such as its mandatory
+phrase, is looked up in a document by that part's rarest word in the corpus. From there the words
+before and after are aligned with the template, and the template counts if few enough of them are
+changed, missing or inserted and every mandatory phrase stands whole.
 """
 
 from __future__ import annotations
@@ -21,12 +21,10 @@ from logtally.llm import words as w
 #: Words of ASCII letters and digits and anything beyond ASCII.
 WORD_BYTES = np.zeros(256, bool)
 WORD_BYTES[0x30:0x3A] = WORD_BYTES[0x61:0x7B] = WORD_BYTES[0x80:] = True
-#: A template's rarest words, by which it is looked up.
-ANCHORS = 3
 
 
 class Template(NamedTuple):
-    """A licence text, the phrases it must hold, and the least part of its words that must agree."""
+    """A licence text, the phrases it must hold, and the least part of its words left after all changes."""
 
     label: str
     text: str
@@ -68,13 +66,12 @@ def _hashed(text: str) -> np.ndarray:
 
 
 class _Index(NamedTuple):
-    """Hashes of each template's words, its phrases as (position, length), and where its anchors stand in it."""
+    """Hashes of each template's words, and its phrases as (position, length)."""
 
     words: list[np.ndarray]
     phrases: list[list[tuple[int, int]]]
     vocabulary: np.ndarray
     likely: np.ndarray
-    anchors: list[list[tuple[int, int]]]
 
     def found(self, words: w.Words) -> tuple[np.ndarray, np.ndarray]:
         """Places of licence words in some documents, and which word of the vocabulary stands there."""
@@ -98,7 +95,7 @@ def _index(templates: Sequence[Template]) -> _Index:
     vocabulary = np.unique(np.concatenate(words))
     likely = np.zeros(1 << 16, bool)
     likely[(vocabulary & np.uint64(0xFFFF)).astype(np.int64)] = True
-    return _Index(words, phrases, vocabulary, likely, [])
+    return _Index(words, phrases, vocabulary, likely)
 
 
 def _frequencies(docs: DataFrame, index: _Index) -> np.ndarray:
@@ -121,12 +118,30 @@ def _frequencies(docs: DataFrame, index: _Index) -> np.ndarray:
     return out
 
 
+def _changes(own: np.ndarray, words: np.ndarray, begin: np.ndarray, room: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fewest words changed, missing or inserted to read ``own`` from each place on, and how many words that covers.
+
+    Reads forwards or backwards by ``step``, over at most ``room`` words, and may end after any of them.
+    """
+    width = np.arange(2 * len(own) + 1)
+    cost = np.where(width <= room[:, None], width, 1 << 20)
+    seen = words[np.clip(begin[:, None] + step * width[:-1], 0, len(words) - 1)]
+    for word in own:
+        least = cost + 1
+        least[:, 1:] = np.minimum(least[:, 1:], cost[:, :-1] + (seen != word))
+        cost = np.minimum.accumulate(least - width, axis=1) + width
+        cost[width > room[:, None]] = 1 << 20
+    # of equally good ends, the one nearest to the template's own length
+    best = np.argmin(cost * (4 * len(own) + 4) + np.abs(width - len(own)), axis=1)
+    return cost[np.arange(len(begin)), best], best
+
+
 def with_licences(docs: DataFrame, templates: Sequence[Template] = PHRASES + NOTICES) -> DataFrame:
     """Adds ``n_words`` and ``places`` to documents: every place at which a licence template stands.
 
     A place has the ``label`` and ``template`` (its number), ``start`` (the word at which the
-    template begins, from 0) and ``score`` (the part of its words that agree there). Words are
-    runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. A template that
+    template begins, from 0) and ``score`` (1 less the words changed, missing or inserted there, as a
+    part of the template's words). Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. A template that
     must agree fully is found wherever its words stand one after another.
 
     A null text is an empty one; without words there are no places. Columns named like the new
@@ -134,26 +149,45 @@ def with_licences(docs: DataFrame, templates: Sequence[Template] = PHRASES + NOT
     """
     index, new = _index(templates), ("n_words", "places")
     frequency = _frequencies(docs, index)
-    for own in index.words:
-        code = np.searchsorted(index.vocabulary, own)
-        rare = sorted(set(code.tolist()), key=lambda c: (frequency[c], c))[:ANCHORS]
-        index.anchors.append([(c, int(i)) for c in rare for i in np.flatnonzero(code == c)])
+    cores = []
+    for template, own, phrases in zip(templates, index.words, index.phrases):
+        rarity = frequency[np.searchsorted(index.vocabulary, own)]
+        if phrases or template.least == 1:
+            spans = phrases[:1] or [(0, len(own))]
+        else:  # one more word than may be changed, so one of them stands in every match
+            spans = [(int(i), 1) for i in np.argsort(rarity, kind="stable")[: int((1 - template.least) * len(own) + 1e-9) + 1]]
+        cores.append([(a, n, a + int(np.argmin(rarity[a : a + n]))) for a, n in spans])
     packed = docs.select(F.col("text").alias("text"), F.struct(*[docs[c] for c in docs.columns if c not in ("text", *new)], F.lit(0).alias("_")).alias("rest"))
 
     def places(words: w.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Template, first word and score of every place in some documents, in order of the first word."""
         at, code = index.found(words)
         found = []
-        for t, (own, phrases, anchors) in enumerate(zip(index.words, index.phrases, index.anchors)):
-            start = np.unique(np.concatenate([at[code == c] - i for c, i in anchors]))
-            start = start[(start >= 0) & (start + len(own) <= len(words.hash))]
-            document = np.searchsorted(words.first, start, side="right")
-            start = start[start + len(own) <= words.first[np.minimum(document, len(words.first) - 1)]]
-            same = words.hash[start[:, None] + np.arange(len(own))] == own
-            whole = np.all([same[:, a : a + n].all(axis=1) for a, n in phrases], axis=0) if phrases else np.ones(len(start), bool)
-            score = same.mean(axis=1) if len(start) else np.empty(0)
-            held = whole & (score >= templates[t].least)
-            found.append((np.full(held.sum(), t), start[held], score[held]))
+        for t, (own, phrases) in enumerate(zip(index.words, index.phrases)):
+            starts, scores = [np.empty(0, np.int64)], [np.empty(0)]
+            for a, n, rare in cores[t]:
+                core = at[index.vocabulary[code] == own[rare]] - (rare - a)
+                document = np.searchsorted(words.first, core + (rare - a), side="right") - 1
+                low, high = words.first[document], words.first[document + 1]
+                fits = (core >= low) & (core + n <= high)
+                core, low, high = core[fits], low[fits], high[fits]
+                whole = (words.hash[core[:, None] + np.arange(n)] == own[a : a + n]).all(axis=1)
+                core, low, high = core[whole], low[whole], high[whole]
+                if not len(core):
+                    continue
+                before, back = _changes(own[:a][::-1], words.hash, core - 1, core - low, -1)
+                after, ahead = _changes(own[a + n :], words.hash, core + n, high - core - n, 1)
+                score = (len(own) - before - after) / len(own)
+                held = score >= templates[t].least
+                for i in np.flatnonzero(held):
+                    span = words.hash[core[i] - back[i] : core[i] + n + ahead[i]]
+                    held[i] = all(any((span[j : j + m] == own[b : b + m]).all() for j in range(len(span) - m + 1)) for b, m in phrases[1:])
+                starts.append((core - back)[held])
+                scores.append(score[held])
+            start, score = np.concatenate(starts), np.concatenate(scores)
+            order = np.lexsort((-score, start))
+            start, first = np.unique(start[order], return_index=True)
+            found.append((np.full(len(start), t), start, score[order][first]))
         template, start, score = (np.concatenate(x) for x in zip(*found))
         order = np.lexsort((template, start))
         return template[order], start[order], score[order]

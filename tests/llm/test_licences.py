@@ -3,7 +3,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from logtally.llm.licences import NOTICES, PHRASES, with_licences
+from logtally.llm.licences import NOTICES, PHRASES, Template, with_licences
 
 
 def by_hand(text):
@@ -32,5 +32,20 @@ def test_notices_with_small_changes(spark):
         assert all(0 < p.score <= 1 for p in r.places)
 
 
+def test_notices_with_missing_and_inserted_words(spark):
+    isc = "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted"
+    mit = NOTICES[0].text.replace("obtaining", "who is obtaining").replace("associated", "related").replace("documentation", "manual")
+    docs = spark.createDataFrame([(1, f"(c) A. {isc}, provided that"), (2, mit), (3, "with or without fee is all that it says here")], "doc_id long, text string")
+    one, two, three = ([(p.label, p.start) for p in r.places] for r in sorted(with_licences(docs).collect()))
+    assert (one, two, three) == ([("isc", 2)], [("mit", 0)], [])
+
+
+def test_template_without_phrase_is_found_whichever_words_change(spark):
+    own = "one two three four five six seven eight nine ten".split()
+    rows = [(i, " ".join(["x", *("other" if (j - i) % 10 < 3 else word for j, word in enumerate(own)), "y"])) for i in range(10)]
+    found = with_licences(spark.createDataFrame(rows, "doc_id long, text string"), [Template("t", " ".join(own))])
+    assert all(max(p.score for p in r.places) == 0.7 for r in found.collect())
+
+
 def test_empty_table(spark):
     assert with_licences(spark.createDataFrame([], "doc_id long, text string")).withColumn("x", F.lit(1)).count() == 0
