@@ -107,6 +107,11 @@ class PieceFile:
         plain = rules.add_dummy_prefix and not rules.remove_extra_whitespaces and not rules.precompiled_charsmap
         self.by_word = plain and spec.trainer_spec.model_type == 2 and not any(re.search("[^▁]▁", p.piece) or p.type == 4 for p in spec.pieces)
 
+        self.by_token = plain and spec.trainer_spec.model_type == 2 and spec.trainer_spec.byte_fallback
+        #: Characters that each id stands for; a character written in bytes counts at its first byte.
+        self.later_byte = np.array([p.type == 6 and 0x80 <= int(p.piece[1:-1], 16) < 0xC0 for p in spec.pieces])
+        self.characters = np.array([1 if p.type == 6 else len(p.piece) for p in spec.pieces]) * ~self.later_byte
+
     def spans(self, texts: w.Texts) -> w.Words:
         """Runs of spaces with the word after them, without the first space, which the library puts back itself."""
         data = texts.data
@@ -192,6 +197,28 @@ class Encoder:
         return Encoded(spans, each, table[shift + np.arange(len(shift))])
 
 
+    def prefixes(self, texts: w.Texts, found: Encoded) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ends in bytes and token counts of all prefixes known from some encoded texts, and where each text's begin.
+
+        Pair merges never reach over the end of a token, so a prefix that ends there has the same tokens alone.
+        """
+        first = found.spans.first
+        total = np.concatenate([[0], np.cumsum(found.count)])
+        if not getattr(self.file, "by_token", False):
+            document = found.spans.document()
+            return found.spans.end - texts.offsets[document], total[1:] - total[first[document]], first
+        begins = total[first]
+        document = np.repeat(np.arange(len(begins) - 1), np.diff(begins))
+        read = np.concatenate([[0], np.cumsum(self.file.characters[found.ids])])
+        at = np.append(np.flatnonzero((texts.data & 0xC0) != 0x80), len(texts.data))
+        # the library puts a space before each text
+        character = read[1:] - read[begins[document]] - 1
+        end = at[np.searchsorted(at, texts.offsets)[document] + character] - texts.offsets[document]
+        whole = (character > 0) & ~np.append(self.file.later_byte[found.ids[1:]], np.zeros(min(1, len(found.ids)), bool))
+        tokens = np.arange(1, len(found.ids) + 1) - begins[document]
+        return end[whole], tokens[whole], np.concatenate([[0], np.cumsum(whole)])[begins]
+
+
 @lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:
     """One encoder for each file in each Python process."""

@@ -56,6 +56,16 @@ def test_questions_without_encoding_again(spark):
     assert sorted(map(tuple, rows)) == [(0, 0, 0), (2, 7, 18)]
 
 
+def test_budgets_of_texts_without_spaces(spark):
+    encode = library_ids("piece_bpe_32k.model")
+    rows = ["漢字かな交じり文🙂。" * 900, "some words ▁ and more " * 900]
+    counted = with_prefix_counts(spark.createDataFrame([(t,) for t in rows], "text string"), path("piece_bpe_32k.model"))
+    for r in counted.select("text", bytes_within(F.lit(4096)).alias("cut"), tokens_before(F.lit(3000)).alias("n")).collect():
+        raw = r.text.encode()
+        assert 4090 < len(encode(raw[: r.cut].decode())) <= 4096
+        assert abs(len(encode(raw[:3000].decode(errors="ignore"))) - r.n) <= 4
+
+
 def test_packing_loses_nothing(docs):
     encode = library_ids("word_bpe_49k.json")
     for length in (2048, 64, 7):
