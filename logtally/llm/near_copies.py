@@ -12,11 +12,11 @@ places by hash. That table is all that every task gets to see.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.llm import words as w
@@ -27,6 +27,10 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 4
 PLACES = 1 << 16
+#: Most documents of a bucket that the others are compared with in one round.
+HEADS = 512
+#: Bits kept of every sample to tell unlike documents without their texts.
+PLANES = 4
 _SLICE = 1 << 19
 
 
@@ -58,14 +62,14 @@ def _gamma() -> np.ndarray:
     return np.interp((np.arange(1 << 16) + 0.5) / (1 << 16), 1 - (1 + x) * np.exp(-x), x).astype(np.float32)
 
 
-def _bands(document: np.ndarray, hashed: np.ndarray, weight: np.ndarray, count: int, bands: int, rows: int) -> np.ndarray:
-    """One key for each document and band; documents without shingles keep 0."""
-    out, begins = np.zeros((count, bands), np.uint64), np.flatnonzero(np.diff(document, prepend=-1))
+def _samples(document: np.ndarray, hashed: np.ndarray, weight: np.ndarray, count: int, samples: int) -> np.ndarray:
+    """What each document draws in each sample; documents without shingles keep 0."""
+    out, begins = np.zeros((count, samples), np.uint64), np.flatnonzero(np.diff(document, prepend=-1))
     if not len(begins):
         return out
     scale, log_scale, log_weight = _gamma(), np.log(_gamma()), np.log(weight).astype(np.float32)
     own, low, sign = document[begins], np.uint64(0xFFFFFFFF), np.uint32(1 << 31)
-    for k in range(bands * rows):
+    for k in range(samples):
         draw = w.mix(hashed + np.uint64(k * 0x632BE59BD9B4E019 & 0xFFFFFFFFFFFFFFFF))
         r, c = (draw & np.uint64(0xFFFF)).astype(np.int32), ((draw >> np.uint64(16)) & np.uint64(0xFFFF)).astype(np.int32)
         shift = (draw >> np.uint64(40)).astype(np.float32) / np.float32(1 << 24)
@@ -74,11 +78,35 @@ def _bands(document: np.ndarray, hashed: np.ndarray, weight: np.ndarray, count:
         value = (log_scale[c] - r * (step - shift) - r).view(np.uint32)
         value = np.where(value & sign, ~value, value | sign).astype(np.uint64)  # sorts as the number does
         drawn = (hashed ^ (step.astype(np.int64).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))) & low
-        least = np.minimum.reduceat((value << np.uint64(32)) | drawn, begins) & low
-        out[own, k // rows] = w.mix(out[own, k // rows] * np.uint64(3) + least + np.uint64(1 + k))
+        out[own, k] = (np.minimum.reduceat((value << np.uint64(32)) | drawn, begins) & low) + np.uint64(1 + k)
+    return out
+
+
+def _keys(samples: np.ndarray, rows: int) -> np.ndarray:
+    """One key for each document and band of samples; documents without shingles keep 0."""
+    out = np.zeros((len(samples), samples.shape[1] // rows), np.uint64)
+    for k in range(samples.shape[1]):
+        out[:, k // rows] = w.mix(out[:, k // rows] * np.uint64(3) + samples[:, k])
     return out
 
 
+def _bands(document: np.ndarray, hashed: np.ndarray, weight: np.ndarray, count: int, bands: int, rows: int) -> np.ndarray:
+    return _keys(_samples(document, hashed, weight, count, bands * rows), rows)
+
+
+def _sketch(samples: np.ndarray) -> np.ndarray:
+    """``PLANES`` numbers for each document: bit i of them comes from what it draws in sample i, of the first 64."""
+    bits = w.mix(samples[:, :64])
+    place = np.arange(bits.shape[1], dtype=np.uint64)
+    return np.stack([(((bits >> np.uint64(p)) & np.uint64(1)) << place).sum(axis=1, dtype=np.uint64) for p in range(PLANES)], axis=1)
+
+
+def _may_be_near(left: Column, right: Column, samples: int, least: float) -> Column:
+    """Whether two sketches differ in no more samples than near copies do, by four standard deviations."""
+    differ = reduce(Column.bitwiseOR, [F.get(left, F.lit(p)).bitwiseXOR(F.get(right, F.lit(p))) for p in range(PLANES)])
+    return F.bit_count(differ) <= samples * (1 - least) + 4 * (samples * least * (1 - least)) ** 0.5
+
+
 def _similarity(left: w.Texts, right: w.Texts, rarity: np.ndarray) -> np.ndarray:
     """Weighted Jaccard similarity of each pair of texts; 0 where both have no words."""
     count = len(left.offsets) - 1
@@ -102,9 +130,12 @@ def grouped(docs: DataFrame, least: float = SIMILARITY, bands: int = BANDS, rows
     are near copies of each other; a null text is an empty one, and texts without words are near
     copies only of equal texts.
 
-    Within a band, documents are sorted so that those with more in common stand together, and each
-    is verified against the one before it and the first of its kind. So a group of any size takes
-    a number of comparisons in proportion to its documents.
+    Documents that agree on a band form a bucket. In rounds, the documents of a bucket are verified
+    against its most central ones, those that meet most others over all bands, unless they are
+    already linked. It ends when each two documents of every bucket are linked, directly or over
+    others, or were compared; texts are compared only where the samples leave room for ``least``,
+    which passes over fewer than 1 near pair in 10,000. So copies of one original take a number of comparisons in proportion
+    to their number, and only buckets of many documents that are no near copies take more.
 
     Rows that share a ``doc_id`` are one document and stay or go together. A null ``doc_id`` is
     replaced by a number above 2^62 made from the text. Columns named like the new ones are
@@ -134,35 +165,22 @@ def grouped(docs: DataFrame, least: float = SIMILARITY, bands: int = BANDS, rows
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in w.slices(batch.column("text"), _SLICE):
-                found = _bands(*_shingles(w.split(texts), rarity.value), len(texts.offsets) - 1, bands, rows)
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1, dtype=np.int32) * bands), pa.array(found.view(np.int64).ravel()))
-                yield pa.RecordBatch.from_arrays([batch.column("id")[texts.rows], batch.column("digest")[texts.rows], lists], ["id", "digest", "keys"])
+                samples = _samples(*_shingles(w.split(texts), rarity.value), len(texts.offsets) - 1, bands * rows)
+                lists = [pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1]), pa.array(x.view(np.int64).ravel())) for x in (_keys(samples, rows), _sketch(samples))]
+                yield pa.RecordBatch.from_arrays([batch.column("id")[texts.rows], batch.column("digest")[texts.rows], *lists], ["id", "digest", "keys", "sketch"])
 
-    signed = keyed.withColumn("digest", F.unhex(F.md5("text"))).select("id", "digest", "text").mapInArrow(sign, "id long, digest binary, keys array<long>")
+    signed = keyed.withColumn("digest", F.unhex(F.md5("text"))).select("id", "digest", "text").mapInArrow(sign, "id long, digest binary, keys array<long>, sketch array<long>")
     signed = stored(signed, "signatures")
     first = stored(signed.groupBy("digest").agg(F.min("id").alias("first")), "distinct-texts")
     copies = stored(signed.select("id", "digest").join(first, "digest").where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b")), "copies")
 
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_key, last, head = None, 0, 0
-        for batch in batches:
-            key, of = batch.column("key").to_numpy(), batch.column("id").to_numpy()
-            if not len(key):
-                continue
-            fresh = np.append(last_key is None or key[0] != last_key, key[1:] != key[:-1])
-            begins = np.where(fresh, np.arange(len(key)), -1)
-            at = np.maximum.accumulate(begins)
-            heads = np.where(at < 0, head, of[np.maximum(at, 0)])
-            before = np.append(last, of[:-1])
-            a, b = np.append(of[~fresh], of[~fresh]), np.append(before[~fresh], heads[~fresh])
-            last_key, last, head = key[-1], of[-1], heads[-1]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-
-    keys = signed.where(F.element_at("keys", 1) != 0).join(first, F.col("id") == F.col("first"), "left_semi")
-    keys = keys.select("id", "keys", F.posexplode("keys").alias("band", "key"))
-    keys = keys.select("key", F.element_at("keys", F.pmod(F.col("band") + 1, F.lit(bands)) + 1).alias("beside"), "id")
-    pairs = keys.repartitionByRange("key", "beside", "id").sortWithinPartitions("key", "beside", "id").mapInArrow(meet, "a long, b long")
-    pairs = stored(pairs.where("a <> b").distinct(), "candidates")
+    keys = signed.where(F.element_at("keys", 1) != 0).join(first, F.col("id") == F.col("first"), "left_semi").select("id", "sketch", F.explode("keys").alias("key"))
+    shared = stored(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "shared-keys")
+    members = stored(keys.join(shared, "key"), "bucket-sizes")
+    members = members.join(members.groupBy("id").agg(F.sum("n").alias("mates")), "id")
+    members = stored(members.select("key", "id", "sketch", "mates", F.col("id").alias("group")), "buckets")
+    # texts are large and candidates grow with them, so both are sorted rather than sent everywhere
+    texts = stored(keyed.join(members.select("id").distinct().hint("merge"), "id"), "candidate-texts")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,12 +189,27 @@ def grouped(docs: DataFrame, least: float = SIMILARITY, bands: int = BANDS, rows
                 near = pa.array(_similarity(*sides, rarity.value) >= least)
                 yield pa.RecordBatch.from_arrays([part.column("a").filter(near), part.column("b").filter(near)], ["a", "b"])
 
-    met = pairs.selectExpr("a id").union(pairs.selectExpr("b id")).distinct()
-    # texts are large and candidates grow with them, so both are sorted rather than sent everywhere
-    texts = stored(keyed.join(met.hint("merge"), "id"), "candidate-texts")
-    sides = pairs.hint("merge").join(texts.select(F.col("id").alias("a"), F.col("text").alias("left")), "a").join(texts.select(F.col("id").alias("b"), F.col("text").alias("right")).hint("merge"), "b")
-    near = stored(sides.select("a", "b", "left", "right").mapInArrow(verify, "a long, b long"), "near-copies")
-    groups = components(near.union(copies))
+    central = Window.partitionBy("key").orderBy(F.desc("mates"), "id")
+    links, tried, groups, heads_each = copies, None, None, 1
+    while not members.isEmpty():
+        heads = members.withColumn("rank", F.row_number().over(central)).where(F.col("rank") <= heads_each)
+        heads = stored(heads.groupBy("key").agg(F.collect_list(F.struct("id", "group", "sketch")).alias("heads")), "representatives")
+        fitting = F.filter("heads", lambda h: (h["group"] != F.col("group")) & _may_be_near(h["sketch"], F.col("sketch"), min(64, bands * rows), least))
+        pairs = members.join(heads, "key").select("id", F.explode(fitting["id"]).alias("head"))
+        pairs = pairs.selectExpr("least(id, head) a", "greatest(id, head) b").distinct()
+        pairs = stored(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs, "candidates")
+        tried = tried.union(pairs) if tried else pairs
+        sides = pairs.hint("merge").join(texts.select(F.col("id").alias("a"), F.col("text").alias("left")), "a").join(texts.select(F.col("id").alias("b"), F.col("text").alias("right")).hint("merge"), "b")
+        near = stored(sides.select("a", "b", "left", "right").mapInArrow(verify, "a long, b long"), "near-copies")
+        if not groups or not near.isEmpty():
+            links = links.union(near)
+            groups = components(links)
+        left = members.join(heads.select("key", F.explode(F.col("heads")["id"]).alias("id")), ["key", "id"], "left_anti").join(groups, F.col("id") == F.col("item"), "left")
+        left = stored(left.select("key", "id", "sketch", "mates", F.coalesce("component", "id").alias("group")), "buckets")
+        split = stored(left.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("key"), "split-buckets")
+        members = stored(left.join(split, "key", "left_semi"), "buckets")
+        heads_each = min(heads_each * 16, HEADS)
+    groups = groups or components(links)
     rows = docs.select(F.struct("*").alias("row"), own.alias("id")).join(groups, F.col("id") == F.col("item"), "left")
     group = F.coalesce("component", "id")
     return rows.select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in new], group.alias("group_id"), (group == F.col("id")).alias("kept"))

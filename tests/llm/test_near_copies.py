@@ -20,10 +20,10 @@ def jaccard(a, b):
     return sum((a & b).values()) / sum((a | b).values())
 
 
-def edited(rng, text, edits):
+def edited(rng, text, edits, by=lambda rng: f"new{rng.randrange(10**6)}"):
     words = text.split()
     for _ in range(edits):
-        words[rng.randrange(len(words))] = f"new{rng.randrange(10**6)}"
+        words[rng.randrange(len(words))] = by(rng)
     return " ".join(words)
 
 
@@ -51,6 +51,16 @@ def test_finds_planted_groups_and_leaves_others(spark):
     assert got == want
 
 
+def test_copies_edited_independently_stay_with_their_original(spark):
+    rng = random.Random(4)
+    base = " ".join(f"w{i}" for i in range(600))
+    copies = [edited(rng, base, 10, lambda rng: f"w{rng.randrange(600)}") for _ in range(500)]
+    near = [jaccard(base, c) for c in copies]
+    assert 0.83 < min(near) and sum(near) / 500 < 0.87 and jaccard(copies[0], copies[1]) < 0.78
+    docs = spark.createDataFrame([(i, c) for i, c in enumerate([*copies[:300], base, *copies[300:]])], "doc_id long, text string").repartition(5)
+    assert {r.group_id for r in grouped(docs).collect()} == {0}
+
+
 def test_odd_rows(spark):
     long = " ".join(map(str, range(50_000)))
     rows = [(1, None), (2, ""), (3, " "), (4, "a"), (5, "a"), (6, "a b c"), (7, "a b d"), (8, long), (9, long + " x"), (None, "z z"), (None, "y"), (10, "z z"), (10, "z z")]
