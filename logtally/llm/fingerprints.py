@@ -2,7 +2,8 @@
 
 A run of ``RUN`` words is chosen if the smallest hash among its inner runs of ``INNER`` words stands
 at its first or last place. Whether a run is chosen depends on its own words alone, so a passage has
-the same anchors in every document. The smallest hashes of all anchors are the fingerprint.
+the same anchors in every document. All anchors, each with its distance from the one before, are the
+fingerprint; so it grows with the text, and a shared passage shows however long the texts are.
 """
 
 from __future__ import annotations
@@ -11,8 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RUN, INNER = 8, 3
-#: Anchors in a fingerprint, each written as eight hexadecimal digits.
-KEPT = 64
 _SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -37,17 +36,21 @@ def with_anchors(docs: DataFrame, text: str = "text", name: str = "anchors") ->
 
 
 def fingerprint(anchors: str = "anchors") -> Column:
-    """The smallest anchor hashes of a text in order, as one string; empty without anchors."""
-    digits = F.transform(F.col(anchors)["hash"], lambda h: F.substring(F.lpad(F.hex(h), 16, "0"), 1, 8))
-    return F.array_join(F.slice(F.array_sort(F.array_distinct(digits)), 1, KEPT), "")
+    """All anchors of a text in order, as one string; empty without anchors.
+
+    Each has eight hexadecimal digits of its hash and one for the words since the anchor before, or
+    since the beginning. That is never more than ``RUN - INNER``, and the sum up to an anchor is its position.
+    """
+    before = lambda i: F.coalesce(F.get(F.col(anchors), i - 1)["start"], F.lit(0))
+    digits = lambda x, i: F.concat(F.substring(F.lpad(F.hex(x["hash"]), 16, "0"), 1, 8), F.hex(x["start"] - before(i)))
+    return F.array_join(F.transform(F.col(anchors), digits), "")
 
 
 def likeness(left: str, right: str) -> Column:
-    """Estimates from two fingerprints which part of their anchors two texts share, from 0 to 1.
+    """Which part of their distinct anchors two texts share at the same distance from the one before, from 0 to 1.
 
     Two empty fingerprints are alike.
     """
-    parts = lambda c: F.regexp_extract_all(F.col(c), F.lit("[0-9A-F]{8}"), F.lit(0))
-    smallest = F.slice(F.array_sort(F.array_union(parts(left), parts(right))), 1, KEPT)
-    shared = F.size(F.array_intersect(smallest, F.array_intersect(parts(left), parts(right))))
-    return F.when(F.col(left) == F.col(right), F.lit(1.0)).otherwise(shared / F.greatest(F.size(smallest), F.lit(1)))
+    parts = lambda c: F.regexp_extract_all(F.col(c), F.lit("[0-9A-F]{9}"), F.lit(0))
+    shared, every = F.size(F.array_intersect(parts(left), parts(right))), F.size(F.array_union(parts(left), parts(right)))
+    return F.when(F.col(left) == F.col(right), F.lit(1.0)).otherwise(shared / F.greatest(every, F.lit(1)))

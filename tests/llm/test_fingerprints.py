@@ -28,5 +28,18 @@ def test_likeness(spark):
     assert (same, none, empty, short, gone) == (1, 0, 1, 1, 0) and 0.15 < half < 0.52
 
 
+def test_small_differences_and_shared_passages_of_long_texts_show(spark):
+    rng = random.Random(5)
+    words = lambda n: [f"w{rng.randrange(9000)}" for _ in range(n)]
+    long, other, passage = words(20_000), words(20_000), words(300)
+    rows = [(0, " ".join(long), " ".join(long[:9000] + words(12) + long[9012:])), (1, " ".join(long + passage), " ".join(passage + other))]
+    pairs = with_anchors(with_anchors(spark.createDataFrame(rows, "doc_id long, a string, b string"), "a", "x"), "b", "y")
+    pairs = pairs.select("doc_id", "x", fingerprint("x").alias("f"), fingerprint("y").alias("g"))
+    sentence, shared = pairs.orderBy("doc_id").select("x", "f", likeness("f", "g").alias("near")).collect()
+    assert 0.99 < sentence.near < 1 and 0.004 < shared.near < 0.02
+    steps = [int(sentence.f[i], 16) for i in range(8, len(sentence.f), 9)]
+    assert [a.start for a in sentence.x] == [sum(steps[: i + 1]) for i in range(len(steps))]
+
+
 def test_empty_table(spark):
     assert with_anchors(spark.createDataFrame([], "text string, anchors int")).withColumn("x", F.lit(1)).count() == 0
