@@ -34,6 +34,7 @@ def test_notices_with_small_changes(spark):
 
 def test_notices_with_missing_and_inserted_words(spark):
     isc = "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted"
+    # a notice with changes made up for the test
     mit = NOTICES[0].text.replace("obtaining", "who is obtaining").replace("associated", "related").replace("documentation", "manual")
     docs = spark.createDataFrame([(1, f"(c) A. {isc}, provided that"), (2, mit), (3, "with or without fee is all that it says here")], "doc_id long, text string")
     one, two, three = ([(p.label, p.start) for p in r.places] for r in sorted(with_licences(docs).collect()))
