@@ -1,10 +1,10 @@
 """Removal of passages that occur before: every word that a repeated window of words covers.
 
 A window is ``window`` consecutive words of one document. Grouping every window of a corpus would
-move many times its text, so a count-min sketch goes first. Each window is counted under the
+move many times its text, so an exact count of fewer keys goes first. Each window is counted under the
 smallest hash among its runs of ``gram`` words; equal windows share that hash, hence the count of
 a cell is never below the count of any window in it. Tasks count their own cells, the counts are
-merged, and a second pass groups exactly those windows whose cell was seen twice. The sketch can
+merged, and a second pass groups exactly those windows whose cell was seen twice. The count can
 only name too many windows, never too few. It is a table of cells spread over the cluster, about
 one for seven words of text, so it grows with the corpus without being held in one place.
 """
@@ -27,7 +27,7 @@ _OUT = ("n_words", "n_removed", "kept_text")
 
 
 def _windows(words: w.Words, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word, document and sketch cell of every window, and the hashes of all word runs behind them."""
+    """First word, document and cell of every window, and the hashes of all word runs behind them."""
     start, count = w.starts_within(words.first, window)
     least = w.sliding(np.minimum, w.grams(words.hash, gram), window - gram + 1)
     return start, np.repeat(np.arange(len(count)), count), least[start]
