@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache, reduce
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -104,7 +105,7 @@ def _sketch(samples: np.ndarray) -> np.ndarray:
 def _may_be_near(left: Column, right: Column, samples: int, least: float) -> Column:
     """Whether two sketches differ in no more samples than near copies do, by four standard deviations."""
     differ = reduce(Column.bitwiseOR, [F.get(left, F.lit(p)).bitwiseXOR(F.get(right, F.lit(p))) for p in range(PLANES)])
-    return F.bit_count(differ) <= samples * (1 - least) + 4 * (samples * least * (1 - least)) ** 0.5
+    return F.bit_count(differ) <= ceil(samples * (1 - least) + 4 * (samples * least * (1 - least)) ** 0.5)
 
 
 def _similarity(left: w.Texts, right: w.Texts, rarity: np.ndarray) -> np.ndarray:
