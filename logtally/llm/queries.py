@@ -14,7 +14,9 @@ from logtally.llm.licences import PHRASES, with_licences
 from logtally.llm.mixing import mixed
 from logtally.llm.near_copies import grouped
 from logtally.llm.packing import packed
+from logtally.llm.personal_data import KINDS, with_personal_data
 from logtally.llm.quality import learned, with_scores
+from logtally.llm.ranked_search import ranked
 from logtally.llm.repeated_text import without_repeats
 from logtally.llm.token_counts import total_tokens, with_prefix_counts
 from logtally.llm.url_templates import judged
@@ -98,3 +100,17 @@ def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether to allow or block the url of every page, by rule or by what is known of urls like it."""
     return judged(read_table(spark, tables_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def documents_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much personal data every document holds, and where; values without a fixed form are in ``spans`` alone."""
+    found = with_personal_data(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    kind = lambda s: F.element_at(F.array(*map(F.lit, KINDS)), s["kind"] + 1)
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", kind(s), s["start"].cast("string"), s["end"].cast("string"))), ",")
+    counts = [F.size(F.filter("known", lambda s: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
+    return found.select("doc_id", *counts, F.sha2(listed("known"), 256).alias("base_sha256"), listed(F.array_sort(F.concat("known", "learned"))).alias("spans"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best, to see what the corpus gives away."""
+    return ranked(read_table(spark, tables_dir, "benchmark"), read_table(spark, tables_dir, "documents"))
