@@ -28,8 +28,6 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 4
 PLACES = 1 << 16
-#: Most documents of a bucket that the others are compared with in one round.
-HEADS = 512
 #: Bits kept of every sample to tell unlike documents without their texts.
 PLANES = 4
 _SLICE = 1 << 19
@@ -122,6 +120,32 @@ def _similarity(left: w.Texts, right: w.Texts, rarity: np.ndarray) -> np.ndarray
     return shared / np.where(total > 0, total, 1)
 
 
+def _sharing_rare_shingles(weighed: DataFrame, least: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of documents of different groups that may reach a similarity.
+
+    ``weighed`` has a row for each ``shingle`` of a document ``id`` with its ``weight``, the
+    document's ``total`` and its ``group``. Two documents share at least ``least / (1 + least)`` of
+    their weights together if they are as similar as that. With all shingles in one order, the
+    first that they share has then no more before it than the rest of either; so it is among the
+    first fifth of both at a similarity of 0.8. Rare shingles come first, which few documents share:
+    copies whose own changes fill that part meet nobody.
+    """
+    counts = weighed.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
+    order = Window.partitionBy("id").orderBy("n", "shingle").rowsBetween(Window.unboundedPreceding, -1)
+    placed = weighed.join(counts, "shingle").withColumn("ahead", F.coalesce(F.sum("weight").over(order), F.lit(0.0)))
+    slack = 1 - 1e-6
+    placed = placed.where((F.col("low") != F.col("high")) & ((F.col("total") - F.col("ahead")) >= slack * least * F.col("total")))
+    placed = stored(placed.select("shingle", "id", "group", "total", (F.col("total") - F.col("ahead")).alias("left")), "rare-shingles")
+    # of the largest group at a shingle, documents only meet those of other groups
+    largest = placed.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle").agg(F.max(F.struct("n", "group")).alias("most"))
+    largest = stored(largest.select("shingle", F.col("most.group").alias("main")), "largest-groups")
+    other = placed.join(largest, "shingle").where("group <> main").select("shingle", *[F.col(c).alias(f"{c}2") for c in ("id", "group", "total", "left")], "main")
+    once = (F.col("group") == F.col("main")) | (F.col("id") < F.col("id2"))
+    enough = F.least("left", "left2") >= slack * least / (1 + least) * (F.col("total") + F.col("total2"))
+    pairs = placed.join(other, (placed["shingle"] == other["shingle"]) & (F.col("group") != F.col("group2")) & once & enough)
+    return pairs.selectExpr("least(id, id2) a", "greatest(id, id2) b").distinct()
+
+
 def grouped(docs: DataFrame, least: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Adds ``group_id`` and ``kept`` to documents: who are near copies, and which one to keep.
 
@@ -131,12 +155,12 @@ def grouped(docs: DataFrame, least: float = SIMILARITY, bands: int = BANDS, rows
     are near copies of each other; a null text is an empty one, and texts without words are near
     copies only of equal texts.
 
-    Documents that agree on a band form a bucket. In rounds, the documents of a bucket are verified
-    against its most central ones, those that meet most others over all bands, unless they are
-    already linked. It ends when each two documents of every bucket are linked, directly or over
-    others, or were compared; texts are compared only where the samples leave room for ``least``,
-    which passes over fewer than 1 near pair in 10,000. So copies of one original take a number of comparisons in proportion
-    to their number, and only buckets of many documents that are no near copies take more.
+    Documents that agree on a band form a bucket. First all are verified against the most central
+    one of their bucket, which meets most others over all bands, if the samples leave room for
+    ``least``; that passes over fewer than 1 near pair in 10,000. This links most copies of one
+    original. Where a bucket still holds several groups, its documents are compared across groups
+    if they share one of their rarest shingles, as all near copies do. So the comparisons grow with
+    the number of copies, and not with its square.
 
     Rows that share a ``doc_id`` are one document and stay or go together. A null ``doc_id`` is
     replaced by a number above 2^62 made from the text. Columns named like the new ones are
@@ -190,27 +214,38 @@ def grouped(docs: DataFrame, least: float = SIMILARITY, bands: int = BANDS, rows
                 near = pa.array(_similarity(*sides, rarity.value) >= least)
                 yield pa.RecordBatch.from_arrays([part.column("a").filter(near), part.column("b").filter(near)], ["a", "b"])
 
-    central = Window.partitionBy("key").orderBy(F.desc("mates"), "id")
-    links, tried, groups, heads_each = copies, None, None, 1
-    while not members.isEmpty():
-        heads = members.withColumn("rank", F.row_number().over(central)).where(F.col("rank") <= heads_each)
-        heads = stored(heads.groupBy("key").agg(F.collect_list(F.struct("id", "group", "sketch")).alias("heads")), "representatives")
-        fitting = F.filter("heads", lambda h: (h["group"] != F.col("group")) & _may_be_near(h["sketch"], F.col("sketch"), min(64, bands * rows), least))
-        pairs = members.join(heads, "key").select("id", F.explode(fitting["id"]).alias("head"))
-        pairs = pairs.selectExpr("least(id, head) a", "greatest(id, head) b").distinct()
-        pairs = stored(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs, "candidates")
-        tried = tried.union(pairs) if tried else pairs
+    def near(pairs: DataFrame) -> DataFrame:
+        """The pairs whose texts are near copies."""
         sides = pairs.hint("merge").join(texts.select(F.col("id").alias("a"), F.col("text").alias("left")), "a").join(texts.select(F.col("id").alias("b"), F.col("text").alias("right")).hint("merge"), "b")
-        near = stored(sides.select("a", "b", "left", "right").mapInArrow(verify, "a long, b long"), "near-copies")
-        if not groups or not near.isEmpty():
-            links = links.union(near)
-            groups = components(links)
-        left = members.join(heads.select("key", F.explode(F.col("heads")["id"]).alias("id")), ["key", "id"], "left_anti").join(groups, F.col("id") == F.col("item"), "left")
-        left = stored(left.select("key", "id", "sketch", "mates", F.coalesce("component", "id").alias("group")), "buckets")
-        split = stored(left.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("key"), "split-buckets")
-        members = stored(left.join(split, "key", "left_semi"), "buckets")
-        heads_each = min(heads_each * 16, HEADS)
-    groups = groups or components(links)
+        return stored(sides.select("a", "b", "left", "right").mapInArrow(verify, "a long, b long"), "near-copies")
+
+    # each document of a bucket meets the most central one
+    heads = members.groupBy("key").agg(F.min(F.struct((-F.col("mates")).alias("order"), F.col("id").alias("head"), F.col("sketch").alias("own"))).alias("first")).select("key", "first.*")
+    fitting = (F.col("id") != F.col("head")) & _may_be_near(F.col("own"), F.col("sketch"), min(64, bands * rows), least)
+    tried = stored(members.join(heads, "key").where(fitting).selectExpr("least(id, head) a", "greatest(id, head) b").distinct(), "candidates")
+    links = copies.union(near(tried))
+    groups = components(links)
+
+    # the others matter where a bucket still holds several groups
+    left = members.join(heads.select("key", F.col("head").alias("id")), ["key", "id"], "left_anti").join(groups, F.col("id") == F.col("item"), "left")
+    left = stored(left.select("key", "id", F.coalesce("component", "id").alias("group")), "buckets")
+    split = left.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("key")
+    rest = stored(left.join(split, "key", "left_semi").select("id", "group").distinct(), "open-documents")
+    if not rest.isEmpty():
+        def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in w.slices(batch.column("text"), _SLICE):
+                    document, hashed, weight = _shingles(w.split(part), rarity.value)
+                    own = [batch.column(c)[part.rows].take(pa.array(document)) for c in ("id", "group")]
+                    total = np.bincount(document, weight, len(part.offsets) - 1)[document]
+                    yield pa.RecordBatch.from_arrays([*own, pa.array(hashed.view(np.int64)), pa.array(weight.astype(float)), pa.array(total)], ["id", "group", "shingle", "weight", "total"])
+
+        open_texts = texts.join(rest, "id").select("id", "group", "text")
+        weighed = stored(open_texts.mapInArrow(weigh, "id long, group long, shingle long, weight double, total double"), "shingles")
+        pairs = stored(_sharing_rare_shingles(weighed, least).join(tried, ["a", "b"], "left_anti"), "candidates")
+        found = near(pairs)
+        if not found.isEmpty():
+            groups = components(links.union(found))
     rows = docs.select(F.struct("*").alias("row"), own.alias("id")).join(groups, F.col("id") == F.col("item"), "left")
     group = F.coalesce("component", "id")
     return rows.select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in new], group.alias("group_id"), (group == F.col("id")).alias("kept"))
