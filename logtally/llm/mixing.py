@@ -71,23 +71,25 @@ def mixed(docs: DataFrame, weights: DataFrame, share: float = 1.5, most_epochs:
     before = F.coalesce(F.sum("words").over(Window.partitionBy("of").orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     sums = groups.select(F.col("of").alias("cut_of"), "draw", "words", before.alias("before"))
     reached = (F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("words"))
+    # stored, so that Spark knows how few rows it has and leaves the texts where they are
     plan = plan.join(sums, F.col("of").eqNullSafe(F.col("cut_of")) & reached, "left").select(
         F.col("of").alias("planned"), "source_size", "target", "whole", F.col("draw").alias("cut"),
         ((F.col("rest") - F.col("before")) / F.col("words")).alias("part"))
+    plan = stored(plan, "mix-plan")
     once_more = F.when(F.col("draw") < F.col("cut"), F.col("size")).when(F.col("draw") == F.col("cut"), F.round(F.col("part") * F.col("size"))).otherwise(0)
     taken = (F.col("whole") * F.col("size") + once_more).cast("long")
     return sized.join(plan, F.col("of").eqNullSafe(F.col("planned"))).select("row.*", "size", "source_size", "target", taken.alias("taken"))
 
 
-def repeated(mix: DataFrame) -> DataFrame:
-    """The documents of a mix as training rows: whole texts as often as taken, then the part left over.
+def repeated(mix: DataFrame, seed: int = 0) -> DataFrame:
+    """The documents of a mix as training rows: every text whole, as often as the mix takes it.
 
-    Takes the result of ``mixed`` and returns its rows with the new columns gone. A part is the
-    first words of a text, joined by one space.
+    Takes the result of ``mixed`` and returns its rows with the new columns gone. Where the mix
+    takes part of a text, a seeded hash takes the whole text with that probability, so a source
+    still meets its target on average and no text is cut.
     """
-    times = F.when(F.col("size") > 0, F.ceil(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
-    rows = mix.select(F.struct("*").alias("row"), F.explode(F.sequence(F.lit(1), F.greatest(times, F.lit(1)))).alias("turn")).where("row.taken > 0")
-    left = F.col("row.taken") - (F.col("turn") - 1) * F.col("row.size")
-    part = F.array_join(F.slice(F.regexp_extract_all("row.text", F.lit(WORD), F.lit(0)), 1, left.cast("int")), " ")
-    text = F.when(left < F.col("row.size"), part).otherwise(F.col("row.text"))
-    return rows.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in mix.columns if c not in _NEW])
+    taken = F.when(F.col("size") > 0, F.col("taken") / F.col("size")).otherwise(0.0)
+    draw = F.pmod(F.xxhash64(F.lit("part"), F.lit(seed), F.col("doc_id"), F.col("text")), F.lit(1 << 30)) / (1 << 30)
+    times = (F.floor(taken) + (draw < taken - F.floor(taken)).cast("long")).cast("int")
+    rows = mix.select(F.struct("*").alias("row"), F.explode(F.array_repeat(F.lit(0), times)).alias("turn"))
+    return rows.select(*[F.col("row")[c].alias(c) for c in mix.columns if c not in _NEW])

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,7 +40,12 @@ def test_targets_and_repeats(spark):
     assert len(rows) == 1172 and all(0 <= r.taken <= 2 * r.size for r in rows)
     out = repeated(mix)
     assert out.columns == docs.columns
-    assert out.agg(F.sum(F.size(F.split("text", " ")))).first()[0] == sum(r.taken for r in rows)
+    known, times = {r.doc_id: r for r in rows}, Counter()
+    for r in out.collect():
+        assert r.text == known[r.doc_id].text
+        times[r.doc_id] += 1
+    assert all(abs(times[i] * r.size - r.taken) < r.size for i, r in known.items() if r.size)
+    assert abs(sum(times[i] * r.size for i, r in known.items()) - sum(r.taken for r in rows)) < 200
 
 
 def test_clashing_columns_repeated_rows_and_empty_table(spark):
