@@ -11,8 +11,7 @@ from logtally import DEFAULT_LEVELS
 from logtally.functions.patterns import PATTERN, instance_starts
 from logtally.functions.text import space_tokens, whitespace_tokens
 from logtally.functions.times import STRICT_TIME
-from logtally.operators.records import parse_record_line
-from logtally.functions.times import date_from_source
+from logtally.operators.records import with_record
 
 
 def level_hit_array(line: Column, levels: Sequence[str] = DEFAULT_LEVELS) -> Column:
@@ -58,8 +57,7 @@ def shape_of(record: Column, line: Column) -> Column:
 
 def with_line_shape(lines: DataFrame) -> DataFrame:
     """Adds ``shape``: the first of SHAPES that fits the line."""
-    line = F.col("line")
-    return lines.withColumn("shape", shape_of(parse_record_line(line, date_from_source(F.col("source"))), line))
+    return with_record(lines).withColumn("shape", shape_of(F.col("_rec"), F.col("line"))).drop("_rec")
 
 
 def line_shape_profile(lines: DataFrame) -> DataFrame:

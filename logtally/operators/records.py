@@ -22,35 +22,34 @@ def _after(text: Column, part: Column, gap: int) -> Column:
     return text.substr(F.length(part) + gap + 1, F.length(text))
 
 
-def parse_record_line(line: Column, log_date: Column) -> Column:
-    """Struct (ts, thread, level, logger, message) of a record line, or null.
+def with_record(lines: DataFrame, name: str = "_rec") -> DataFrame:
+    """Adds ``name``: struct (ts, thread, level, logger, message) of a record line, else null.
 
-    ``ts`` is ``log_date`` plus the time of day; the logger is null in layout A. One pattern
-    checks the whole head of the line; the fields are then cut out by position.
+    Takes ``source`` and ``line`` (without its trailing CR). ``ts`` is the date in the source path
+    plus the time of day; the logger is null in layout A. One pattern checks the head of the line;
+    the fields are cut out from left to right, each step by the names of the step before, so
+    no expression holds another one twice.
     """
-    head_ok = line.rlike(RECORD_HEAD)
-    time_text = F.substring(line, 1, 12)
-    bracket = line.substr(F.lit(15), F.length(line))
-    thread = F.substring_index(bracket, "]", 1)
-    tail = _after(bracket, thread, 2)
-    level = F.substring_index(tail, " ", 1)
-    rest = F.ltrim(_after(tail, level, 0))
-    named = F.substring_index(rest, " ", 1)
-    plain = rest.startswith("- ")
-    with_logger = _after(rest, named, 0).startswith(" - ")
-    logger = F.when(~plain, named)
+    line, kept = F.col("line"), lines.columns
+    steps = [
+        {"_date": date_from_source(F.col("source")), "_head": line.rlike(RECORD_HEAD), "_time": F.substring(line, 1, 12), "_bracket": line.substr(F.lit(15), F.length(line))},
+        {"_thread": F.substring_index("_bracket", "]", 1)},
+        {"_tail": _after(F.col("_bracket"), F.col("_thread"), 2)},
+        {"_level": F.substring_index("_tail", " ", 1)},
+        {"_rest": F.ltrim(_after(F.col("_tail"), F.col("_level"), 0))},
+        {"_named": F.substring_index("_rest", " ", 1), "_plain": F.col("_rest").startswith("- ")},
+    ]
+    for step in steps:
+        lines = lines.select("*", *[c.alias(k) for k, c in step.items()])
+    date, time, rest, named, plain = (F.col(c) for c in ("_date", "_time", "_rest", "_named", "_plain"))
+    secs = F.substring(time, 7, 2).cast("int") + F.substring(time, 10, 3).cast("decimal(10,3)") / 1000
+    ts = F.make_timestamp_ntz(F.year(date), F.month(date), F.dayofmonth(date), F.substring(time, 1, 2).cast("int"),
+                              F.substring(time, 4, 2).cast("int"), secs.cast("decimal(16,6)"))
     message = F.when(plain, rest.substr(F.lit(3), F.length(rest))).otherwise(_after(rest, named, 3))
-    secs = (F.substring(time_text, 7, 2).cast("int") + F.substring(time_text, 10, 3).cast("decimal(10,3)") / 1000)
-    ts = F.make_timestamp_ntz(
-        F.year(log_date), F.month(log_date), F.dayofmonth(log_date),
-        F.substring(time_text, 1, 2).cast("int"), F.substring(time_text, 4, 2).cast("int"),
-        secs.cast("decimal(16,6)"),
-    )
-    record = F.struct(
-        ts.alias("ts"), thread.alias("thread"), level.alias("level"),
-        logger.alias("logger"), message.alias("message"),
-    )
-    return F.when(line.isNotNull() & head_ok & (plain | with_logger), record)
+    record = F.struct(ts.alias("ts"), F.col("_thread").alias("thread"), F.col("_level").alias("level"),
+                      F.when(~plain, named).alias("logger"), message.alias("message"))
+    with_logger = _after(rest, named, 0).startswith(" - ")
+    return lines.select(*kept, F.when(F.col("_head") & (plain | with_logger), record).alias(name))
 
 
 def parse_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -60,9 +59,7 @@ def parse_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     carry more columns (host, received_at), which are kept. Returns ``(records, rejected)``:
     records add ts, thread, level, logger, message; rejected are the other non-null lines.
     """
-    parsed = lines.where(F.col("line").isNotNull()).withColumn(
-        "_rec", parse_record_line(F.col("line"), date_from_source(F.col("source")))
-    )
+    parsed = with_record(lines.where(F.col("line").isNotNull()))
     keep = [c for c in lines.columns if c != "line"]
     records = parsed.where(F.col("_rec").isNotNull()).select(*keep, "_rec.*")
     rejected = parsed.where(F.col("_rec").isNull()).drop("_rec")
@@ -95,11 +92,10 @@ def record_values(log_lines: DataFrame, values, records_only: bool = True) -> Da
     carries these values instead of the text. With ``records_only`` the result keeps record
     lines only. Columns: source, line_no, received_at, host and the named values.
     """
-    line = strip_one_cr(F.col("line"))
-    parsed = log_lines.select("source", "line_no", "received_at", "host", line.alias("_line"),
-                              parse_record_line(line, date_from_source(F.col("source"))).alias("_rec"))
+    lines = log_lines.select("source", "line_no", "received_at", "host", strip_one_cr(F.col("line")).alias("line"))
     # The record is parsed once into its own column; the values below only read its fields.
-    named = values(F.col("_rec"), F.col("_line"))
+    parsed = with_record(lines)
+    named = values(F.col("_rec"), F.col("line"))
     df = parsed.select("source", "line_no", "received_at", "host", F.col("_rec").isNotNull().alias("_is_record"),
                        *[c.alias(k) for k, c in named.items()])
     first = first_delivery(df, ["host", "_is_record", *named])

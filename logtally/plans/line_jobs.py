@@ -13,10 +13,11 @@ from logtally.operators import record_stats as S
 from logtally.operators import reports as R
 from logtally.operators import sequences as Q
 from logtally.functions.patterns import PATTERN, longest_instance
-from logtally.operators.records import parse_record_line, parse_records, record_values
+from logtally.operators.context import error_context
+from logtally.operators.records import parse_records, record_values, with_record
 from logtally.operators.templates import mine_templates
 from logtally.sources.lines import delivered_lines, first_delivery
-from logtally.session import work_path, work_root
+from logtally.session import stored, work_path, work_root
 from logtally.sources.tables import read_table
 
 
@@ -84,21 +85,41 @@ def line_shape_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shapes.groupBy("host", "shape").agg(F.count(F.lit(1)).alias("n"))
 
 
-def stack_trace_grouping(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per record line followed by continuation lines, with the joined trace.
+def _traces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """source, line_no, record (level and ts), n_lines and trace of every record with a trace.
 
-    Copy removal carries flags, the record's level and the text of continuation lines only.
+    Copy removal carries flags, the record's level and time, and the text of continuation lines only.
     """
     def values(rec, line):
         cont = F.coalesce(line.rlike(L.CONTINUATION), F.lit(False))
         return {"present": line.isNotNull(), "is_record": rec.isNotNull(), "is_cont": cont,
-                "level": rec["level"], "line": F.when(cont, line)}
+                "record": F.struct(rec["level"].alias("level"), rec["ts"].alias("ts")), "line": F.when(cont, line)}
 
     facts = record_values(_log_lines(spark, tables_dir), values, records_only=False).where(F.col("present"))
     # The block scan and its per-block carry both read the facts: compute them once.
-    work_root(spark)
-    facts = facts.checkpoint(eager=True)
-    return Q.attach_continuations(facts, F.col("is_record"), F.col("is_cont"), F.col("level"))
+    facts = stored(facts, "line_facts")
+    return Q.attach_continuations(facts, F.col("is_record"), F.col("is_cont"), F.col("record")).withColumnRenamed("level", "record")
+
+
+def stack_trace_grouping(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per record line followed by continuation lines, with the joined trace."""
+    return _traces(spark, tables_dir).select("source", "line_no", "record.level", "n_lines", "trace")
+
+
+def crash_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stack traces that differ only in numbers, with how often, where and since when they occur."""
+    signature = F.regexp_replace("trace", "[0-9]+", "#").alias("signature")
+    traces = _traces(spark, tables_dir).select(signature, "source", "record.ts")
+    # per file first, so that a crash of the whole fleet is no single group of rows
+    files = traces.groupBy("signature", "source").agg(F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    return files.groupBy("signature").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_sources"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+
+
+def error_context_lines(spark: SparkSession, tables_dir: str, around: int = 5) -> DataFrame:
+    """Every ERROR record together with the lines up to five line numbers before and after it."""
+    lines = with_record(_delivered(spark, tables_dir))
+    is_error = F.coalesce(F.col("_rec.level") == "ERROR", F.lit(False))
+    return error_context(lines.select("source", "line_no", "line", is_error.alias("is_error")), around)
 
 
 def pattern_instances(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,8 +9,10 @@ from logtally.operators import approx as A
 from logtally.operators import forecast as F_
 from logtally.operators import record_stats as S
 from logtally.operators import sequences as Q
+from logtally.operators.components import linked_by_overlap
 from logtally.operators.records import render_line, render_log_lines as render
-from logtally.session import work_path
+from logtally.functions.times import truncate_ts
+from logtally.session import stored, work_path
 from logtally.sources.tables import read_table
 
 
@@ -117,3 +119,11 @@ def error_forecast_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each host's hourly ERROR counts learnt as a daily profile; forecasts for the next day."""
     counts = F_.hourly_counts(_records(spark, tables_dir), "ERROR")
     return F_.forecast_next_day(F_.fit_profile(counts))
+
+
+def host_error_components(spark: SparkSession, tables_dir: str, shared_minutes: int = 3) -> DataFrame:
+    """Hosts that fail together: linked where both log an ERROR in at least three minutes, directly or over others."""
+    errors = _records(spark, tables_dir).where("level = 'ERROR'")
+    found = stored(linked_by_overlap(errors.select(F.col("host").alias("item"), truncate_ts(F.col("ts"), 60).alias("mark")), shared_minutes), "host-components")
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return found.join(sizes, "component").select(F.col("item").alias("host"), "component", "size")

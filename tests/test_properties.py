@@ -114,14 +114,13 @@ def test_out_of_order_blocks_match_brute_force(spark, odd):
 
 def test_stack_traces_with_tiny_blocks(spark, odd):
     from logtally.operators import lines as L
-    from logtally.operators.records import parse_record_line
-    from logtally.functions.times import date_from_source
+    from logtally.operators.records import with_record
     from logtally.sources.lines import delivered_lines
 
     lines = delivered_lines(read_table(spark, odd, "log_lines")).where(F.col("line").isNotNull())
-    shaped = L.with_line_shape(lines)
+    shaped = with_record(L.with_line_shape(lines))
     rec = F.col("shape").isin("record_a", "record_b")
-    level = F.when(rec, parse_record_line(F.col("line"), date_from_source(F.col("source")))["level"])
+    level = F.when(rec, F.col("_rec.level"))
     cont = F.col("line").rlike(L.CONTINUATION)
     small_blocks = rows_of_spark(Q.attach_continuations(shaped, rec, cont, level, block_lines=2))
     large_blocks = rows_of_spark(Q.attach_continuations(shaped, rec, cont, level, block_lines=1 << 20))
