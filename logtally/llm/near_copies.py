@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.llm import words as w
-from logtally.llm.components import components
-from logtally.llm.stages import stored
+from logtally.operators.components import components
+from logtally.session import stored
 
 SHINGLE = 5
 SIMILARITY = 0.8

@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.llm.components import components
-from logtally.llm.stages import stored
+from logtally.operators.components import components
+from logtally.session import stored
 
 #: Vectors that the codebooks are fitted on, at most about so many.
 SAMPLE = 20_000

@@ -3,8 +3,8 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
-from logtally.llm.components import components
 from logtally.llm.vector_links import linked_vectors
+from logtally.operators.components import components
 
 
 def brute_force(ids, x, least):
