@@ -28,9 +28,17 @@ def clean_lines(lines: DataFrame, accepted: DataFrame) -> DataFrame:
         "source", "line_no", "host", "log_date", "layout", strip_one_cr(F.col("line")).alias("line"), "received_at")
 
 
-def quarantined_lines(lines: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Lines of sources that are not accepted, one row per (source, line_no)."""
-    return first_delivery(lines.join(accepted.select("source"), "source", "left_anti"), ["host", "line"])
+def sorted_lines(lines: DataFrame, accepted: DataFrame) -> DataFrame:
+    """All lines once, with ``accepted`` telling clean ones from those of sources that are not accepted.
+
+    Copies are removed in one pass over the lines, before they meet their files. Lines that are not
+    accepted keep the host they came with, and have neither date nor layout.
+    """
+    first = first_delivery(lines, ["host", "line"]).withColumnRenamed("host", "sender")
+    found = first.join(accepted.withColumn("known", F.lit(True)), "source", "left")
+    known = F.col("known").isNotNull()
+    columns = {"host": F.when(known, F.col("host")).otherwise(F.col("sender")), "line": F.when(known, strip_one_cr(F.col("line"))).otherwise(F.col("line"))}
+    return found.select(*[columns.get(c, F.col(c)).alias(c) for c in CLEAN_COLUMNS], known.alias("accepted"))
 
 
 def write_line_table(clean: DataFrame, path: str) -> None:

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally import DEFAULT_ERROR_LEVEL, DEFAULT_LEVELS
+from logtally.operators.reports import line_facts
+from logtally.session import stored
 
 
 def glob_prefix(glob: Column) -> Column:
@@ -40,13 +42,13 @@ def validate_requests(runs: DataFrame) -> DataFrame:
 
 
 def effective_runs(runs: DataFrame) -> DataFrame:
-    """Valid runs with defaults applied: run_id, input_glob, out_dir, interval_s, levels, error_level."""
+    """Valid runs with defaults applied: run_id, input_glob, out_dir, interval_s, levels, error_level, requested_at."""
     valid = validate_requests(runs).where(F.col("valid"))
     default_levels = F.array(*[F.lit(v) for v in DEFAULT_LEVELS])
     return valid.select(
         "run_id", "input_glob", "out_dir", F.col("interval_s").cast("int").alias("interval_s"),
         F.array_distinct(F.coalesce(F.col("levels"), default_levels)).alias("levels"),
-        F.coalesce(F.col("error_level"), F.lit(DEFAULT_ERROR_LEVEL)).alias("error_level"))
+        F.coalesce(F.col("error_level"), F.lit(DEFAULT_ERROR_LEVEL)).alias("error_level"), "requested_at")
 
 
 def glob_shape(glob: Column) -> Column:
@@ -87,9 +89,46 @@ def sources_of_runs(sources: DataFrame, runs: DataFrame) -> DataFrame:
     return plain.unionByName(tried)
 
 
-def lines_of_runs(lines: DataFrame, runs: DataFrame) -> DataFrame:
-    """Every (line, run) pair whose source matches the run's glob, with the run's columns.
+def run_cells(lines: DataFrame, runs: DataFrame) -> DataFrame:
+    """The report cells of every run over the lines its glob selects, counted once for all runs.
 
-    Globs meet the distinct sources only; lines then find their runs by source.
+    Tokens are counted by file, second and name, for all names that any run of the file asks for;
+    the runs then read those counts, so no line is copied for a run. Returns run_id, out_dir,
+    _interval, late, kind, bucket, level, source, line_no, line, n, len. ``late`` marks what comes from
+    lines first received after the run was requested (``requested_at``).
     """
-    return lines.join(sources_of_runs(lines.select("source").distinct(), runs), "source")
+    pairs = stored(sources_of_runs(lines.select("source").distinct(), runs), "sources-of-runs")
+    asked = pairs.groupBy("source").agg(
+        F.array_distinct(F.flatten(F.collect_set(F.array_union("levels", F.array("error_level"))))).alias("_names"),
+        F.collect_set("requested_at").alias("_times"))
+    # the latest request that a line came too late for
+    missed = F.array_max(F.filter("_times", lambda t: t < F.col("received_at")))
+    asked_lines = lines.join(asked, "source").withColumn("_missed", missed)
+    facts = line_facts(asked_lines, {"bucket", "total", "last_token", "quarantine"}, F.col("_names"), F.col("_names")[0], by=["_missed"])
+
+    def cell(kind, name=None, sec=None, length=None, tokens=None, line_no=None, line=None):
+        values = {"kind": (F.lit(kind), "string"), "name": (name, "string"), "sec": (sec, "bigint"), "len": (length, "bigint"),
+                  "tokens": (tokens, "array<string>"), "line_no": (line_no, "bigint"), "line": (line, "string")}
+        return F.struct(*[(F.lit(None) if c is None else c).cast(t).alias(k) for k, (c, t) in values.items()])
+
+    timed = F.filter(F.transform("hits", lambda t: cell("bucket", t, F.col("sec"))), lambda c: c["sec"].isNotNull())
+    bad = F.filter(F.array(cell("quarantine", tokens=F.array_sort(F.array_distinct("hits")), line_no=F.col("line_no"), line=F.col("bad_line"))), lambda c: c["line"].isNotNull())
+    cells = F.concat(timed, F.transform("ws_hits", lambda t: cell("total", t)), F.transform(F.array_distinct("hits"), lambda t: cell("last_token", t, length=F.col("last_len"))), bad)
+    counts = facts.select("source", "_missed", F.explode(cells).alias("c")).select("source", "_missed", "c.*")
+    counts = counts.groupBy("source", "_missed", "kind", "name", "sec", "tokens", "line_no", "line").agg(F.count(F.lit(1)).alias("n"), F.max("len").alias("len"))
+
+    wanted, is_error = F.array_contains("levels", F.col("name")), F.col("name") == F.col("error_level")
+    hit = F.arrays_overlap("tokens", F.array_union("levels", F.array("error_level")))
+    kinds = F.array(F.when(wanted | ((F.col("kind") == "quarantine") & hit), F.col("kind")), F.when((F.col("kind") == "bucket") & is_error, "error"))
+    late = F.coalesce(F.col("_missed") >= F.col("requested_at"), F.lit(False))
+    found = counts.join(pairs, "source").select(
+        "run_id", "out_dir", F.col("interval_s").alias("_interval"), late.alias("late"), F.explode(F.array_compact(kinds)).alias("kind"),
+        F.floor(F.col("sec") / F.col("interval_s")).cast("bigint").alias("bucket"), F.col("name").alias("level"),
+        F.when(F.col("kind") == "quarantine", F.col("source")).alias("source"), "line_no", "line", "n", "len")
+    keys = ["run_id", "out_dir", "_interval", "late", "kind", "bucket", "level", "source", "line_no", "line"]
+    return found.groupBy(*keys).agg(F.sum("n").alias("n"), F.max("len").alias("len"))
+
+
+def all_lines(cells: DataFrame) -> DataFrame:
+    """The cells of ``run_cells`` with late lines and others counted together."""
+    return cells.groupBy(*[c for c in cells.columns if c not in ("late", "n", "len")]).agg(F.sum("n").alias("n"), F.max("len").alias("len"))

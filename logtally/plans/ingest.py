@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logtally.operators import ingest as I
 from logtally.session import work_path
@@ -13,13 +12,12 @@ from logtally.sources.tables import read_table
 def ingest_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted files only, re-deliveries removed, file attributes attached, the rest quarantined.
 
-    Writes the line table partitioned by log_date and the quarantine, then returns the
-    written line table.
+    One pass writes both: ``accepted=true`` holds the line table and ``accepted=false`` the
+    quarantine, each partitioned by log_date. Returns the written line table.
     """
     lines = read_table(spark, tables_dir, "log_lines")
     accepted = I.accepted_files(read_table(spark, tables_dir, "log_files"))
-    root = work_path(spark, "ingest")
-    I.write_line_table(I.clean_lines(lines, accepted), f"{root}/lines")
-    I.quarantined_lines(lines, accepted).write.mode("overwrite").parquet(f"{root}/quarantine")
-    table = spark.read.parquet(f"{root}/lines")
-    return table.select(*[F.col(c) for c in I.CLEAN_COLUMNS])
+    path = work_path(spark, "ingested_lines")
+    found = I.sorted_lines(lines, accepted)
+    found.sortWithinPartitions("accepted", "log_date").write.partitionBy("accepted", "log_date").parquet(path)
+    return spark.read.schema(found.schema).parquet(path).where("accepted").select(*I.CLEAN_COLUMNS)

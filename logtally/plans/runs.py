@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from logtally.functions.times import label_of
 from logtally.operators.numbering import number_rows
-from logtally.operators.reports import report_cells
-from logtally.operators.requests import effective_runs, lines_of_runs, validate_requests
-from logtally.plans.report_files import KIND_OF_OUTPUT, OUTPUTS, output_lines
-from logtally.session import work_path
+from logtally.operators.requests import all_lines, effective_runs, run_cells, sources_of_runs, validate_requests
+from logtally.plans.report_files import OUTPUTS, output_lines
+from logtally.session import stored, work_path, work_root
 from logtally.sources.counts import read_bucket_counts as parse_saved, with_parsed_counts
 from logtally.sources.tables import read_table
 
@@ -36,29 +35,76 @@ def validate_report_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate_requests(read_table(spark, tables_dir, "report_runs")).select("run_id", "valid", "reason")
 
 
-def run_requested_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Runs every valid request over the lines its glob selects, in one pass for all runs.
+def _run_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    runs = effective_runs(read_table(spark, tables_dir, "report_runs"))
+    lines = read_table(spark, tables_dir, "log_lines").select("source", "line_no", "line", "received_at")
+    return stored(run_cells(lines, runs), "run_cells")
+
+
+def _outputs(cells: DataFrame) -> DataFrame:
+    return output_lines(all_lines(cells), F.col("_interval"), OUTPUTS, by=["run_id", "out_dir", "_interval"])
+
 
-    Rejected runs are written to ``rejected/``; each run's six outputs and its quarantined
-    lines are written under its out_dir. Returns run_id, report, position, line.
+def requested_reports_root(spark: SparkSession) -> str:
+    """Where the outputs of requested runs are kept: the same folder for every call in a work folder."""
+    return f"{work_root(spark).rstrip('/')}/requested_reports"
+
+
+def run_requested_reports(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Runs every valid request over the lines its glob selects, counting the lines once for all runs.
+
+    Under ``root``, rejected runs are written to ``rejected/``, the six outputs of each run under
+    its out_dir in ``reports/``, and its quarantined lines in ``quarantine/``; earlier outputs of
+    the same runs are replaced. Returns run_id, report, position, line.
     """
-    runs_table = read_table(spark, tables_dir, "report_runs")
-    root = work_path(spark, "requested_reports")
-    validate_requests(runs_table).where(~F.col("valid")).select("run_id", "reason").write.mode("overwrite").parquet(
-        f"{root}/rejected")
-    runs = effective_runs(runs_table)
-    lines = read_table(spark, tables_dir, "log_lines").select("source", "line_no", "line", "received_at")
-    selected = lines_of_runs(lines, runs).drop("input_glob")
-    kinds = {KIND_OF_OUTPUT[o] for o in OUTPUTS} | {"quarantine"}
-    cells = report_cells(selected, kinds, F.col("interval_s"), F.col("levels"), F.col("error_level"),
-                         by=["run_id", "out_dir"], copies_of=["run_id"]).checkpoint(eager=True)
-    out = output_lines(cells, F.col("_interval"), OUTPUTS, by=["run_id", "out_dir", "_interval"])
+    root = root or requested_reports_root(spark)
+    rejected = validate_requests(read_table(spark, tables_dir, "report_runs")).where(~F.col("valid"))
+    rejected.select("run_id", "reason").write.mode("overwrite").parquet(f"{root}/rejected")
+    cells = _run_cells(spark, tables_dir)
+    out = _outputs(cells)
     write_partitioned_reports(out, f"{root}/reports")
     (cells.where(F.col("kind") == "quarantine").select("run_id", "out_dir", "source", "line_no", "line")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("out_dir").parquet(f"{root}/quarantine"))
     return out.select("run_id", "report", "position", "line")
 
 
+def refresh_stale_runs(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Output lines that change because lines arrived after a run was requested: run_id, report, line, change.
+
+    ``change`` is ``added`` or ``removed``. Old and new version come from one count of the lines. The
+    outputs of runs with a change are rewritten under their out_dir in ``root``; those of the
+    others keep their files.
+    """
+    cells = _run_cells(spark, tables_dir)
+    new = stored(_outputs(cells), "new_outputs")
+    old = _outputs(cells.where(~F.col("late")))
+    both = new.select("run_id", "report", "line", F.lit(1).alias("side")).union(old.select("run_id", "report", "line", F.lit(-1).alias("side")))
+    sides = both.groupBy("run_id", "report", "line").agg(F.sum("side").alias("side")).where("side <> 0")
+    changes = stored(sides.select("run_id", "report", "line", F.when(F.col("side") > 0, "added").otherwise("removed").alias("change")), "changed_outputs")
+    stale = new.join(changes.select("run_id").distinct(), "run_id", "left_semi")
+    write_partitioned_reports(stale, f"{root or requested_reports_root(spark)}/reports")
+    return changes
+
+
+def saved_runs_parity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every saved stage-one count that a recount of the log lines doesn't confirm, and every count not saved.
+
+    Returns run_id, output, bucket, level, saved, recounted (null where a side has none) and
+    ``wrapped``: whether the two differ as a count kept in 32 bits does.
+    """
+    counts = all_lines(_run_cells(spark, tables_dir)).where(F.col("kind").isin("bucket", "error"))
+    recounted = counts.select("run_id", F.concat("kind", F.lit("_counts")).alias("output"), "bucket", "level", F.col("n").alias("recounted"))
+    valid = validate_requests(read_table(spark, tables_dir, "report_runs")).where("valid").select("run_id")
+    saved, _ = parse_saved(read_table(spark, tables_dir, "saved_counts"))
+    folder = F.try_element_at(F.split("file", "/"), F.lit(-2))
+    saved = saved.join(valid, "run_id", "left_semi").withColumn("output", folder).where(folder.isin("bucket_counts", "error_counts"))
+    saved = saved.groupBy("run_id", "output", "bucket", "level").agg(F.sum(F.col("n").cast("decimal(28,0)")).alias("saved"))
+    both = saved.join(recounted, ["run_id", "output", "bucket", "level"], "full")
+    apart = F.col("saved") - F.col("recounted")
+    wrapped = F.coalesce(apart % F.lit(1 << 32) == 0, F.lit(False))
+    return both.where(~F.coalesce(apart == 0, F.lit(False))).select("run_id", "output", "bucket", "level", "saved", "recounted", wrapped.alias("wrapped"))
+
+
 def read_bucket_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid saved count lines as typed rows; unreadable lines are written to quarantine."""
     counts, rejected = parse_saved(read_table(spark, tables_dir, "saved_counts"))
@@ -123,14 +169,12 @@ def report_run_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     checked = validate_requests(runs_table).select("run_id", "valid", "reason")
     runs = effective_runs(runs_table)
     lines = read_table(spark, tables_dir, "log_lines").select("source", "line_no", "line", "received_at")
-    selected = lines_of_runs(lines, runs).drop("input_glob")
-    cells = report_cells(selected, {"bucket", "quarantine"}, F.col("interval_s"), F.col("levels"), F.col("error_level"),
-                         by=["run_id"], copies_of=["run_id"])
-    counted = cells.groupBy("run_id").agg(
+    counted = run_cells(lines, runs).groupBy("run_id").agg(
         F.sum(F.when(F.col("kind") == "bucket", F.col("n"))).alias("n_hits"),
         F.count(F.when(F.col("kind") == "quarantine", 1)).alias("n_quarantined"))
-    chosen = selected.select("run_id", "source", "line_no").distinct().groupBy("run_id").agg(
-        F.countDistinct("source").alias("n_sources"), F.count(F.lit(1)).alias("n_lines"))
+    sizes = lines.select("source", "line_no").distinct().groupBy("source").agg(F.count(F.lit(1)).alias("n"))
+    chosen = sources_of_runs(sizes.select("source"), runs).join(sizes, "source").groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n_sources"), F.sum("n").alias("n_lines"))
     out = checked.join(chosen, "run_id", "left").join(counted, "run_id", "left")
     zero = F.lit(0).cast("bigint")
     return out.select("run_id", "valid", "reason",

@@ -24,14 +24,15 @@ from logtally.functions.text import strip_one_cr
 LINE_KEY = ("source", "line_no")
 
 
-def read_log_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_log_text(spark: SparkSession, paths: str | Sequence[str], line_end: str | None = None) -> DataFrame:
     """Reads text log files (a file, folder or glob; gzip is read transparently).
 
     One row per line: ``source`` (the file path) and ``line``. Files whose names start with
-    ``_`` or ``.`` are skipped, as Hadoop-style readers do.
+    ``_`` or ``.`` are skipped, as Hadoop-style readers do. Lines end at CR, LF or both, or only at
+    ``line_end`` if it is given, for files whose lines may hold line breaks.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    df = spark.read.text(paths)
+    df = spark.read.text(paths, lineSep=line_end)
     return df.select(F.col("_metadata.file_path").alias("source"), F.col("value").alias("line"))
 
 

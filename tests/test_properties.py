@@ -246,13 +246,13 @@ def test_scan_reads_only_needed_columns(spark, small):
 
 
 def test_glob_key_join_equals_pattern_join(spark, small):
-    from logtally.operators.requests import glob_regex, lines_of_runs
+    from logtally.operators.requests import glob_regex, sources_of_runs
 
     globs = ["logs/*/2026-03-07/", "logs/node-0001/*/", "logs/node-000*/2026-03-04/", "logs/*/*/app.00003.log.gz",
              "logs/nowhere/"]
     runs_df = spark.createDataFrame([(i, g) for i, g in enumerate(globs)], "run_id bigint, input_glob string")
     lines = read_table(spark, small, "log_lines").select("source", "line_no")
-    by_key = rows_of_spark(lines_of_runs(lines, runs_df).select("run_id", "source", "line_no"))
+    by_key = rows_of_spark(lines.join(sources_of_runs(lines.select("source").distinct(), runs_df), "source").select("run_id", "source", "line_no"))
     by_pattern = rows_of_spark(lines.join(runs_df.withColumn("pattern", glob_regex(F.col("input_glob"))), F.expr("source rlike pattern"))
                                .select("run_id", "source", "line_no"))
     assert by_key == by_pattern and len({r[0] for r in by_key}) >= 3

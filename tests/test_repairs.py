@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logtally.functions.times import label_of
 from logtally.operators.numbering import number_rows
-from logtally.operators.requests import lines_of_runs
+from logtally.operators.requests import sources_of_runs
 from logtally.operators.synth import generate_logs, with_injected_pattern
 from logtally.sources.sinks import paths_overlap
 
@@ -57,7 +57,7 @@ def test_runs_find_their_sources(spark):
     lines = spark.createDataFrame([(s, i) for i, s in enumerate(sources)], "source string, i int")
     runs = spark.createDataFrame(list(enumerate(globs)), "run_id int, input_glob string")
     got = {}
-    for r in lines_of_runs(lines, runs).collect():
+    for r in sources_of_runs(lines, runs).join(lines, "source").collect():
         got.setdefault(r.run_id, set()).add(r.i)
     assert got == want
 
