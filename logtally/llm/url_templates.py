@@ -19,6 +19,8 @@ FIXED_SHARE = 0.02
 PURITY = 0.8
 #: Urls, half of them bad, that are added to every template.
 SMOOTHING = 5.0
+#: The urls of a host are dealt to so many tasks, so a host may hold any part of all pages.
+SALTS = 32
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -56,7 +58,10 @@ def judged(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     """
     new = ("host", "path", "rule", "verdict")
     row = F.struct(*[pages[c] for c in pages.columns if c not in new])
-    urls = pages.select(row.alias("row"), host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
+    plain = [pages[c] for c, kind in pages.dtypes if not kind.startswith(("array", "map", "struct"))]
+    salt = F.pmod(F.xxhash64(*plain), F.lit(SALTS)).cast("int")
+    salted = lambda df: df.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    urls = pages.select(row.alias("row"), salt.alias("salt"), host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     rule = rule_for(F.col("host"), F.col("path"), list(rules))
     label = F.lit(None).cast("string")
     for name, verdict in rules.items():
@@ -71,7 +76,7 @@ def judged(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     fixed = fixed.groupBy("host").agg(F.collect_list(F.concat_ws("/", F.col("depth").cast("string"), "part")).alias("fixed"))
     known = F.coalesce("fixed", F.array().cast("array<string>"))
     shape = F.transform("parts", lambda part, depth: F.when(F.array_contains(known, F.concat_ws("/", depth.cast("string"), part)), part).otherwise("*"))
-    placed = urls.join(fixed, "host", "left").withColumn("template", F.concat_ws("/", shape))
+    placed = urls.join(salted(fixed), ["host", "salt"], "left").withColumn("template", F.concat_ws("/", shape))
 
     bad = F.sum((F.coalesce("label", F.lit("")) == "block").cast("double"))
     labelled = F.count("label").cast("double")
@@ -84,6 +89,6 @@ def judged(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     unknown = F.col("all_pages") - F.col("all_labelled") + SMOOTHING
     purity = (F.col("all_bad") + unknown * 0.5) / (F.col("all_labelled") + unknown)
     rejected = templates.join(merged, ["host", "depth", "branch"]).where(purity >= PURITY).select("host", "template", F.lit("block").alias("found"))
-    done = placed.join(rejected, ["host", "template"], "left")
+    done = placed.join(salted(rejected), ["host", "template", "salt"], "left")
     verdict = F.coalesce("label", "found", F.lit("allow"))
     return done.select(*[F.col("row")[c].alias(c) for c in pages.columns if c not in new], "host", "path", "rule", verdict.alias("verdict"))

@@ -29,9 +29,10 @@ CELL, BLOCK = 64, 512
 
 
 class Grid(NamedTuple):
-    """A codebook for each half, and the squared distance up to which cells are visited."""
+    """A codebook for each half, how far its words lie apart, and the squared distance up to which cells are visited."""
 
     words: tuple[np.ndarray, np.ndarray]
+    apart: tuple[np.ndarray, np.ndarray]
     reach: float
 
     def crossing(self, x: np.ndarray, half: int) -> np.ndarray:
@@ -41,8 +42,7 @@ class Grid(NamedTuple):
         x = x[:, :cut] if half == 0 else x[:, cut:]
         far = (words**2).sum(axis=1) - 2 * x @ words.T
         own = far.argmin(axis=1)
-        apart = np.sqrt(np.maximum(((words[:, None] - words) ** 2).sum(axis=2), 1e-24))
-        border = np.maximum(far - far[np.arange(len(x)), own][:, None], 0) / (2 * apart[own])
+        border = np.maximum(far - far[np.arange(len(x)), own][:, None], 0) / (2 * self.apart[half][own])
         border[np.arange(len(x)), own] = 0
         return border**2
 
@@ -67,6 +67,16 @@ class Grid(NamedTuple):
         return np.concatenate(rows), np.concatenate(cells)
 
 
+def _apart(words: np.ndarray) -> np.ndarray:
+    """Distance between every two code words, in memory for one number each."""
+    size = (words**2).sum(axis=1)
+    apart = words @ words.T
+    apart *= -2
+    apart += size[:, None]
+    apart += size
+    return np.sqrt(np.maximum(apart, 1e-24, out=apart), out=apart)
+
+
 def _codebook(x: np.ndarray, size: int, rng: np.random.Generator) -> np.ndarray:
     words = x[rng.choice(len(x), min(size, len(x)), replace=False)]
     for _ in range(8):
@@ -85,7 +95,8 @@ def fitted(x: np.ndarray, vectors: int, least: float, recall: float) -> Grid:
     """
     rng, cut = np.random.default_rng(0), x.shape[1] // 2
     size = max(1, min(round((vectors / CELL) ** 0.5), len(x) // 8))
-    grid = Grid((_codebook(x[:, :cut], size, rng), _codebook(x[:, cut:], size, rng)), 0.0)
+    words = _codebook(x[:, :cut], size, rng), _codebook(x[:, cut:], size, rng)
+    grid = Grid(words, (_apart(words[0]), _apart(words[1])), 0.0)
     tried = x[:4000]
     other = rng.standard_normal(tried.shape)
     other -= (other * tried).sum(axis=1)[:, None] * tried

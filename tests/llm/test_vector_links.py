@@ -1,9 +1,10 @@
 import os
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from logtally.llm.vector_links import linked_vectors
+from logtally.llm.vector_links import _apart, linked_vectors
 from logtally.operators.components import components
 
 
@@ -58,3 +59,12 @@ def test_components_of_paths_stars_and_rings(spark):
     got = components(spark.createDataFrame(edges, "a long, b long")).collect()
     assert len(got) == 201 + 300 + 50 and all(r.component == (0 if r.item < 999 else r.item // 1000 * 1000) for r in got)
     assert components(spark.createDataFrame([], "a long, b long")).withColumn("x", F.lit(1)).count() == 0
+
+
+def test_distances_of_code_words_stay_small():
+    words = np.random.default_rng(0).standard_normal((2500, 32))
+    tracemalloc.start()
+    apart = _apart(words)
+    assert tracemalloc.get_traced_memory()[1] < 200e6
+    tracemalloc.stop()
+    assert np.allclose(apart[7], np.linalg.norm(words - words[7], axis=1), atol=1e-6)
