@@ -12,7 +12,7 @@ from logtally.operators import sequences as Q
 from logtally.operators.components import linked_by_overlap
 from logtally.operators.records import render_line, render_log_lines as render
 from logtally.functions.times import truncate_ts
-from logtally.session import stored, work_path
+from logtally.session import output_folder, stored
 from logtally.sources.tables import read_table
 
 
@@ -65,8 +65,8 @@ def render_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return render(_records(spark, tables_dir), "B")
 
 
-def write_daily_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes records as layout A text files, one folder per calendar day of ts.
+def write_daily_log_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes records as layout A text files under ``out_dir``, one folder per calendar day of ts.
 
     Earlier folders of the same dates are replaced; other dates are left alone. Returns
     record_id, log_date and the rendered text.
@@ -75,7 +75,7 @@ def write_daily_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     daily = records.select(
         "record_id", F.to_date("ts").alias("log_date"),
         render_line(F.col("ts"), F.col("thread"), F.col("level"), F.col("logger"), F.col("message"), "A").alias("text"))
-    write_daily_logs(daily, work_path(spark, "daily_logs"))
+    write_daily_logs(daily, out_dir or output_folder(spark, "write_daily_log_files"))
     return daily
 
 

@@ -14,7 +14,7 @@ from logtally.functions.times import label_of
 from logtally.operators.numbering import number_rows
 from logtally.operators.requests import all_lines, effective_runs, run_cells, sources_of_runs, validate_requests
 from logtally.plans.report_files import OUTPUTS, output_lines
-from logtally.session import stored, work_path, work_root
+from logtally.session import output_folder, stored, work_path
 from logtally.sources.counts import read_bucket_counts as parse_saved, with_parsed_counts
 from logtally.sources.tables import read_table
 
@@ -47,7 +47,7 @@ def _outputs(cells: DataFrame) -> DataFrame:
 
 def requested_reports_root(spark: SparkSession) -> str:
     """Where the outputs of requested runs are kept: the same folder for every call in a work folder."""
-    return f"{work_root(spark).rstrip('/')}/requested_reports"
+    return output_folder(spark, "requested_reports")
 
 
 def run_requested_reports(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -63,7 +63,7 @@ def run_requested_reports(spark: SparkSession, tables_dir: str, root: str | None
     cells = _run_cells(spark, tables_dir)
     out = _outputs(cells)
     write_partitioned_reports(out, f"{root}/reports")
-    (cells.where(F.col("kind") == "quarantine").select("run_id", "out_dir", "source", "line_no", "line")
+    (cells.where(F.col("kind") == "quarantine").select("run_id", "out_dir", "source", "line_no", "line", "n")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("out_dir").parquet(f"{root}/quarantine"))
     return out.select("run_id", "report", "position", "line")
 

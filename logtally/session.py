@@ -63,6 +63,11 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def output_folder(spark: SparkSession, name: str) -> str:
+    """The folder under the shared work folder for a job's outputs: the same for every run of the job."""
+    return f"{work_root(spark).rstrip('/')}/outputs/{name}"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Writes a table to the shared work folder and reads it back.
 

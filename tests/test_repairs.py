@@ -5,8 +5,13 @@ from pyspark.sql import functions as F
 
 from logtally.functions.times import label_of
 from logtally.operators.numbering import number_rows
+from logtally.operators.records import render_log_lines
+from logtally.operators.reports import level_totals
 from logtally.operators.requests import sources_of_runs
 from logtally.operators.synth import generate_logs, with_injected_pattern
+from logtally.plans.line_reports import level_totals_report
+from logtally.plans.report_files import run_reports
+from logtally.session import output_folder
 from logtally.sources.sinks import paths_overlap
 
 
@@ -43,6 +48,24 @@ def test_generated_logs_render_and_report(spark):
     first = logs.orderBy("id").first()
     assert str(first.ts) == "2026-03-02 10:00:00" and (first.thread, first.logger) == ("worker 1", "app.Main")
     assert logs.where("level = 'ERROR'").count() == pytest.approx(200, abs=75)
+    lines = render_log_lines(logs.withColumn("record_id", F.col("id")), "B").select("line")
+    hits = {r.level: r.n for r in level_totals(lines).collect()}
+    assert hits == {r.level: r["count"] for r in logs.where("level <> 'TRACE'").groupBy("level").count().collect()}
+
+
+def test_a_rerun_replaces_the_files(spark, data_root, tmp_path):
+    for out, given in ((output_folder(spark, "level_totals_report"), {}), (str(tmp_path / "out"), {"out_dir": str(tmp_path / "out")})):
+        for folder in ("odd", "sf0.001"):
+            totals = level_totals_report(spark, str(data_root / folder), **given).collect()
+            assert sorted(r.value for r in spark.read.text(f"{out}/level_totals").collect()) == sorted(f"{r.level},{r.n}" for r in totals)
+
+
+def test_equal_unreadable_lines_are_counted(spark, tmp_path):
+    # made-up lines without a time
+    lines = spark.createDataFrame([("ERROR no time",)] * 3 + [("INFO neither",)], "line string")
+    run_reports(lines, str(tmp_path / "out"))
+    kept = spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect()
+    assert {r.line: r.n for r in kept} == {"ERROR no time": 3, "INFO neither": 1}
 
 
 def test_overlap_compares_whole_folders():
