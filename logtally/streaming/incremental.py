@@ -7,9 +7,8 @@ Layout under ``root`` (all Parquet, partitioned by ``batch``):
 - ``deltas/``: each batch's contribution to the job's output;
 - ``batches/``: one row per finished batch.
 
-Jobs with a summed output keep ``table/`` as well: the whole output after each batch, made
-from the previous batch's snapshot plus this batch's delta, so a batch costs the size of the
-output and of its own lines, not of the history.
+Jobs with a summed output keep it in a ``SummedTable``, which rewrites only the dates that a batch
+adds to.
 
 A batch counts a line when the line is new: not in ``seen`` from another batch. Within the
 batch the earliest received copy wins. All writes replace the batch's own partition, so a
@@ -22,6 +21,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from logtally.functions.times import date_from_source
@@ -33,6 +33,20 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
 
 
+#: Columns of the ledger's own tables. Named, they need not be looked up in the files at every batch.
+LEDGER_COLUMNS = {"seen": "source string, line_no bigint, log_date date, batch bigint", "batches": "finished_at timestamp, batch bigint"}
+
+
+def _read(spark: SparkSession, path: str, columns: str | StructType | None = None) -> DataFrame | None:
+    """The table at ``path``, or None where no row was ever written."""
+    try:
+        return (spark.read.schema(columns) if columns else spark.read).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 class LineLedger:
     """Remembers processed batches and counted lines of one incremental job."""
 
@@ -42,12 +56,7 @@ class LineLedger:
 
     def table(self, name: str) -> DataFrame | None:
         """One of the ledger's tables, or None before anything was written to it."""
-        try:
-            return self.spark.read.parquet(f"{self.root}/{name}")
-        except AnalysisException as e:
-            if e.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
+        return _read(self.spark, f"{self.root}/{name}", LEDGER_COLUMNS.get(name))
 
     def is_done(self, batch_id: int) -> bool:
         """Whether the batch was already processed."""
@@ -73,9 +82,10 @@ class LineLedger:
             first = first.join(previous, list(LINE_KEY), "left_anti")
         return first
 
-    def deltas(self) -> DataFrame | None:
-        """All batches' contributions (None before the first batch)."""
-        return self.table("deltas")
+    def delta(self, batch_id: int) -> DataFrame | None:
+        """What a batch contributed (None before any batch did)."""
+        deltas = self.table("deltas")
+        return None if deltas is None else deltas.where(F.col("batch") == batch_id).drop("batch")
 
     def process(self, batch: DataFrame, batch_id: int, payload: Sequence[str],
                 delta_of: Callable[[DataFrame], DataFrame],
@@ -124,8 +134,53 @@ class LineLedger:
                      f"{self.root}/batches", batch_id)
 
 
-def summed(deltas: DataFrame | None, keys: Sequence[str], empty: DataFrame) -> DataFrame:
-    """Rows summed by key (``empty`` when there is nothing yet)."""
-    if deltas is None:
-        return empty
-    return deltas.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("n"))
+class SummedTable:
+    """Counts by key that batches add to, cut in slices by date; a batch rewrites only its dates.
+
+    ``slices/`` holds each version of a slice in a folder of its own, named after the batch that wrote it.
+    ``versions/`` names the version of every slice after each batch. Readers ask for the slices of
+    a finished batch, so they never see half of an update, and a batch that is replayed starts
+    from the same slices as before. Earlier versions stay on disk.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, empty: DataFrame):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.empty = empty
+        self.keys = [c for c in empty.columns if c != "n"]
+        date = F.col("log_date").cast("string") if "log_date" in self.keys else F.lit(None)
+        self._slice = F.concat(F.lit("of_"), F.coalesce(date, F.lit("no_date"))).alias("slice")
+
+    def _versions(self, batch_id: int | None) -> dict[str, int]:
+        """The version of each slice after a batch: one entry for each date."""
+        columns = "slice string, version bigint, batch bigint"
+        kept = None if batch_id is None else _read(self.spark, f"{self.root}/versions", columns)
+        return {} if kept is None else {r.slice: r.version for r in kept.where(F.col("batch") == batch_id).collect()}
+
+    def _rows(self, versions: dict[str, int]) -> DataFrame:
+        """The rows of these versions of slices; no other folder is read."""
+        if not versions:
+            return self.empty
+        columns = StructType([*self.empty.schema.fields]).add("slice", "string").add("version", "long")
+        names = [f"{name} {version}" for name, version in versions.items()]
+        slices = _read(self.spark, f"{self.root}/slices", columns)
+        return slices.where(F.concat_ws(" ", "slice", "version").isin(names)).select(self.empty.columns)
+
+    def after(self, batch_id: int | None) -> DataFrame:
+        """The whole table after a batch (empty before the first)."""
+        return self._rows(self._versions(batch_id))
+
+    def add(self, delta: DataFrame | None, batch_id: int, previous: int | None) -> tuple[DataFrame, DataFrame]:
+        """Adds a batch's counts to the table after ``previous``; returns its slices before and after."""
+        delta = self.empty if delta is None else delta.select(self.empty.columns)
+        touched = [r.slice for r in delta.select(self._slice).distinct().collect()]
+        versions = self._versions(previous)
+        before = self._rows({name: versions[name] for name in touched if name in versions})
+        now = dict.fromkeys(touched, batch_id)
+        if touched:
+            current = before.unionByName(delta).groupBy(*self.keys).agg(F.sum("n").cast("bigint").alias("n"))
+            (current.select("*", self._slice, F.lit(batch_id).cast("bigint").alias("version")).hint("rebalance", "slice")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("slice", "version").parquet(f"{self.root}/slices"))
+        after = self.spark.createDataFrame(list({**versions, **now}.items()), "slice string, version bigint")
+        _write_batch(after.coalesce(1), f"{self.root}/versions", batch_id)
+        return before, self._rows(now)

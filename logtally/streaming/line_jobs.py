@@ -18,13 +18,12 @@ from logtally.functions.text import strip_one_cr, whitespace_tokens
 from logtally.functions.times import date_from_source, label_of
 from logtally.operators import ingest as I
 from logtally.operators.reports import report_cells
-from logtally.streaming.incremental import LineLedger, summed
+from logtally.streaming.incremental import LineLedger, SummedTable
 
 LINE_COLUMNS = ("source", "line_no", "host", "line", "received_at")
 
 
 class _LineJob:
-    keys: tuple[str, ...] = ()
     payload: tuple[str, ...] = ("host", "line")
 
     def __init__(self, spark: SparkSession, root: str):
@@ -40,25 +39,13 @@ class _LineJob:
         """Counts one batch of collected lines (a no-op when it was already processed)."""
         self.ledger.process(batch, batch_id, self.payload, self.delta, self.publish)
 
-    def snapshot(self, batch_id: int | None) -> DataFrame:
-        """The summed output after ``batch_id`` (empty before the first batch)."""
-        if batch_id is None:
-            return self.empty()
-        try:
-            table = self.spark.read.parquet(f"{self.root}/table")
-        except AnalysisException as e:
-            if e.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.empty()
-        return table.where(F.col("batch") == batch_id).select(*self.keys, "n")
+    def table(self) -> SummedTable:
+        """The stored output."""
+        return SummedTable(self.spark, f"{self.root}/table", self.empty())
 
     def publish(self, batch_id: int) -> None:
-        """Writes the output after this batch: the previous snapshot plus this batch's delta."""
-        previous = self.snapshot(self.ledger.previous_batch(batch_id))
-        delta = self.ledger.deltas().where(F.col("batch") == batch_id).select(*self.keys, "n")
-        current = summed(previous.unionByName(delta), self.keys, self.empty())
-        (current.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{self.root}/table"))
+        """Adds this batch's delta to the output table."""
+        self.table().add(self.ledger.delta(batch_id), batch_id, self.ledger.previous_batch(batch_id))
 
     def empty(self) -> DataFrame:
         """The output with no rows."""
@@ -66,7 +53,7 @@ class _LineJob:
 
     def totals(self) -> DataFrame:
         """The summed output after the latest batch."""
-        return self.snapshot(self.ledger.latest_batch())
+        return self.table().after(self.ledger.latest_batch())
 
     def result(self) -> DataFrame:
         """The current output table."""
@@ -76,8 +63,6 @@ class _LineJob:
 class DailyLevelDistribution(_LineJob):
     """Task 1 per calendar date of the source path, 300-second buckets, kept current."""
 
-    keys = ("log_date", "bucket", "level")
-
     def __init__(self, spark: SparkSession, root: str, interval: int = 300):
         super().__init__(spark, root)
         self.interval = interval
@@ -98,8 +83,6 @@ class DailyLevelDistribution(_LineJob):
 class LevelTotals(_LineJob):
     """Task 3 totals (whitespace tokens equal to a level name), kept current."""
 
-    keys = ("level",)
-
     def delta(self, new: DataFrame) -> DataFrame:
         hits = F.filter(whitespace_tokens(strip_one_cr(F.col("line"))), lambda t: t.isin(list(DEFAULT_LEVELS)))
         return (new.where(F.col("line").isNotNull()).select(F.explode(hits).alias("level"))
@@ -116,8 +99,6 @@ class ErrorAlerts(_LineJob):
     threshold, so each is emitted once, also across restarts.
     """
 
-    keys = ("host", "log_date", "bucket")
-
     def __init__(self, spark: SparkSession, root: str, threshold: int = 5, interval: int = 60):
         super().__init__(spark, root)
         self.threshold = threshold
@@ -132,14 +113,13 @@ class ErrorAlerts(_LineJob):
         return self.spark.createDataFrame([], "host string, log_date date, bucket bigint, n bigint")
 
     def publish(self, batch_id: int) -> None:
-        """Writes the snapshot, then the alerts of the keys this batch took over the threshold."""
-        before = self.snapshot(self.ledger.previous_batch(batch_id)).withColumnRenamed("n", "n_before")
-        super().publish(batch_id)
-        after = self.snapshot(batch_id)
-        touched = self.ledger.deltas().where(F.col("batch") == batch_id).select(*self.keys)
-        crossed = (after.join(touched, list(self.keys), "left_semi").join(before, list(self.keys), "left")
-                   .where((F.col("n") >= self.threshold) & (F.coalesce("n_before", F.lit(0)) < self.threshold)))
-        (crossed.select(*self.keys, "n", F.lit(batch_id).cast("bigint").alias("batch")).write.mode("overwrite")
+        """Adds the batch's delta, then writes the alerts of the keys it took over the threshold."""
+        before, after = self.table().add(self.ledger.delta(batch_id), batch_id, self.ledger.previous_batch(batch_id))
+        keys = ("host", "log_date", "bucket")
+        told = before.where(F.col("n") >= self.threshold).select(*[F.col(k).alias(f"told_{k}") for k in keys])
+        same = [F.col(k).eqNullSafe(F.col(f"told_{k}")) for k in keys]
+        crossed = after.where(F.col("n") >= self.threshold).join(told, same, "left_anti")
+        (crossed.select(*keys, "n", F.lit(batch_id).cast("bigint").alias("batch")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{self.root}/alerts"))
 
     def result(self) -> DataFrame:

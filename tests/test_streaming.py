@@ -48,7 +48,9 @@ def test_replay_after_a_crash_between_writes(spark, tmp_path):
     done.process(_batch(spark, B0), 0)
     new = done.ledger.new_lines(_batch(spark, B1), 1, done.payload)
     _write_batch(done.delta(new), f"{root}/ledger/deltas", 1)
-    # The run stopped here: batch 1 wrote its deltas but was not recorded. A restart replays it.
+    done.publish(1)
+    # The run stopped here: batch 1 wrote its counts but was not recorded. A restart replays it.
+    assert sum(r.n for r in done.result().collect()) == 3
     again = LJ.DailyLevelDistribution(spark, root)
     again.process(_batch(spark, B1), 1)
     clean = LJ.DailyLevelDistribution(spark, str(tmp_path / "clean"))
@@ -56,6 +58,25 @@ def test_replay_after_a_crash_between_writes(spark, tmp_path):
     assert rows_of_spark(again.result()) == rows_of_spark(clean.result())
 
 
+def test_a_batch_rewrites_only_its_dates(spark, tmp_path):
+    def files():
+        return {p: p.stat().st_mtime_ns for p in (tmp_path / "job" / "table" / "slices").rglob("*.parquet")}
+
+    def line(day, n):
+        return (f"logs/h1/2026-03-0{day}/app.0.log", n, "h1", "09:00:01.000 [m] ERROR - a", f"2026-03-09 09:00:0{n}")
+
+    job = LJ.DailyLevelDistribution(spark, str(tmp_path / "job"))
+    job.process(_batch(spark, [line(1, 1), line(2, 1), ("no/date.log", 1, "h1", "09:00:01.000 [m] ERROR - a", "2026-03-09 09:00:00")]), 0)
+    first = files()
+    job.process(_batch(spark, [line(2, 2), line(2, 1)]), 1)
+    second = files()
+    assert first.items() <= second.items()
+    assert {p.parent.parent.name for p in second.keys() - first.keys()} == {"slice=of_2026-03-02"}
+    job.process(_batch(spark, [(SRC, 1, "h1", None, "2026-03-09 10:00:00")]), 2)
+    assert files() == second
+    assert {str(r.log_date): r.n for r in job.result().collect()} == {"None": 1, "2026-03-01": 1, "2026-03-02": 2}
+
+
 def test_alerts_are_emitted_once(spark, tmp_path):
     rows = [(SRC, i, "h1", f"09:00:{i:02d}.000 [m] ERROR - x", f"2026-03-02 09:01:{i:02d}") for i in range(1, 9)]
     job = LJ.ErrorAlerts(spark, str(tmp_path / "alerts"), threshold=5)
