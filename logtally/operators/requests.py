@@ -89,46 +89,75 @@ def sources_of_runs(sources: DataFrame, runs: DataFrame) -> DataFrame:
     return plain.unionByName(tried)
 
 
-def run_cells(lines: DataFrame, runs: DataFrame) -> DataFrame:
-    """The report cells of every run over the lines its glob selects, counted once for all runs.
+def selected_lines(lines: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The small values of every line that a run selects, read once for all runs, and the globs of each file.
 
-    Tokens are counted by file, second and name, for all names that any run of the file asks for;
-    the runs then read those counts, so no line is copied for a run. Returns run_id, out_dir,
-    _interval, late, kind, bucket, level, source, line_no, line, n, len. ``late`` marks what comes from
-    lines first received after the run was requested (``requested_at``).
+    Returns ``(facts, files)``: the columns of ``line_facts`` for all names that a run of the file asks
+    for, and source, input_glob, _times for each glob that selects a file. Runs may share a glob, so
+    what follows grows with the distinct globs of a file and not with its runs.
     """
-    pairs = stored(sources_of_runs(lines.select("source").distinct(), runs), "sources-of-runs")
-    asked = pairs.groupBy("source").agg(
+    globs = runs.groupBy("input_glob").agg(
         F.array_distinct(F.flatten(F.collect_set(F.array_union("levels", F.array("error_level"))))).alias("_names"),
         F.collect_set("requested_at").alias("_times"))
-    # the latest request that a line came too late for
-    missed = F.array_max(F.filter("_times", lambda t: t < F.col("received_at")))
-    asked_lines = lines.join(asked, "source").withColumn("_missed", missed)
-    facts = line_facts(asked_lines, {"bucket", "total", "last_token", "quarantine"}, F.col("_names"), F.col("_names")[0], by=["_missed"])
-
-    def cell(kind, name=None, sec=None, length=None, tokens=None, line_no=None, line=None):
-        values = {"kind": (F.lit(kind), "string"), "name": (name, "string"), "sec": (sec, "bigint"), "len": (length, "bigint"),
-                  "tokens": (tokens, "array<string>"), "line_no": (line_no, "bigint"), "line": (line, "string")}
-        return F.struct(*[(F.lit(None) if c is None else c).cast(t).alias(k) for k, (c, t) in values.items()])
-
-    timed = F.filter(F.transform("hits", lambda t: cell("bucket", t, F.col("sec"))), lambda c: c["sec"].isNotNull())
-    bad = F.filter(F.array(cell("quarantine", tokens=F.array_sort(F.array_distinct("hits")), line_no=F.col("line_no"), line=F.col("bad_line"))), lambda c: c["line"].isNotNull())
-    cells = F.concat(timed, F.transform("ws_hits", lambda t: cell("total", t)), F.transform(F.array_distinct("hits"), lambda t: cell("last_token", t, length=F.col("last_len"))), bad)
-    counts = facts.select("source", "_missed", F.explode(cells).alias("c")).select("source", "_missed", "c.*")
-    counts = counts.groupBy("source", "_missed", "kind", "name", "sec", "tokens", "line_no", "line").agg(F.count(F.lit(1)).alias("n"), F.max("len").alias("len"))
+    files = stored(sources_of_runs(lines.select("source").distinct(), globs), "globs-of-sources")
+    asked = files.groupBy("source").agg(F.array_distinct(F.flatten(F.collect_set("_names"))).alias("_names"))
+    facts = line_facts(lines.join(asked, "source"), {"bucket", "total", "last_token", "quarantine"}, F.col("_names"), F.col("_names")[0])
+    return stored(facts, "line-facts"), files.select("source", "input_glob", "_times")
 
+
+def glob_counts(facts: DataFrame, files: DataFrame, by_request: bool = False) -> DataFrame:
+    """Tokens by glob, second and name: input_glob, _missed, sec, name, n, n_split, len.
+
+    ``n`` counts tokens between single spaces, ``n_split`` those between runs of whitespace; ``len`` is
+    the longest last token. With ``by_request``, ``_missed`` is the latest request for the glob that
+    the lines came too late for; else it is null.
+    """
+    def tokens(found: str, n: int, n_split: int) -> Column:
+        return F.transform(found, lambda t: F.struct(t.alias("name"), F.lit(n).alias("n"), F.lit(n_split).alias("n_split")))
+
+    found = F.when(F.col("hits") == F.col("ws_hits"), tokens("hits", 1, 1)).otherwise(F.concat(tokens("hits", 1, 0), tokens("ws_hits", 0, 1)))
+    missed = F.array_max(F.filter("_times", lambda t: t < F.col("received_at"))) if by_request else F.lit(None).cast("timestamp_ntz")
+    rows = facts.select("source", "received_at", "sec", "last_len", F.explode(found).alias("t")).join(files, "source")
+    rows = rows.select("input_glob", missed.alias("_missed"), "sec", "t.*", F.when(F.col("t.n") > 0, F.col("last_len")).alias("len"))
+    return rows.groupBy("input_glob", "_missed", "sec", "name").agg(F.sum("n").alias("n"), F.sum("n_split").alias("n_split"), F.max("len").alias("len"))
+
+
+def run_cells(counts: DataFrame, runs: DataFrame) -> DataFrame:
+    """The report cells of every run, from the ``glob_counts`` of all globs.
+
+    Runs with one glob and interval share their buckets. Returns run_id, out_dir, _interval, kind,
+    bucket, level, n, len, and the same two values of the lines that were there when the run was
+    requested: n_before, len_before (null if there were none).
+    """
+    counts = stored(counts, "glob-counts")
+    widths = runs.select("input_glob", "interval_s").distinct()
+    shared = ["input_glob", "interval_s", "kind", "name", "bucket"]
+    bucket = F.floor(F.col("sec") / F.col("interval_s")).cast("bigint").alias("bucket")
+    timed = counts.where("n > 0 and sec is not null").join(widths, "input_glob").select("input_glob", "interval_s", F.lit("bucket").alias("kind"), "name", bucket, "_missed", "n")
+    timed = timed.groupBy(*shared, "_missed").agg(F.sum("n").alias("n")).withColumn("len", F.lit(None).cast("bigint"))
+    whole = counts.groupBy("input_glob", "name", "_missed").agg(F.sum("n_split").alias("n"), F.max("len").alias("len")).join(widths, "input_glob")
+    whole = whole.withColumn("bucket", F.lit(None).cast("bigint"))
+    totals = whole.where("n > 0").withColumn("kind", F.lit("total")).withColumn("len", F.lit(None).cast("bigint"))
+    lengths = whole.where("len is not null").withColumn("kind", F.lit("last_token")).withColumn("n", F.lit(None).cast("bigint"))
+    parts = timed.unionByName(totals).unionByName(lengths)
+    cells = parts.groupBy(*shared).agg(F.sum("n").alias("n"), F.max("len").alias("len"), F.collect_list(F.struct("_missed", "n", "len")).alias("_parts"))
+
+    before = F.filter("_parts", lambda p: ~F.coalesce(p["_missed"] >= F.col("requested_at"), F.lit(False)))
     wanted, is_error = F.array_contains("levels", F.col("name")), F.col("name") == F.col("error_level")
-    hit = F.arrays_overlap("tokens", F.array_union("levels", F.array("error_level")))
-    kinds = F.array(F.when(wanted | ((F.col("kind") == "quarantine") & hit), F.col("kind")), F.when((F.col("kind") == "bucket") & is_error, "error"))
-    late = F.coalesce(F.col("_missed") >= F.col("requested_at"), F.lit(False))
-    found = counts.join(pairs, "source").select(
-        "run_id", "out_dir", F.col("interval_s").alias("_interval"), late.alias("late"), F.explode(F.array_compact(kinds)).alias("kind"),
-        F.floor(F.col("sec") / F.col("interval_s")).cast("bigint").alias("bucket"), F.col("name").alias("level"),
-        F.when(F.col("kind") == "quarantine", F.col("source")).alias("source"), "line_no", "line", "n", "len")
-    keys = ["run_id", "out_dir", "_interval", "late", "kind", "bucket", "level", "source", "line_no", "line"]
-    return found.groupBy(*keys).agg(F.sum("n").alias("n"), F.max("len").alias("len"))
-
-
-def all_lines(cells: DataFrame) -> DataFrame:
-    """The cells of ``run_cells`` with late lines and others counted together."""
-    return cells.groupBy(*[c for c in cells.columns if c not in ("late", "n", "len")]).agg(F.sum("n").alias("n"), F.max("len").alias("len"))
+    kinds = F.array(F.when(wanted, F.col("kind")), F.when((F.col("kind") == "bucket") & is_error, "error"))
+    found = cells.join(runs, ["input_glob", "interval_s"]).withColumn("_before", before)
+    n_before = F.aggregate("_before", F.lit(None).cast("bigint"), lambda s, p: F.coalesce(s + p["n"], s, p["n"]))
+    return found.select(
+        "run_id", "out_dir", F.col("interval_s").alias("_interval"), F.explode(F.array_compact(kinds)).alias("kind"), "bucket", F.col("name").alias("level"),
+        "n", "len", n_before.alias("n_before"), F.array_max(F.transform("_before", lambda p: p["len"])).alias("len_before"))
+
+
+def asks_for(names: Column) -> Column:
+    """Whether a run counts one of some names."""
+    return F.arrays_overlap(names, F.array_union("levels", F.array("error_level")))
+
+
+def quarantined_lines(facts: DataFrame, files: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each run's lines with a hit and no readable time: run_id, out_dir, source, line_no, line, n."""
+    bad = facts.where("bad_line is not null").join(files, "source").join(runs, "input_glob").where(asks_for(F.col("hits")))
+    return bad.select("run_id", "out_dir", "source", "line_no", F.col("bad_line").alias("line"), F.lit(1).cast("bigint").alias("n"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from logtally.functions.times import label_of
 from logtally.operators.numbering import number_rows
-from logtally.operators.requests import all_lines, effective_runs, run_cells, sources_of_runs, validate_requests
+from logtally.operators.requests import asks_for, effective_runs, glob_counts, quarantined_lines, run_cells, selected_lines, validate_requests
 from logtally.plans.report_files import OUTPUTS, output_lines
 from logtally.session import output_folder, stored, work_path
 from logtally.sources.counts import read_bucket_counts as parse_saved, with_parsed_counts
@@ -35,14 +35,14 @@ def validate_report_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate_requests(read_table(spark, tables_dir, "report_runs")).select("run_id", "valid", "reason")
 
 
-def _run_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    runs = effective_runs(read_table(spark, tables_dir, "report_runs"))
-    lines = read_table(spark, tables_dir, "log_lines").select("source", "line_no", "line", "received_at")
-    return stored(run_cells(lines, runs), "run_cells")
+def _selected(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The valid runs, the small values of the lines that they select, and the globs of each file."""
+    runs = stored(effective_runs(read_table(spark, tables_dir, "report_runs")), "effective_runs")
+    return runs, *selected_lines(read_table(spark, tables_dir, "log_lines").select("source", "line_no", "line", "received_at"), runs)
 
 
 def _outputs(cells: DataFrame) -> DataFrame:
-    return output_lines(all_lines(cells), F.col("_interval"), OUTPUTS, by=["run_id", "out_dir", "_interval"])
+    return output_lines(cells, F.col("_interval"), OUTPUTS, by=["run_id", "out_dir", "_interval"])
 
 
 def requested_reports_root(spark: SparkSession) -> str:
@@ -60,10 +60,11 @@ def run_requested_reports(spark: SparkSession, tables_dir: str, root: str | None
     root = root or requested_reports_root(spark)
     rejected = validate_requests(read_table(spark, tables_dir, "report_runs")).where(~F.col("valid"))
     rejected.select("run_id", "reason").write.mode("overwrite").parquet(f"{root}/rejected")
-    cells = _run_cells(spark, tables_dir)
-    out = _outputs(cells)
+    runs, facts, files = _selected(spark, tables_dir)
+    cells = stored(run_cells(glob_counts(facts, files), runs), "run_cells")
+    out = stored(_outputs(cells), "requested_outputs")
     write_partitioned_reports(out, f"{root}/reports")
-    (cells.where(F.col("kind") == "quarantine").select("run_id", "out_dir", "source", "line_no", "line", "n")
+    (quarantined_lines(facts, files, runs)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("out_dir").parquet(f"{root}/quarantine"))
     return out.select("run_id", "report", "position", "line")
 
@@ -75,9 +76,11 @@ def refresh_stale_runs(spark: SparkSession, tables_dir: str, root: str | None =
     outputs of runs with a change are rewritten under their out_dir in ``root``; those of the
     others keep their files.
     """
-    cells = _run_cells(spark, tables_dir)
+    runs, facts, files = _selected(spark, tables_dir)
+    cells = stored(run_cells(glob_counts(facts, files, by_request=True), runs), "run_cells")
     new = stored(_outputs(cells), "new_outputs")
-    old = _outputs(cells.where(~F.col("late")))
+    there = cells.where("n_before is not null or len_before is not null")
+    old = _outputs(there.withColumn("n", F.col("n_before")).withColumn("len", F.col("len_before")))
     both = new.select("run_id", "report", "line", F.lit(1).alias("side")).union(old.select("run_id", "report", "line", F.lit(-1).alias("side")))
     sides = both.groupBy("run_id", "report", "line").agg(F.sum("side").alias("side")).where("side <> 0")
     changes = stored(sides.select("run_id", "report", "line", F.when(F.col("side") > 0, "added").otherwise("removed").alias("change")), "changed_outputs")
@@ -92,7 +95,8 @@ def saved_runs_parity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns run_id, output, bucket, level, saved, recounted (null where a side has none) and
     ``wrapped``: whether the two differ as a count kept in 32 bits does.
     """
-    counts = all_lines(_run_cells(spark, tables_dir)).where(F.col("kind").isin("bucket", "error"))
+    runs, facts, files = _selected(spark, tables_dir)
+    counts = run_cells(glob_counts(facts, files), runs).where(F.col("kind").isin("bucket", "error"))
     recounted = counts.select("run_id", F.concat("kind", F.lit("_counts")).alias("output"), "bucket", "level", F.col("n").alias("recounted"))
     valid = validate_requests(read_table(spark, tables_dir, "report_runs")).where("valid").select("run_id")
     saved, _ = parse_saved(read_table(spark, tables_dir, "saved_counts"))
@@ -167,15 +171,16 @@ def report_run_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     runs_table = read_table(spark, tables_dir, "report_runs")
     checked = validate_requests(runs_table).select("run_id", "valid", "reason")
-    runs = effective_runs(runs_table)
-    lines = read_table(spark, tables_dir, "log_lines").select("source", "line_no", "line", "received_at")
-    counted = run_cells(lines, runs).groupBy("run_id").agg(
-        F.sum(F.when(F.col("kind") == "bucket", F.col("n"))).alias("n_hits"),
-        F.count(F.when(F.col("kind") == "quarantine", 1)).alias("n_quarantined"))
-    sizes = lines.select("source", "line_no").distinct().groupBy("source").agg(F.count(F.lit(1)).alias("n"))
-    chosen = sources_of_runs(sizes.select("source"), runs).join(sizes, "source").groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("n_sources"), F.sum("n").alias("n_lines"))
-    out = checked.join(chosen, "run_id", "left").join(counted, "run_id", "left")
+    runs, facts, files = _selected(spark, tables_dir)
+    named = glob_counts(facts, files).where("sec is not null").groupBy("input_glob", "name").agg(F.sum("n").alias("n"))
+    hits = named.join(runs, "input_glob").where(F.array_contains("levels", F.col("name"))).groupBy("run_id").agg(F.sum("n").alias("n_hits"))
+    bad = facts.where("bad_line is not null").groupBy("source", F.array_sort(F.array_distinct("hits")).alias("names")).agg(F.count(F.lit(1)).alias("n"))
+    bad = bad.join(files, "source").groupBy("input_glob", "names").agg(F.sum("n").alias("n"))
+    bad = bad.join(runs, "input_glob").where(asks_for(F.col("names"))).groupBy("run_id").agg(F.sum("n").alias("n_quarantined"))
+    sizes = facts.groupBy("source").agg(F.count(F.lit(1)).alias("n")).join(files, "source")
+    chosen = sizes.groupBy("input_glob").agg(F.count(F.lit(1)).alias("n_sources"), F.sum("n").alias("n_lines"))
+    chosen = chosen.join(runs, "input_glob").select("run_id", "n_sources", "n_lines")
+    out = checked.join(chosen, "run_id", "left").join(hits, "run_id", "left").join(bad, "run_id", "left")
     zero = F.lit(0).cast("bigint")
     return out.select("run_id", "valid", "reason",
                       *[F.coalesce(F.col(c).cast("bigint"), zero).alias(c) for c in ("n_sources", "n_lines", "n_hits", "n_quarantined")])

@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from logtally.operators.reports import report_cells
+from logtally.operators.requests import effective_runs, glob_counts, selected_lines
 from logtally.plans import runs
 from logtally.plans.report_files import OUTPUTS, output_lines
 
@@ -20,7 +21,7 @@ RUNS = [
 ]
 
 
-def tables(spark, folder):
+def tables(spark, folder, requests=RUNS):
     """Log lines made up for the test: several runs read a file, some lines come late or twice."""
     words = ["ERROR", "WARN", "INFO", "Oops", "x", "\tERROR", "INFO ERROR", ""]
     rows = []
@@ -32,7 +33,7 @@ def tables(spark, folder):
         if i % 9 == 0:
             rows.append((source, i, line + " later copy ERROR", START + timedelta(days=1)))
     spark.createDataFrame(rows, "source string, line_no long, line string, received_at timestamp_ntz").write.parquet(f"{folder}/log_lines.parquet")
-    spark.createDataFrame(RUNS, "run_id long, input_glob string, out_dir string, interval_s int, levels array<string>, error_level string, requested_at timestamp_ntz").write.parquet(f"{folder}/report_runs.parquet")
+    spark.createDataFrame(requests, "run_id long, input_glob string, out_dir string, interval_s int, levels array<string>, error_level string, requested_at timestamp_ntz").write.parquet(f"{folder}/report_runs.parquet")
     return spark.read.parquet(f"{folder}/log_lines.parquet")
 
 
@@ -84,3 +85,18 @@ def test_saved_counts_are_recounted(spark, tmp_path):
     want |= {split(other): (int(m) - (1 << 32), int(m), True), split(third): (int(k) + 1, int(k), False), (99999, "INFO"): (4, None, False)}
     assert got == want
     assert {r.run_id for r in found.select("run_id").distinct().collect()} == {1, 2, 3}
+
+
+SHARED = [(i, "logs/a/*/*", f"out/{i}", 60, levels, error, START + timedelta(hours=h)) for i, levels, error, h in (
+    (1, None, None, 2), (2, ["WARN", "Oops"], "ERROR", 9), (3, ["INFO"], "Oops", 30))]
+
+
+def test_lines_are_counted_once_for_all_runs_with_one_glob(spark, tmp_path):
+    lines = tables(spark, tmp_path, [(10 * k + i, *rest) for k in range(5) for i, *rest in SHARED])
+    runs = effective_runs(spark.read.parquet(f"{tmp_path}/report_runs.parquet"))
+    sizes = []
+    for some in (runs, runs.where("run_id <= 3")):
+        facts, files = selected_lines(lines, some)
+        assert files.count() == 3
+        sizes.append(glob_counts(facts, files).count())
+    assert sizes[0] == sizes[1] > 50
