@@ -100,3 +100,14 @@ def test_lines_are_counted_once_for_all_runs_with_one_glob(spark, tmp_path):
         assert files.count() == 3
         sizes.append(glob_counts(facts, files).count())
     assert sizes[0] == sizes[1] > 50
+
+
+def test_runs_with_one_glob_miss_different_lines(spark, tmp_path):
+    lines = tables(spark, tmp_path, SHARED)
+    changes = runs.refresh_stale_runs(spark, str(tmp_path), str(tmp_path / "reports"))
+    want = set()
+    for run in SHARED:
+        new, old = plain(lines, run), plain(lines, run, run[6])
+        want |= {(run[0], *x, "added") for x in new - old} | {(run[0], *x, "removed") for x in old - new}
+    assert {tuple(r) for r in changes.collect()} == want
+    assert {r[0] for r in want} == {1, 2}
