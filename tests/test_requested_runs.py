@@ -111,3 +111,12 @@ def test_runs_with_one_glob_miss_different_lines(spark, tmp_path):
         want |= {(run[0], *x, "added") for x in new - old} | {(run[0], *x, "removed") for x in old - new}
     assert {tuple(r) for r in changes.collect()} == want
     assert {r[0] for r in want} == {1, 2}
+
+
+def test_runs_with_one_glob_are_recounted_for_their_own_levels(spark, tmp_path):
+    lines = tables(spark, tmp_path, SHARED)
+    spark.createDataFrame([], "run_id long, file string, line string").write.parquet(f"{tmp_path}/saved_counts.parquet")
+    found = runs.saved_runs_parity_check(spark, str(tmp_path)).collect()
+    want = {(run[0], *x) for run in SHARED for x in plain(lines, run) if x[0] in ("bucket_counts", "error_counts")}
+    assert {(r.run_id, r.output, f"{r.bucket} {r.level},{r.recounted}") for r in found} == want
+    assert len(found) == len(want)
