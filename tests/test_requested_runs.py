@@ -120,3 +120,18 @@ def test_runs_with_one_glob_are_recounted_for_their_own_levels(spark, tmp_path):
     want = {(run[0], *x) for run in SHARED for x in plain(lines, run) if x[0] in ("bucket_counts", "error_counts")}
     assert {(r.run_id, r.output, f"{r.bucket} {r.level},{r.recounted}") for r in found} == want
     assert len(found) == len(want)
+
+
+def test_outcomes_of_runs_with_one_glob(spark, tmp_path):
+    lines = tables(spark, tmp_path, [*SHARED, RUNS[3]])
+    got = {r.run_id: tuple(r)[1:] for r in runs.report_run_outcomes(spark, str(tmp_path)).collect()}
+    first = {}
+    for r in sorted(lines.where("source like 'logs/a/%'").collect(), key=lambda r: r.received_at):
+        first.setdefault((r.source, r.line_no), r.line)
+    for run, _, _, _, levels, error, _ in SHARED:
+        levels = levels or ["INFO", "ERROR", "DEBUG", "WARN"]
+        timed = [x.split(" ") for x in first.values() if not x.startswith("no time")]
+        bad = [x.split(" ") for x in first.values() if x.startswith("no time")]
+        hits = sum(t in levels for x in timed for t in x)
+        assert got[run] == (True, None, 3, len(first), hits, sum(any(t in [*levels, error or "ERROR"] for t in x) for x in bad))
+    assert got[4] == (False, "interval_s must be at least 1", 0, 0, 0, 0)
