@@ -117,9 +117,13 @@ def crash_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def error_context_lines(spark: SparkSession, tables_dir: str, around: int = 5) -> DataFrame:
     """Every ERROR record together with the lines up to five line numbers before and after it."""
-    lines = with_record(_delivered(spark, tables_dir))
-    is_error = F.coalesce(F.col("_rec.level") == "ERROR", F.lit(False))
-    return error_context(lines.select("source", "line_no", "line", is_error.alias("is_error")), around)
+    lines = _delivered(spark, tables_dir).withColumnRenamed("line", "text")
+    # only a line that holds the word can be an error, so no other is parsed
+    lines = with_record(lines.withColumn("line", F.when(F.col("text").contains("ERROR"), F.col("text"))))
+    is_error = F.coalesce(F.col("_rec.level") == "ERROR", F.lit(False)).alias("is_error")
+    # the steps of error_context read the lines several times
+    lines = stored(lines.select("source", "line_no", F.col("text").alias("line"), is_error), "error_lines")
+    return error_context(lines, around)
 
 
 def pattern_instances(spark: SparkSession, tables_dir: str) -> DataFrame:

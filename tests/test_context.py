@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from logtally.operators.components import linked_by_overlap
 from logtally.operators.context import error_context
+from logtally.plans.line_jobs import error_context_lines
 
 
 def test_context_with_tiny_slices(spark):
@@ -25,6 +27,18 @@ def test_context_with_tiny_slices(spark):
         assert sorted(map(tuple, error_context(lines, 5, size).collect()), key=repr) == sorted(want, key=repr)
 
 
+def test_error_context_reads_the_log_lines_once(spark, tmp_path):
+    # log lines made up for the test; of number 9 only the later copy is an error
+    day = datetime(2026, 3, 2)
+    text = lambda n: f"10:00:{n:02}.000 [t] {'ERROR' if n in (20, 31) else 'INFO '} - ERROR {n}"
+    rows = [("logs/a/2026-03-02/x.log", n, "a", text(n), day) for n in range(1, 41)]
+    rows.append(("logs/a/2026-03-02/x.log", 9, "a", text(20), day + timedelta(hours=1)))
+    spark.createDataFrame(rows, "source string, line_no long, host string, line string, received_at timestamp_ntz").write.parquet(f"{tmp_path}/log_lines.parquet")
+    found = error_context_lines(spark, str(tmp_path))
+    assert sorted((r.line_no, r.block, r.is_error, r.line) for r in found.collect()) == [(n, 20, n in (20, 31), text(n)) for n in range(15, 37)]
+    assert found.inputFiles() and not any("log_lines.parquet" in f for f in found.inputFiles())
+
+
 def by_hand(sets, least):
     component = {i: i for i in sets}
     for _ in sets:
