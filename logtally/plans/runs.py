@@ -7,24 +7,26 @@ replaces only that run's folders (dynamic partition overwrite).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.functions.times import label_of
 from logtally.operators.numbering import number_rows
 from logtally.operators.requests import asks_for, effective_runs, glob_counts, quarantined_lines, run_cells, selected_lines, validate_requests
-from logtally.plans.report_files import OUTPUTS, output_lines
+from logtally.plans.report_files import FILE_ORDER, OUTPUTS, output_lines, unnumbered_lines
 from logtally.session import output_folder, stored, work_path
 from logtally.sources.counts import read_bucket_counts as parse_saved, with_parsed_counts
 from logtally.sources.tables import read_table
 
 
-def write_partitioned_reports(lines: DataFrame, root: str) -> None:
-    """Writes out_dir, report, position, line as text files per (out_dir, report).
+def write_partitioned_reports(lines: DataFrame, root: str, order: Sequence[str] = ("position",)) -> None:
+    """Writes out_dir, report, line as text files per (out_dir, report), each in the given order.
 
     A long report is cut into several part files whose names sort like its lines.
     """
-    (lines.repartitionByRange("out_dir", "report", "position").sortWithinPartitions("out_dir", "report", "position")
+    (lines.repartitionByRange("out_dir", "report", *order).sortWithinPartitions("out_dir", "report", *order)
      .select("out_dir", "report", "line")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("out_dir", "report").text(root))
@@ -72,20 +74,22 @@ def run_requested_reports(spark: SparkSession, tables_dir: str, root: str | None
 def refresh_stale_runs(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Output lines that change because lines arrived after a run was requested: run_id, report, line, change.
 
-    ``change`` is ``added`` or ``removed``. Old and new version come from one count of the lines. The
+    ``change`` is ``added`` or ``removed``. Old and new version come from one count of the lines, and
+    only counts that differ are turned into lines: no two counts of an output share a line. The
     outputs of runs with a change are rewritten under their out_dir in ``root``; those of the
     others keep their files.
     """
     runs, facts, files = _selected(spark, tables_dir)
     cells = stored(run_cells(glob_counts(facts, files, by_request=True), runs), "run_cells")
-    new = stored(_outputs(cells), "new_outputs")
-    there = cells.where("n_before is not null or len_before is not null")
-    old = _outputs(there.withColumn("n", F.col("n_before")).withColumn("len", F.col("len_before")))
-    both = new.select("run_id", "report", "line", F.lit(1).alias("side")).union(old.select("run_id", "report", "line", F.lit(-1).alias("side")))
-    sides = both.groupBy("run_id", "report", "line").agg(F.sum("side").alias("side")).where("side <> 0")
-    changes = stored(sides.select("run_id", "report", "line", F.when(F.col("side") > 0, "added").otherwise("removed").alias("change")), "changed_outputs")
-    stale = new.join(changes.select("run_id").distinct(), "run_id", "left_semi")
-    write_partitioned_reports(stale, f"{root or requested_reports_root(spark)}/reports")
+    differs = cells.where("n is distinct from n_before or len is distinct from len_before")
+    sides = F.array(F.struct(F.lit("added").alias("change"), "n", "len"), F.struct(F.lit("removed").alias("change"), F.col("n_before").alias("n"), F.col("len_before").alias("len")))
+    sides = differs.select("run_id", "_interval", "kind", "bucket", "level", F.explode(sides).alias("_side"))
+    sides = sides.select("*", "_side.*").where("n is not null or len is not null")
+    changes = unnumbered_lines(sides, F.col("_interval"), OUTPUTS, by=["run_id", "change"])
+    changes = stored(changes.select("run_id", "report", "line", "change"), "changed_outputs")
+    stale = cells.join(differs.select("run_id").distinct(), "run_id", "left_semi")
+    lines = unnumbered_lines(stale, F.col("_interval"), OUTPUTS, by=["out_dir"])
+    write_partitioned_reports(lines, f"{root or requested_reports_root(spark)}/reports", FILE_ORDER)
     return changes
 
 

@@ -135,3 +135,12 @@ def test_outcomes_of_runs_with_one_glob(spark, tmp_path):
         hits = sum(t in levels for x in timed for t in x)
         assert got[run] == (True, None, 3, len(first), hits, sum(any(t in [*levels, error or "ERROR"] for t in x) for x in bad))
     assert got[4] == (False, "interval_s must be at least 1", 0, 0, 0, 0)
+
+
+def test_refresh_stores_no_lines_but_the_changed_ones(spark, tmp_path, monkeypatch):
+    tables(spark, tmp_path, SHARED)
+    kept = []
+    keep = runs.stored
+    monkeypatch.setattr(runs, "stored", lambda df, name: kept.append(name) or keep(df, name))
+    runs.refresh_stale_runs(spark, str(tmp_path), str(tmp_path / "reports"))
+    assert kept == ["effective_runs", "run_cells", "changed_outputs"]
