@@ -101,8 +101,8 @@ def selected_lines(lines: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFr
         F.collect_set("requested_at").alias("_times"))
     files = stored(sources_of_runs(lines.select("source").distinct(), globs), "globs-of-sources")
     asked = files.groupBy("source").agg(F.array_distinct(F.flatten(F.collect_set("_names"))).alias("_names"))
-    facts = line_facts(lines.join(asked, "source"), {"bucket", "total", "last_token", "quarantine"}, F.col("_names"), F.col("_names")[0])
-    return stored(facts, "line-facts"), files.select("source", "input_glob", "_times")
+    facts = line_facts(lines.join(asked, "source"), {"bucket", "total", "last_token", "quarantine"}, F.col("_names"), None)
+    return facts, files.select("source", "input_glob", "_times")
 
 
 def glob_counts(facts: DataFrame, files: DataFrame, by_request: bool = False) -> DataFrame:

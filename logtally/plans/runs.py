@@ -63,6 +63,7 @@ def run_requested_reports(spark: SparkSession, tables_dir: str, root: str | None
     rejected = validate_requests(read_table(spark, tables_dir, "report_runs")).where(~F.col("valid"))
     rejected.select("run_id", "reason").write.mode("overwrite").parquet(f"{root}/rejected")
     runs, facts, files = _selected(spark, tables_dir)
+    facts = stored(facts, "line-facts")
     cells = stored(run_cells(glob_counts(facts, files), runs), "run_cells")
     out = stored(_outputs(cells), "requested_outputs")
     write_partitioned_reports(out, f"{root}/reports")

@@ -137,6 +137,15 @@ def test_outcomes_of_runs_with_one_glob(spark, tmp_path):
     assert got[4] == (False, "interval_s must be at least 1", 0, 0, 0, 0)
 
 
+def test_copies_are_removed_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    lines = tables(spark, tmp_path, SHARED)
+    monkeypatch.setattr("logtally.sources.lines.ROWS_PER_TASK", 10)
+    facts, _ = selected_lines(lines, effective_runs(spark.read.parquet(f"{tmp_path}/report_runs.parquet")))
+    sizes = facts.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 120
+    assert max(r["count"] for r in sizes) < 40
+
+
 def test_refresh_stores_no_lines_but_the_changed_ones(spark, tmp_path, monkeypatch):
     tables(spark, tmp_path, SHARED)
     kept = []
