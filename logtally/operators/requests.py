@@ -105,20 +105,21 @@ def selected_lines(lines: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFr
     return facts, files.select("source", "input_glob", "_times")
 
 
-def glob_counts(facts: DataFrame, files: DataFrame, by_request: bool = False) -> DataFrame:
+def glob_counts(facts: DataFrame, files: DataFrame, by_request: bool = False, by_second: bool = True) -> DataFrame:
     """Tokens by glob, second and name: input_glob, _missed, sec, name, n, n_split, len.
 
     ``n`` counts tokens between single spaces, ``n_split`` those between runs of whitespace; ``len`` is
     the longest last token. With ``by_request``, ``_missed`` is the latest request for the glob that
-    the lines came too late for; else it is null.
+    the lines came too late for; else it is null. Without ``by_second``, all lines of a glob are counted together and ``sec`` is null.
     """
     def tokens(found: str, n: int, n_split: int) -> Column:
         return F.transform(found, lambda t: F.struct(t.alias("name"), F.lit(n).alias("n"), F.lit(n_split).alias("n_split")))
 
     found = F.when(F.col("hits") == F.col("ws_hits"), tokens("hits", 1, 1)).otherwise(F.concat(tokens("hits", 1, 0), tokens("ws_hits", 0, 1)))
     missed = F.array_max(F.filter("_times", lambda t: t < F.col("received_at"))) if by_request else F.lit(None).cast("timestamp_ntz")
+    second = F.col("sec") if by_second else F.lit(None).cast("bigint")
     rows = facts.select("source", "received_at", "sec", "last_len", F.explode(found).alias("t")).join(files, "source")
-    rows = rows.select("input_glob", missed.alias("_missed"), "sec", "t.*", F.when(F.col("t.n") > 0, F.col("last_len")).alias("len"))
+    rows = rows.select("input_glob", missed.alias("_missed"), second.alias("sec"), "t.*", F.when(F.col("t.n") > 0, F.col("last_len")).alias("len"))
     return rows.groupBy("input_glob", "_missed", "sec", "name").agg(F.sum("n").alias("n"), F.sum("n_split").alias("n_split"), F.max("len").alias("len"))
 
 

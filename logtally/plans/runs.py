@@ -177,7 +177,8 @@ def report_run_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     runs_table = read_table(spark, tables_dir, "report_runs")
     checked = validate_requests(runs_table).select("run_id", "valid", "reason")
     runs, facts, files = _selected(spark, tables_dir)
-    named = glob_counts(facts, files).where("sec is not null").groupBy("input_glob", "name").agg(F.sum("n").alias("n"))
+    facts = stored(facts, "line-facts")
+    named = glob_counts(facts.where("sec is not null"), files, by_second=False)
     hits = named.join(runs, "input_glob").where(F.array_contains("levels", F.col("name"))).groupBy("run_id").agg(F.sum("n").alias("n_hits"))
     bad = facts.where("bad_line is not null").groupBy("source", F.array_sort(F.array_distinct("hits")).alias("names")).agg(F.count(F.lit(1)).alias("n"))
     bad = bad.join(files, "source").groupBy("input_glob", "names").agg(F.sum("n").alias("n"))

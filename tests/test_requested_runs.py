@@ -146,6 +146,15 @@ def test_copies_are_removed_in_tasks_of_bounded_size(spark, tmp_path, monkeypatc
     assert max(r["count"] for r in sizes) < 40
 
 
+def test_outcomes_count_a_glob_as_a_whole(spark, tmp_path):
+    lines = tables(spark, tmp_path, SHARED)
+    facts, files = selected_lines(lines, effective_runs(spark.read.parquet(f"{tmp_path}/report_runs.parquet")))
+    whole = {r.name: r.n for r in glob_counts(facts, files, by_second=False).collect()}
+    by_second = glob_counts(facts, files).groupBy("name").agg(F.sum("n").alias("n")).collect()
+    assert whole == {r.name: r.n for r in by_second}
+    assert len(whole) == glob_counts(facts, files, by_second=False).count() == 4
+
+
 def test_refresh_stores_no_lines_but_the_changed_ones(spark, tmp_path, monkeypatch):
     tables(spark, tmp_path, SHARED)
     kept = []
